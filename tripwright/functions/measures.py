@@ -1,11 +1,14 @@
 """Exact aggregates for two-decimal measures.
 
-Money, distances and passenger counts are stored as doubles holding whole
+Money, distances and passenger counts are doubles that normally hold whole
 cents. Summing doubles directly depends on the order rows meet in each task,
 so totals would differ in the last bits between runs, partitionings and an
-incremental versus a full recompute. Summing whole cents in a 64-bit integer
-is exact, order independent and stays on Spark's fast fixed-width
-hash-aggregate path. A group holding NaN or an infinity keeps IEEE semantics.
+incremental versus a full recompute. Values that are the nearest double to a
+whole number of cents are therefore summed as 64-bit integer cents, which is
+exact, order independent and stays on Spark's fixed-width hash-aggregate
+path. Any other value (sub-cent precision, NaN, infinities, magnitudes past
+``CENTS_LIMIT``) is summed as a plain double and added on, so no input is
+ever rounded.
 """
 
 from __future__ import annotations
@@ -13,29 +16,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Largest magnitude summed as integer cents; x * 100 stays exact below it.
+CENTS_LIMIT = 1e13
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+def whole_cents(c: str | Column) -> Column:
+    """True when ``c`` is exactly the double nearest to a whole number of cents."""
+    c = _col(c)
+    return (F.abs(c) < F.lit(CENTS_LIMIT)) & (F.round(c * 100) / F.lit(100.0) == c)
 
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of a cents-valued double column; NULLs skipped, all-NULL gives NULL."""
     c = _col(c)
-    cents = F.sum(F.when(_finite(c), F.round(c * 100).cast("long")))
-    special = F.sum(F.when(~_finite(c), c))
+    is_cents = whole_cents(c)
+    cents = F.sum(F.when(is_cents, F.round(c * 100).cast("long")))
+    rest = F.sum(F.when(~is_cents, c))
     exact = cents.cast("double") / F.lit(100.0)
-    return (
-        F.when(special.isNotNull() & cents.isNotNull(), special + exact)
-        .when(special.isNotNull(), special)
-        .otherwise(exact)
-    )
+    return F.when(cents.isNull(), rest).when(rest.isNull(), exact).otherwise(exact + rest)
 
 
 def exact_avg(c: str | Column) -> Column:
     """Mean over non-NULL values of a cents-valued column, from the exact sum."""
     c = _col(c)
     return exact_sum(c) / F.count(c)
+
+
+def exact_sum_sql(column: str) -> str:
+    """Spark SQL text of :func:`exact_sum`, for stored views."""
+    is_cents = f"(abs({column}) < {CENTS_LIMIT:.0f}D AND round({column} * 100) / 100.0D = {column})"
+    cents = f"SUM(CASE WHEN {is_cents} THEN CAST(round({column} * 100) AS BIGINT) END)"
+    rest = f"SUM(CASE WHEN NOT {is_cents} THEN {column} END)"
+    return (
+        f"(CASE WHEN {cents} IS NULL THEN {rest} "
+        f"WHEN {rest} IS NULL THEN CAST({cents} AS DOUBLE) / 100.0D "
+        f"ELSE CAST({cents} AS DOUBLE) / 100.0D + {rest} END)"
+    )
+
+
+def exact_avg_sql(column: str) -> str:
+    """Spark SQL text of :func:`exact_avg`."""
+    return f"({exact_sum_sql(column)} / COUNT({column}))"

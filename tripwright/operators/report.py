@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.functions.measures import exact_avg, exact_sum
-from tripwright.functions.time import month_start
+from tripwright.functions.measures import exact_avg, exact_avg_sql, exact_sum, exact_sum_sql
+from tripwright.functions.time import month_start, to_datetime
 from tripwright.operators.validity import filter_time_window
 from tripwright.schemas import REPORT_MEASURES
 
@@ -35,6 +35,45 @@ def trip_measures() -> list[Column]:
     return cols
 
 
+def _measures_sql() -> str:
+    parts = ["COUNT(*) AS total_trips"]
+    for name, fn, src in REPORT_MEASURES:
+        if fn == "sum" and src == "trip_duration_minutes":
+            parts.append(f"CAST(SUM({src}) AS BIGINT) AS {name}")
+        elif fn == "sum":
+            parts.append(f"{exact_sum_sql(src)} AS {name}")
+        elif fn == "avg" and src == "trip_duration_minutes":
+            parts.append(f"CAST(SUM({src}) AS DOUBLE) / COUNT({src}) AS {name}")
+        elif fn == "avg":
+            parts.append(f"{exact_avg_sql(src)} AS {name}")
+        else:
+            parts.append(f"MAX({src}) AS {name}")
+    return ",\n  ".join(parts)
+
+
+# The month and zone report as Spark SQL over a staged trip table, for
+# stored views; {staged} is the table name and {start}/{end} bound the
+# pickup window. It computes exactly what monthly_zone_report computes.
+MONTHLY_ZONE_REPORT_SQL = (
+    "SELECT\n"
+    "  CAST(trunc(CAST(pickup_datetime AS DATE), 'MM') AS TIMESTAMP_NTZ) AS pickup_month,\n"
+    "  pickup_zone,\n  "
+    + _measures_sql()
+    + "\nFROM {staged}\n"
+    "WHERE pickup_datetime >= TIMESTAMP_NTZ'{start}' AND pickup_datetime < TIMESTAMP_NTZ'{end}'\n"
+    "GROUP BY 1, 2"
+)
+
+
+def monthly_zone_report_sql(staged: str, start, end) -> str:
+    """:data:`MONTHLY_ZONE_REPORT_SQL` bound to a table and a window."""
+    return MONTHLY_ZONE_REPORT_SQL.format(
+        staged=staged,
+        start=to_datetime(start).isoformat(sep=" "),
+        end=to_datetime(end).isoformat(sep=" "),
+    )
+
+
 def monthly_zone_report(staged: DataFrame, start=None, end=None, ordered: bool = True) -> DataFrame:
     """Trips and money per pickup month and pickup zone name.
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.functions.time import month_start
 from tripwright.schemas import ACCEPTED_VENDORS
 
 
@@ -117,3 +118,35 @@ def require_passed(results: DataFrame) -> None:
     failures = failed_checks(results)
     if failures:
         raise CheckFailed("; ".join(failures))
+
+
+def report_totals_check(staged: DataFrame, report: DataFrame) -> DataFrame:
+    """Per pickup month: staged rows, report trips and whether they agree.
+
+    Both sides are reduced to one row per month before the (tiny) join.
+    """
+    per_staged = staged.groupBy(month_start("pickup_datetime").alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("staged_rows"))
+    per_report = report.groupBy("pickup_month").agg(
+        F.sum("total_trips").cast("bigint").alias("report_trips"))
+    both = per_staged.join(per_report, "pickup_month", "full_outer")
+    staged_rows = F.coalesce(F.col("staged_rows"), F.lit(0)).cast("bigint")
+    report_trips = F.coalesce(F.col("report_trips"), F.lit(0)).cast("bigint")
+    return both.select(
+        "pickup_month",
+        staged_rows.alias("staged_rows"),
+        report_trips.alias("report_trips"),
+        (staged_rows == report_trips).alias("passed"),
+    )
+
+
+def join_fanout_check(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows before and after labelling, and whether they are equal."""
+    marks = before.select(F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
+        after.select(F.lit(0).alias("b"), F.lit(1).alias("a")))
+    counts = marks.agg(F.sum("b").cast("bigint").alias("deduped_rows"),
+                       F.sum("a").cast("bigint").alias("staged_rows"))
+    return counts.select(
+        F.coalesce("deduped_rows", F.lit(0)).alias("deduped_rows"),
+        F.coalesce("staged_rows", F.lit(0)).alias("staged_rows"),
+    ).withColumn("passed", F.col("deduped_rows") == F.col("staged_rows"))

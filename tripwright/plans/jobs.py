@@ -45,6 +45,7 @@ from tripwright.sinks.tables import (
     ZONE_LOOKUP,
     Warehouse,
 )
+from tripwright.schemas import STAGED_TRIP_KEY
 from tripwright.sources.landed import Landing, ingest_trips, normalize_taxi_types
 from tripwright.sources.lookups import read_payment_lookup, read_zone_lookup
 
@@ -130,9 +131,13 @@ def ingest(
 # Staging -------------------------------------------------------------------
 
 def staged_window(wh: Warehouse, start, end, taxi_types: Sequence[str] | None = None,
-                  keep_taxi_type: bool = False) -> DataFrame:
-    """Stage the stored raw trips of [start, end), optionally of some taxi types only."""
-    raw = wh.read_window(RAW_TRIPS, start, end)
+                  keep_taxi_type: bool = False, raw: DataFrame | None = None) -> DataFrame:
+    """Stage raw trips of [start, end), optionally of some taxi types only.
+
+    Reads the stored raw table (pruned to the window's days) unless ``raw``
+    rows are given.
+    """
+    raw = wh.read_window(RAW_TRIPS, start, end) if raw is None else raw
     if taxi_types is not None:
         raw = raw.where(F.col("taxi_type").isin(normalize_taxi_types(taxi_types)))
     zones, payments = wh.read(ZONE_LOOKUP), wh.read(PAYMENT_LOOKUP)
@@ -146,21 +151,23 @@ def stage(
     taxi_types: Sequence[str] | None = None,
     full_refresh: bool = False,
     quarantine: bool = False,
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the window [start, end) of staged trips and check the new rows.
 
     The accepted-vendor and other staging checks report; they do not drop
     rows. With ``quarantine`` the rows validation drops are appended to the
-    quarantine table with their first failed rule. Returns the check results.
+    quarantine table with their first failed rule. ``raw`` stages the given
+    rows instead of the stored raw table. Returns the check results.
     """
-    staged = staged_window(wh, start, end, taxi_types)
+    staged = staged_window(wh, start, end, taxi_types, raw=raw)
     if full_refresh:
         wh.full_refresh(STAGED_TRIPS, staged, reads_target=True)
     else:
         wh.replace_window(STAGED_TRIPS, staged, start, end)
     if quarantine:
-        raw = wh.read_window(RAW_TRIPS, start, end)
-        wh.append(REJECTED_TRIPS, rejected_trips(raw, start, end))
+        source = wh.read_window(RAW_TRIPS, start, end) if raw is None else raw
+        wh.append(REJECTED_TRIPS, rejected_trips(source, start, end))
     results = run_checks(wh.read_window(STAGED_TRIPS, start, end), staged_trip_checks())
     return store_check_results(wh, results)
 
@@ -336,9 +343,83 @@ def _pickup_months_of_file_month(wh: Warehouse, sources: Sources, month: dt.date
     return sorted(r.m for r in months.collect())
 
 
+# Run requests, corrections, ad hoc SQL -------------------------------------------------
+
+def replay_requests(wh: Warehouse, sources: Sources, parsed: DataFrame) -> None:
+    """Apply valid parsed run requests in ``requested_at`` order, ties by ``run_id``.
+
+    Each request appends the raw rows of its window and types (from its
+    files and every later landed file, so late rows count), replaces its
+    window in staged trips (or, with ``full_refresh``, the whole table) and
+    recomputes its report months. Requests are control records, a few per
+    day, so they are listed on the driver and run one after another.
+    """
+    spark = wh.spark
+    last_month = sources.landing.read_files(spark).agg(F.max("file_month")).first()[0]
+    runs = (
+        parsed.where("is_valid")
+        .orderBy("requested_at", "run_id")
+        .select("start_date", "end_date", "taxi_types", "full_refresh")
+        .collect()
+    )
+    for run in runs:
+        start, end = to_datetime(run.start_date), to_datetime(run.end_date)
+        last_day = run.end_date - dt.timedelta(days=1)
+        first_month = dt.date(run.start_date.year, run.start_date.month, 1)
+        if last_month is not None and first_month <= last_month:
+            ingest(wh, sources.landing, run.start_date, last_day, run.taxi_types,
+                   file_months=(first_month, last_month))
+        stage(wh, start, end, run.taxi_types, full_refresh=bool(run.full_refresh))
+        report(wh, start, end)
+
+
+def apply_corrections(wh: Warehouse, corrections: DataFrame, start, end) -> None:
+    """Upsert staged-form restatements, then recompute only the changed report months.
+
+    Changed months are the pickup months of the restated rows (a replaced
+    row shares its key, and so its month, with its replacement), limited to
+    the report window [start, end).
+    """
+    wh.merge(STAGED_TRIPS, corrections, STAGED_TRIP_KEY)
+    first, after = widen_to_months(to_datetime(start), to_datetime(end))
+    start, end = to_datetime(start), to_datetime(end)
+    months = sorted(
+        r[0] for r in corrections.where(
+            (F.col("pickup_datetime") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+            & (F.col("pickup_datetime") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
+        ).select(F.trunc(F.to_date("pickup_datetime"), "MM")).distinct().collect()
+    )
+    if not months:
+        return
+    staged = wh.read_window(STAGED_TRIPS, start, end).where(
+        F.trunc(F.to_date("pickup_datetime"), "MM").isin(months))
+    wh.replace_partitions(TRIP_REPORT, monthly_zone_report(staged, ordered=False), months)
+
+
+def run_sql(wh: Warehouse, sql: str, start, end, variables: dict | None = None) -> DataFrame:
+    """Run user SQL with the window, variables and table names bound as parameters.
+
+    Bound names: ``:start`` and ``:end`` (ISO text; cast to TIMESTAMP_NTZ in
+    the query), every variable, and ``:raw_table``, ``:staged_table``,
+    ``:report_table`` for use with ``IDENTIFIER(...)``.
+    """
+    args = {
+        "start": to_datetime(start).isoformat(sep=" "),
+        "end": to_datetime(end).isoformat(sep=" "),
+        "raw_table": wh.name(RAW_TRIPS),
+        "staged_table": wh.name(STAGED_TRIPS),
+        "report_table": wh.name(TRIP_REPORT),
+    }
+    for spec in (RAW_TRIPS, STAGED_TRIPS, TRIP_REPORT):
+        wh.ensure(spec)
+    args.update(variables or {})
+    return wh.spark.sql(sql, args=args)
+
+
 __all__ = [
     "CheckFailed",
     "Sources",
+    "apply_corrections",
     "backfill",
     "daily_run",
     "ingest",
@@ -348,8 +429,11 @@ __all__ = [
     "monthly_backfill",
     "quality_suite",
     "report",
+    "replay_requests",
     "rerun_window",
+    "run_sql",
     "stage",
     "staged_window",
     "stored_report",
+    "widen_to_months",
 ]

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -185,3 +186,55 @@ DROPOFF_COLUMN = {"yellow": "tpep_dropoff_datetime", "green": "lpep_dropoff_date
 
 # Vendors the staged table accepts; others are reported, not dropped.
 ACCEPTED_VENDORS = (1, 2, 4)
+
+# Landed trip files as the monthly sources publish them, per taxi type. Used
+# where a reader must declare its schema up front (file streams).
+_LANDED_FEES = [StructField(c, DoubleType()) for c in (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+)]
+YELLOW_LANDED_SCHEMA = StructType(
+    [
+        StructField("VendorID", IntegerType()),
+        StructField("tpep_pickup_datetime", TimestampNTZType()),
+        StructField("tpep_dropoff_datetime", TimestampNTZType()),
+        StructField("passenger_count", DoubleType()),
+        StructField("trip_distance", DoubleType()),
+        StructField("RatecodeID", DoubleType()),
+        StructField("store_and_fwd_flag", StringType()),
+        StructField("PULocationID", LongType()),
+        StructField("DOLocationID", LongType()),
+        StructField("payment_type", LongType()),
+        *_LANDED_FEES,
+        StructField("improvement_surcharge", DoubleType()),
+        StructField("total_amount", DoubleType()),
+        StructField("congestion_surcharge", DoubleType()),
+        StructField("Airport_fee", DoubleType()),
+        StructField("cbd_congestion_fee", DoubleType()),
+        StructField("source_file", StringType()),
+        StructField("extracted_at", TimestampNTZType()),
+    ]
+)
+GREEN_LANDED_SCHEMA = StructType(
+    [
+        StructField("VendorID", LongType()),
+        StructField("lpep_pickup_datetime", TimestampNTZType()),
+        StructField("lpep_dropoff_datetime", TimestampNTZType()),
+        StructField("store_and_fwd_flag", StringType()),
+        StructField("RatecodeID", DoubleType()),
+        StructField("PULocationID", LongType()),
+        StructField("DOLocationID", LongType()),
+        StructField("passenger_count", LongType()),
+        StructField("trip_distance", DoubleType()),
+        *_LANDED_FEES,
+        StructField("ehail_fee", DoubleType()),
+        StructField("improvement_surcharge", DoubleType()),
+        StructField("total_amount", DoubleType()),
+        StructField("payment_type", LongType()),
+        StructField("trip_type", LongType()),
+        StructField("congestion_surcharge", DoubleType()),
+        StructField("cbd_congestion_fee", DoubleType()),
+        StructField("source_file", StringType()),
+        StructField("extracted_at", TimestampNTZType()),
+    ]
+)
+LANDED_SCHEMAS = {"yellow": YELLOW_LANDED_SCHEMA, "green": GREEN_LANDED_SCHEMA}

@@ -207,16 +207,28 @@ class Warehouse:
         return f"{self.namespace}_{layer}"
 
     def name(self, spec: TableSpec) -> str:
+        """Qualified name readers use; it shows the declared columns only."""
         return f"{self.database(spec.layer)}.{spec.name}"
 
+    def storage_name(self, spec: TableSpec) -> str:
+        """Qualified name of the stored table, partition column included.
+
+        A partitioned table is stored as ``{name}_partitioned`` and exposed
+        under ``name`` as a view of its declared columns; filters on the view
+        still prune partitions, since views are inlined.
+        """
+        if spec.partition_column:
+            return f"{self.database(spec.layer)}.{spec.name}_partitioned"
+        return self.name(spec)
+
     def location(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.layer}/{spec.name}"
 
     # Creation and reading ------------------------------------------------
 
     def ensure(self, spec: TableSpec) -> str:
-        """Create the layer database and the table when absent; return its name."""
-        name = self.name(spec)
+        """Create the layer database and the table when absent; return its storage name."""
+        name = self.storage_name(spec)
         if name in self._created:
             return name
         db = self.database(spec.layer)
@@ -232,6 +244,9 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet"
             f"{part} LOCATION '{self.location(spec)}'"
         )
+        if name != self.name(spec):
+            cols = ", ".join(f"`{c}`" for c in spec.columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(spec)} AS SELECT {cols} FROM {name}")
         self._created.add(name)
         return name
 
@@ -304,7 +319,7 @@ class Warehouse:
         return {r[0] for r in copy.select(spec.partition_column).distinct().collect()}
 
     def _drop_partitions(self, spec: TableSpec, values: Sequence) -> None:
-        name = self.name(spec)
+        name = self.storage_name(spec)
         for v in values:
             self.spark.sql(
                 f"ALTER TABLE {name} DROP IF EXISTS PARTITION "

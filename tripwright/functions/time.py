@@ -50,7 +50,7 @@ def parse_iso_date(c: str | Column) -> Column:
     text = F.trim(_col(c))
     return F.when(
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(text, F.lit("yyyy-MM-dd")),
+        F.try_to_date(text, "yyyy-MM-dd"),
     )
 
 

@@ -383,6 +383,25 @@ class Warehouse:
         self._overwrite(spec, self.spark.createDataFrame([], spec.schema), incoming, values,
                         _partition_check(spec, values), f"partitions {values}")
 
+    def _rewrite_partitions_by_keys(self, spec: TableSpec, incoming: DataFrame,
+                                    keys: Sequence[str]) -> None:
+        """Stored rows of the partitions ``incoming`` lands in, minus matching keys, plus it.
+
+        Every copy of a key lives in one partition (the partition derives from
+        a key column), so only those partitions are read and rewritten. The
+        anti-join is an equality join: a key with a NULL part never matches.
+        """
+        # The partitions are a few days per batch of restatements: listed here.
+        touched = [
+            r[0] for r in spec.storage_frame(incoming).select(spec.partition_column)
+            .distinct().collect()
+        ]
+        if not touched:
+            return
+        stored = self.spark.table(self.ensure(spec)).where(self._partition_filter(spec, touched))
+        survivors = stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
+        self._overwrite(spec, survivors, incoming, touched, None, "")
+
     def merge(self, spec: TableSpec, incoming: DataFrame, keys: Sequence[str]) -> None:
         """Upsert: stored rows matching an incoming key are replaced, others inserted.
 

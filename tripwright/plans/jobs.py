@@ -106,6 +106,12 @@ def load_lookups(wh: Warehouse, sources: Sources) -> None:
     load_zone_lookup(wh, sources.zone_seed)
 
 
+def load_lookup_frames(wh: Warehouse, zones: DataFrame, payments: DataFrame) -> None:
+    """Check and store already-read lookups; a failing check raises before any store."""
+    _load_lookup(wh, PAYMENT_LOOKUP, payments, payment_lookup_checks())
+    _load_lookup(wh, ZONE_LOOKUP, zones, zone_lookup_checks())
+
+
 # Ingest --------------------------------------------------------------------
 
 def ingest(

@@ -1,8 +1,12 @@
-"""DuckDB SQL over the landed tables (registered as views under their names).
+"""Plain SQL statements of what several jobs return, for testing them.
 
-Each statement states what a registered job returns, written independently
-of the Spark code: raw trips conformed from both taxi types, the validity
-rules, the keep-first deduplication, the lookup labels and the report.
+Each statement restates a job over the landed tables registered as views
+under their own names (``yellow_trips``, ``green_trips``, ``taxi_zones``,
+``payment_types``, ``landing_files``), written independently of the Spark
+code and in a dialect DuckDB runs: raw trips conformed from both taxi types,
+the validity rules of the usual half-year window, the keep-first
+deduplication, the lookup labels and the month and zone report. The tests
+run each statement on the same tables and compare it with the Spark job.
 """
 
 _RAW = """
@@ -82,35 +86,33 @@ FROM staged
 GROUP BY 1, 2
 """
 
-ORACLE_SQL: dict[str, str] = {
-    "valid_trips": f"WITH {_RAW}, {_VALID} SELECT * FROM valid",
-    "dedup_trips": f"WITH {_RAW}, {_VALID}, {_DEDUP} SELECT * FROM deduped",
-    "stage_trips": f"WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED} SELECT * FROM staged",
-    "staged_trips_newest_first": (
-        f"WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED} SELECT * FROM staged "
-        "ORDER BY pickup_datetime DESC"
-    ),
-    "monthly_zone_report": f"WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED} {_REPORT}",
-    "shared_zone_names": """
-        SELECT zone, list_sort(list(locationid)) AS ids, list_sort(list(DISTINCT borough)) AS boroughs
-        FROM taxi_zones GROUP BY zone HAVING COUNT(*) >= 2""",
-    "landed_file_status": """
-        WITH counts AS (
-          SELECT 'yellow' AS taxi_type, source_file, COUNT(*) AS n FROM yellow_trips GROUP BY 2
-          UNION ALL
-          SELECT 'green', source_file, COUNT(*) FROM green_trips GROUP BY 2)
-        SELECT f.file_id, f.file_name, f.taxi_type, f.file_month,
-               CAST(COALESCE(c.n, 0) AS BIGINT) AS rows,
-               CASE WHEN COALESCE(c.n, 0) > 0 THEN 'loaded' ELSE 'empty' END AS status
-        FROM landing_files f LEFT JOIN counts c
-          ON c.taxi_type = f.taxi_type AND c.source_file = f.file_name""",
-    "enrich_trips": f"""
-        WITH {_RAW}
-        SELECT r.*, pz.zone AS pickup_zone, pz.borough AS pickup_borough,
-               dz.zone AS dropoff_zone, dz.borough AS dropoff_borough, p.payment_type_name
-        FROM raw r
-        LEFT JOIN taxi_zones pz ON r.pu_location_id = pz.locationid
-        LEFT JOIN taxi_zones dz ON r.do_location_id = dz.locationid
-        LEFT JOIN payment_types p ON r.payment_type = p.payment_type_id
-        WHERE r.taxi_type = 'yellow'""",
-}
+VALID_TRIPS_SQL = f"WITH {_RAW}, {_VALID} SELECT * FROM valid"
+DEDUP_TRIPS_SQL = f"WITH {_RAW}, {_VALID}, {_DEDUP} SELECT * FROM deduped"
+STAGED_TRIPS_SQL = f"WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED} SELECT * FROM staged"
+STAGED_TRIPS_NEWEST_FIRST_SQL = (
+    f"WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED} SELECT * FROM staged "
+    "ORDER BY pickup_datetime DESC"
+)
+MONTHLY_ZONE_REPORT_SQL = f"WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED} {_REPORT}"
+SHARED_ZONE_NAMES_SQL = """
+SELECT zone, list_sort(list(locationid)) AS ids, list_sort(list(DISTINCT borough)) AS boroughs
+FROM taxi_zones GROUP BY zone HAVING COUNT(*) >= 2"""
+LANDED_FILE_STATUS_SQL = """
+WITH counts AS (
+  SELECT 'yellow' AS taxi_type, source_file, COUNT(*) AS n FROM yellow_trips GROUP BY 2
+  UNION ALL
+  SELECT 'green', source_file, COUNT(*) FROM green_trips GROUP BY 2)
+SELECT f.file_id, f.file_name, f.taxi_type, f.file_month,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS rows,
+       CASE WHEN COALESCE(c.n, 0) > 0 THEN 'loaded' ELSE 'empty' END AS status
+FROM landing_files f LEFT JOIN counts c
+  ON c.taxi_type = f.taxi_type AND c.source_file = f.file_name"""
+ENRICHED_YELLOW_TRIPS_SQL = f"""
+WITH {_RAW}
+SELECT r.*, pz.zone AS pickup_zone, pz.borough AS pickup_borough,
+       dz.zone AS dropoff_zone, dz.borough AS dropoff_borough, p.payment_type_name
+FROM raw r
+LEFT JOIN taxi_zones pz ON r.pu_location_id = pz.locationid
+LEFT JOIN taxi_zones dz ON r.do_location_id = dz.locationid
+LEFT JOIN payment_types p ON r.payment_type = p.payment_type_id
+WHERE r.taxi_type = 'yellow'"""

@@ -16,6 +16,8 @@ CASES = [
     ("shared_zone_names", tasks.shared_zone_names, statements.SHARED_ZONE_NAMES_SQL),
     ("landed_file_status", tasks.landed_file_status, statements.LANDED_FILE_STATUS_SQL),
     ("enrich_trips", tasks.enrich_trips, statements.ENRICHED_YELLOW_TRIPS_SQL),
+    ("borough_flow_report", tasks.borough_flow_report, statements.BOROUGH_FLOW_REPORT_SQL),
+    ("rejection_summary", tasks.rejection_summary, statements.REJECTION_SUMMARY_SQL),
 ]
 
 

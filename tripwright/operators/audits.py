@@ -175,3 +175,16 @@ def correction_key_conflicts(corrections: DataFrame) -> DataFrame:
         .select(*key, "corrections", "latest_corrected_at",
                 (F.col("_latest._at_time") >= 2).alias("tied"))
     )
+
+
+def rejection_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected rows per taxi type, pickup month and first failed rule.
+
+    ``rejected`` carries ``reject_reason`` and ``taxi_type`` (see
+    ``validity.rejected_trips``); a NULL pickup gives a NULL month.
+    """
+    return rejected.groupBy(
+        "taxi_type",
+        month_start_date("tpep_pickup_datetime").alias("pickup_month"),
+        "reject_reason",
+    ).agg(F.count(F.lit(1)).alias("rejected_rows"))

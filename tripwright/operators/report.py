@@ -105,6 +105,26 @@ def daily_payment_report(staged: DataFrame) -> DataFrame:
     ).agg(*trip_measures())
 
 
+def borough_flow_report(staged: DataFrame) -> DataFrame:
+    """Trips and money per pickup month and pickup-to-dropoff borough pair.
+
+    Unmatched zone ids give a NULL borough, which is its own group. One
+    ``groupBy().agg()``: the few hundred borough pairs per month are
+    pre-summed in every map task before the shuffle.
+    """
+    return staged.groupBy(
+        month_start("pickup_datetime").alias("pickup_month"),
+        "pickup_borough",
+        "dropoff_borough",
+    ).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        exact_sum("total_amount").alias("total_total_amount"),
+        exact_sum("trip_distance").alias("total_trip_distance"),
+        (F.sum("trip_duration_minutes").cast("double") / F.count("trip_duration_minutes"))
+        .alias("avg_trip_duration_minutes"),
+    )
+
+
 def top_payment_types(staged: DataFrame, k: int = 10) -> DataFrame:
     """Payment codes ranked by trips, descending, ties by code with NULL last."""
     order = [F.col("trips").desc(), F.col("payment_type").asc_nulls_last()]

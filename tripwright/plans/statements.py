@@ -116,3 +116,30 @@ LEFT JOIN taxi_zones pz ON r.pu_location_id = pz.locationid
 LEFT JOIN taxi_zones dz ON r.do_location_id = dz.locationid
 LEFT JOIN payment_types p ON r.payment_type = p.payment_type_id
 WHERE r.taxi_type = 'yellow'"""
+BOROUGH_FLOW_REPORT_SQL = f"""
+WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED}
+SELECT date_trunc('month', pickup_datetime) AS pickup_month, pickup_borough, dropoff_borough,
+       COUNT(*) AS total_trips, SUM(total_amount) AS total_total_amount,
+       SUM(trip_distance) AS total_trip_distance,
+       AVG(trip_duration_minutes) AS avg_trip_duration_minutes
+FROM staged
+GROUP BY 1, 2, 3"""
+REJECTION_SUMMARY_SQL = f"""
+WITH {_RAW}
+SELECT taxi_type, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+       reason AS reject_reason, COUNT(*) AS rejected_rows
+FROM (
+  SELECT *, CASE
+    WHEN tpep_pickup_datetime IS NULL OR tpep_pickup_datetime < TIMESTAMP '2025-01-01'
+         OR tpep_pickup_datetime >= TIMESTAMP '2025-07-01' THEN 'outside_window'
+    WHEN tpep_dropoff_datetime IS NULL
+         OR date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) <= 0
+         THEN 'bad_duration'
+    WHEN date_sub('hour', tpep_pickup_datetime, tpep_dropoff_datetime) >= 24 THEN 'too_long'
+    WHEN passenger_count IS NULL OR isnan(passenger_count) OR passenger_count <= 0
+         THEN 'bad_passengers'
+    WHEN total_amount IS NULL OR isnan(total_amount) OR total_amount < 0 THEN 'bad_total'
+  END AS reason
+  FROM raw)
+WHERE reason IS NOT NULL
+GROUP BY 1, 2, 3"""

@@ -234,6 +234,14 @@ def daily_payment_report(spark, folder, start=START, end=END) -> DataFrame:
         staged_trips(spark, folder, start, end, keep_taxi_type=True))
 
 
+def borough_flow_report(spark, folder, start=START, end=END) -> DataFrame:
+    return reports.borough_flow_report(staged_trips(spark, folder, start, end))
+
+
+def rejection_summary(spark, folder, start=START, end=END) -> DataFrame:
+    return audits.rejection_summary(rejected_trips(all_raw_trips(spark, folder), start, end))
+
+
 def top_payment_types(spark, folder, k=3, start=START, end=END) -> DataFrame:
     return reports.top_payment_types(staged_trips(spark, folder, start, end), k)
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tripwright.functions.time import month_start
 from tripwright.schemas import ACCEPTED_VENDORS
@@ -78,11 +79,33 @@ def positive_checks() -> list[Check]:
     ]
 
 
-def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate ``checks`` on ``df`` in one aggregation; one result row per check."""
+RESULT_SCHEMA = StructType([
+    StructField("table_name", StringType(), False),
+    StructField("column_name", StringType(), False),
+    StructField("check_name", StringType(), False),
+    StructField("violations", LongType()),
+    StructField("passed", BooleanType()),
+])
+
+
+def check_metrics(checks: Sequence[Check]) -> list[Column]:
+    """One violation count per check, named ``v0``, ``v1``, ... in order."""
     if not checks:
         raise ValueError("no checks given")
-    counts = df.agg(*[c.violations().cast("bigint").alias(f"v{i}") for i, c in enumerate(checks)])
+    return [c.violations().cast("bigint").alias(f"v{i}") for i, c in enumerate(checks)]
+
+
+def results_from_counts(spark: SparkSession, checks: Sequence[Check], counts: dict
+                        ) -> DataFrame:
+    """Result rows from violation counts already computed (e.g. observed in a write)."""
+    rows = [(c.table_name, c.column_name, c.check_name, int(counts[f"v{i}"]),
+             int(counts[f"v{i}"]) == 0) for i, c in enumerate(checks)]
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
+def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate ``checks`` on ``df`` in one aggregation; one result row per check."""
+    counts = df.agg(*check_metrics(checks))
     rows = F.array(*[
         F.struct(
             F.lit(c.table_name).alias("table_name"),
@@ -98,6 +121,16 @@ def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
+def evaluated(results: DataFrame) -> DataFrame:
+    """Check results computed once, as a frame over their few rows.
+
+    A result set has one row per declared check, so it is bounded by the
+    suite, not by the data; holding it lets the same results be stored,
+    tested and returned without scanning the checked table again.
+    """
+    return results.sparkSession.createDataFrame(results.collect(), results.schema)
+
+
 def union_results(results: Iterable[DataFrame]) -> DataFrame:
     out = None
     for r in results:

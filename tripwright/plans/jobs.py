@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from tripwright.functions.time import to_date, to_datetime, widen_to_months
 from tripwright.operators.quality import (
     CheckFailed,
+    check_metrics,
+    evaluated,
     payment_lookup_checks,
     require_passed,
+    results_from_counts,
     run_checks,
     staged_trip_checks,
     union_results,
@@ -70,7 +73,8 @@ def _now() -> dt.datetime:
 
 
 def store_check_results(wh: Warehouse, results: DataFrame) -> DataFrame:
-    """Append check results with one ``checked_at`` stamp; returns the stored rows."""
+    """Compute check results once, append them with one ``checked_at`` stamp, return them."""
+    results = evaluated(results)
     stamped = results.withColumn("checked_at", F.lit(_now().isoformat(sep=" ")).cast("timestamp_ntz"))
     wh.append(CHECK_RESULTS, stamped)
     return results
@@ -79,8 +83,7 @@ def store_check_results(wh: Warehouse, results: DataFrame) -> DataFrame:
 # Lookups -----------------------------------------------------------------
 
 def _load_lookup(wh: Warehouse, spec, df: DataFrame, checks) -> DataFrame:
-    results = run_checks(df, checks)
-    store_check_results(wh, results)
+    results = store_check_results(wh, run_checks(df, checks))
     require_passed(results)
     wh.full_refresh(spec, df)
     return wh.read(spec)
@@ -167,14 +170,22 @@ def stage(
     rows instead of the stored raw table. Returns the check results.
     """
     staged = staged_window(wh, start, end, taxi_types, raw=raw)
+    checks = staged_trip_checks()
+    # The checks are counted while the rows are written, so the stored
+    # window is not scanned again; a window that cuts partitions is checked
+    # by reading it back.
     if full_refresh:
-        wh.full_refresh(STAGED_TRIPS, staged, reads_target=True)
+        counts = wh.full_refresh(STAGED_TRIPS, staged, metrics=check_metrics(checks))
     else:
-        wh.replace_window(STAGED_TRIPS, staged, start, end)
+        counts = wh.replace_window(STAGED_TRIPS, staged, start, end,
+                                   metrics=check_metrics(checks))
     if quarantine:
         source = wh.read_window(RAW_TRIPS, start, end) if raw is None else raw
         wh.append(REJECTED_TRIPS, rejected_trips(source, start, end))
-    results = run_checks(wh.read_window(STAGED_TRIPS, start, end), staged_trip_checks())
+    if counts is None:
+        results = run_checks(wh.read_window(STAGED_TRIPS, start, end), checks)
+    else:
+        results = results_from_counts(wh.spark, checks, counts)
     return store_check_results(wh, results)
 
 

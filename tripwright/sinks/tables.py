@@ -11,16 +11,25 @@ columns only.
 Plain Parquet has no ``DELETE`` or ``MERGE``, so window replacement and
 upserts are expressed as partition rewrites:
 
-1. the touched partitions are derived from the window (or the incoming keys);
-2. their surviving rows are unioned with the incoming rows;
-3. that union is written once to a scratch folder, which cuts the lineage
-   between reading and overwriting the same table and lets the incoming rows
-   be validated before the target changes;
-4. the touched partitions are overwritten dynamically from the scratch copy
-   and any touched partition left without rows is dropped.
-
-The sequence assumes a single writer per table and is not atomic across
-steps 4a/4b; a failure before step 4 leaves the target untouched.
+- A window that covers whole partitions (a day, a month, a run of either)
+  keeps no stored row of them, so the incoming rows are written straight
+  into those partitions by dynamic overwrite in one pass, with every row's
+  key checked inside the write (an outside row aborts the job before its
+  commit) and the partitions it filled observed during the same job;
+  covered partitions left without rows are dropped.
+- Otherwise (a window that cuts partitions, an upsert by key) the surviving
+  rows of the touched partitions are unioned with the incoming rows, that
+  union is written once to a scratch folder (which cuts the lineage between
+  reading and overwriting the same table and lets the incoming rows be
+  validated before the target changes), and the touched partitions are
+  overwritten from the scratch copy.
+
+Every partitioned write is range-clustered by partition and event time, so
+each task writes one or two partitions and file counts stay low.
+
+The sequence assumes a single writer per table and is not atomic across the
+overwrite and the partition drops; a failure before the overwrite commits
+leaves the target untouched.
 """
 
 from __future__ import annotations
@@ -33,7 +42,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -99,6 +108,16 @@ class TableSpec:
             out = out.withColumn(self.partition_column, self.partition_value())
         return out
 
+    def covers_whole_partitions(self, start, end) -> bool:
+        """True when [start, end) begins and ends on partition boundaries."""
+        start, end = to_datetime(start), to_datetime(end)
+        if end <= start:
+            return False
+        bounds = (start, end)
+        if any(b.time() != dt.time(0) for b in bounds):
+            return False
+        return self.partition_grain == "day" or all(b.day == 1 for b in bounds)
+
     def partitions_of_window(self, start, end) -> list:
         """Partition values (dates) holding some instant of [start, end)."""
         start, end = to_datetime(start), to_datetime(end)
@@ -254,6 +273,11 @@ class Warehouse:
         """The stored rows with the declared columns only."""
         return self.spark.table(self.ensure(spec)).select(*[f"`{c}`" for c in spec.columns])
 
+    def read_partitions(self, spec: TableSpec, values: Sequence) -> DataFrame:
+        """Stored rows of the partitions ``values`` only, pruned at the scan."""
+        df = self.spark.table(self.ensure(spec)).where(self._partition_filter(spec, values))
+        return df.select(*[f"`{c}`" for c in spec.columns])
+
     def read_window(self, spec: TableSpec, start, end) -> DataFrame:
         """Stored rows whose partition source lies in [start, end), partition-pruned."""
         start, end = to_datetime(start), to_datetime(end)
@@ -293,26 +317,53 @@ class Warehouse:
 
     # Writes -------------------------------------------------------------
 
-    def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool, mode: str) -> None:
+    def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool, mode: str,
+                observed: Observation | None = None, metrics: Sequence[Column] = ()
+                ) -> None:
+        """Write rows into the table, clustered by partition and event time.
+
+        Rows are range-partitioned on (partition column, partition source), so
+        each write task holds a contiguous slice of time and writes one or two
+        partitions instead of every partition it meets: file counts stay near
+        one per partition and task, and a hot day is split over several tasks
+        by the sampled range bounds rather than landing in one. Sorting each
+        task's slice by event time gives tight Parquet min/max statistics for
+        the time-window filters that read the table back.
+        """
         name = self.ensure(spec)
+        out = spec.storage_frame(df)
+        if spec.partition_column:
+            order = [spec.partition_column, spec.partition_source]
+            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+        if observed is not None:
+            parts = ([F.collect_set(spec.partition_column).alias("parts")]
+                     if spec.partition_column else [])
+            out = out.observe(observed, *parts, *metrics)
         with session_conf(self.spark, OVERWRITE_MODE, mode):
-            spec.storage_frame(df).write.insertInto(name, overwrite=overwrite)
+            out.write.insertInto(name, overwrite=overwrite)
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows, keeping existing ones; running twice stores two copies."""
         self._insert(spec, df, overwrite=False, mode="static")
 
-    def full_refresh(self, spec: TableSpec, df: DataFrame, reads_target: bool = False) -> None:
+    def full_refresh(self, spec: TableSpec, df: DataFrame, reads_target: bool = False,
+                     metrics: Sequence[Column] = ()) -> dict | None:
         """Replace every stored row with ``df``; no earlier row survives.
 
         ``reads_target`` stages ``df`` through a scratch copy first, for a
-        rebuild computed from the table itself.
+        rebuild computed from the table itself. ``metrics`` (aggregate
+        columns) are computed over the written rows during the write itself
+        and returned by name.
         """
+        observed = Observation(f"refresh-{uuid.uuid4().hex[:8]}") if metrics else None
         if reads_target:
             with self.scratch(spec.storage_frame(df)) as copy:
-                self._insert(spec, copy, overwrite=True, mode="static")
+                self._insert(spec, copy, overwrite=True, mode="static", observed=observed,
+                             metrics=metrics)
         else:
-            self._insert(spec, df, overwrite=True, mode="static")
+            self._insert(spec, df, overwrite=True, mode="static", observed=observed,
+                         metrics=metrics)
+        return dict(observed.get) if observed is not None else None
 
     def _present_partitions(self, copy: DataFrame, spec: TableSpec) -> set:
         # One small column of the scratch copy: the partitions that got rows.
@@ -351,13 +402,50 @@ class Warehouse:
             self._insert(spec, rows, overwrite=True, mode="dynamic")
         self._drop_partitions(spec, [v for v in touched if v is not None and v not in present])
 
-    def replace_window(self, spec: TableSpec, incoming: DataFrame, start, end) -> None:
+    def _overwrite_whole_partitions(self, spec: TableSpec, incoming: DataFrame,
+                                    touched: Sequence, inside: Column, what: str,
+                                    metrics: Sequence[Column] = ()) -> dict:
+        """Replace partitions the window covers entirely, in one pass over ``incoming``.
+
+        No stored row of a covered partition survives, so nothing is read
+        from the target and no scratch copy is needed. Each incoming row's
+        key is guarded in the write itself: a row outside the window raises
+        inside the tasks, which aborts the write job before its commit and
+        leaves the table as it was. The partitions the write actually filled
+        are observed during the same job; covered partitions it did not fill
+        still hold old rows of the window and are dropped.
+        """
+        token = f"window-violation-{uuid.uuid4().hex}"
+        src = spec.partition_source
+        guarded = incoming.withColumn(
+            src, F.when(F.coalesce(inside, F.lit(False)), F.col(src))
+            .otherwise(F.raise_error(F.lit(token))))
+        observed = Observation(f"written-{uuid.uuid4().hex[:8]}")
+        try:
+            self._insert(spec, guarded, overwrite=True, mode="dynamic", observed=observed,
+                         metrics=metrics)
+        except Exception as exc:
+            if token in str(exc):
+                raise WindowViolation(
+                    f"incoming rows of {self.name(spec)} fall outside {what}") from None
+            raise
+        seen = dict(observed.get)
+        written = set(seen.pop("parts", None) or [])
+        self._drop_partitions(spec, [v for v in touched if v not in written])
+        return seen
+
+    def replace_window(self, spec: TableSpec, incoming: DataFrame, start, end,
+                       metrics: Sequence[Column] = ()) -> dict | None:
         """Replace the stored rows whose key lies in [start, end) with ``incoming``.
 
         Rows outside the window, including the rest of a touched partition,
         are kept. Raises :class:`WindowViolation`, leaving the table as it
         was, when an incoming key is NULL or outside the window. An empty
         ``incoming`` empties the window.
+
+        When the window covers whole partitions, ``metrics`` (aggregate
+        columns) are computed over the incoming rows during the write and
+        returned by name; otherwise None is returned.
         """
         if not spec.partition_column:
             raise ValueError(f"{spec.name} has no partitioning to replace by")
@@ -365,6 +453,9 @@ class Warehouse:
         touched = spec.partitions_of_window(start, end)
         key = F.col(spec.partition_source)
         inside = (key >= ts_literal(start)) & (key < ts_literal(end))
+        if spec.covers_whole_partitions(start, end):
+            return self._overwrite_whole_partitions(spec, incoming, touched, inside,
+                                                    f"[{start}, {end})", metrics)
         survivors = self.spark.table(self.ensure(spec)).where(
             self._partition_filter(spec, touched)
         ).where(~F.coalesce(inside, F.lit(False)))

@@ -80,7 +80,7 @@ def merge_staged_batch(wh: Warehouse, batch: DataFrame, start, end) -> None:
         touched = [r[0] for r in fresh.select(spec.partition_column).distinct().collect()]
         if not touched:
             return
-        stored = wh.read(spec).where(F.to_date("pickup_datetime").isin(touched))
+        stored = wh.read_partitions(spec, touched)
         both = stored.unionByName(fresh.drop(spec.partition_column))
         order = survivor_order(both, STAGED_TRIP_KEY, [F.col("extracted_at").asc_nulls_last()],
                                exclude=["extracted_at"])

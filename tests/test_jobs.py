@@ -119,3 +119,27 @@ def test_empty_range_gives_zero_rows_with_raw_schema(spark, small):
     got = tasks.empty_ingest_fallback(spark, small)
     assert got.count() == 0
     assert got.columns == tasks.all_raw_trips(spark, small).columns
+
+
+def test_checks_counted_in_the_write_equal_a_scan(spark, small):
+    from tripwright.operators.quality import run_checks, staged_trip_checks
+    from tripwright.plans import jobs
+    from tripwright.sinks.tables import STAGED_TRIPS
+
+    wh = tasks._warehouse(spark, small, "observed")
+    observed = jobs.stage(wh, tasks.START, tasks.END, raw=tasks.all_raw_trips(spark, small))
+    scanned = run_checks(wh.read_window(STAGED_TRIPS, tasks.START, tasks.END),
+                         staged_trip_checks())
+    assert same_rows(observed.collect(), scanned.collect())
+
+
+def test_whole_day_replacement_refuses_rows_of_other_days(spark, small, staged):
+    from tripwright.plans import jobs
+    from tripwright.sinks.tables import STAGED_TRIPS, WindowViolation
+
+    wh = tasks._warehouse(spark, small, "guard")
+    jobs.stage(wh, tasks.START, tasks.END, raw=tasks.all_raw_trips(spark, small))
+    april = tasks.staged_trips(spark, small, "2025-04-01", "2025-05-01")
+    with pytest.raises(WindowViolation):
+        wh.replace_window(STAGED_TRIPS, april, "2025-04-01", "2025-04-02")
+    assert same_rows(wh.read(STAGED_TRIPS).collect(), staged)

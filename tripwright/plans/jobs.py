@@ -191,10 +191,16 @@ def stage(
 
 # Report ----------------------------------------------------------------------
 
-def report(wh: Warehouse, start, end) -> None:
-    """Recompute every pickup month the window touches from all its staged rows."""
+def report(wh: Warehouse, start, end, staged: DataFrame | None = None) -> None:
+    """Recompute every pickup month the window touches from all its staged rows.
+
+    The staged rows come from the stored staged table (pruned to the whole
+    months) unless ``staged`` rows are given, e.g. a staging computed in the
+    same run.
+    """
     first, after = widen_to_months(to_datetime(start), to_datetime(end))
-    months = monthly_zone_report(wh.read_window(STAGED_TRIPS, first, after), ordered=False)
+    rows = wh.read_window(STAGED_TRIPS, first, after) if staged is None else staged
+    months = monthly_zone_report(rows, first, after, ordered=False)
     wh.replace_window(TRIP_REPORT, months, first, after)
 
 

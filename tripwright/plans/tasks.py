@@ -219,9 +219,13 @@ def staged_trips_newest_first(spark, folder, start=START, end=END) -> DataFrame:
 
 
 def monthly_zone_report(spark, folder, start=START, end=END) -> DataFrame:
-    """Stage the window, recompute its whole months in the stored report, return it."""
-    wh = _staged_warehouse(spark, folder, "report", start, end)
-    jobs.report(wh, start, end)
+    """Stage the window, recompute its whole months in the stored report, return it.
+
+    The staging is computed and aggregated in one plan; only the report
+    months are written.
+    """
+    wh = Warehouse.fresh(spark, "report")
+    jobs.report(wh, start, end, staged=staged_trips(spark, folder, start, end))
     return jobs.stored_report(wh)
 
 

@@ -339,9 +339,9 @@ def monthly_backfill(
             if months_of_rows is None:
                 months_of_rows = _pickup_months_of_file_month(wh, sources, month, types,
                                                               range_start, range_end)
-            for m in months_of_rows:
-                m_start = max(to_datetime(m), range_start)
-                m_after = min(to_datetime(_next_month(m)), range_end)
+            for first, last in _month_runs(months_of_rows):
+                m_start = max(to_datetime(first), range_start)
+                m_after = min(to_datetime(_next_month(last)), range_end)
                 if step == "stage":
                     stage(wh, m_start, m_after, types)
                 else:
@@ -356,6 +356,21 @@ def _next_month(m: dt.date) -> dt.date:
     return dt.date(m.year + m.month // 12, m.month % 12 + 1, 1)
 
 
+def _month_runs(months: Sequence[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Sorted months grouped into runs of consecutive months, as (first, last).
+
+    A file month usually delivers rows of itself and the month before, so
+    its touched months form one run and are restaged in one window.
+    """
+    runs: list[tuple[dt.date, dt.date]] = []
+    for m in sorted(months):
+        if runs and _next_month(runs[-1][1]) == m:
+            runs[-1] = (runs[-1][0], m)
+        else:
+            runs.append((m, m))
+    return runs
+
+
 def _pickup_months_of_file_month(wh: Warehouse, sources: Sources, month: dt.date,
                                  types: Sequence[str], range_start, range_end) -> list[dt.date]:
     """Pickup months (inside the range) of the rows a file month delivered."""

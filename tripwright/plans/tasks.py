@@ -96,6 +96,19 @@ def _staged_warehouse(spark: SparkSession, folder: str, label: str, start=START,
     return wh
 
 
+def _staged_target(spark: SparkSession, folder: str, label: str, start=START, end=END
+                   ) -> Warehouse:
+    """A fresh warehouse holding only the window's staging as its staged table.
+
+    For jobs that act on a stored staged table (window replacement, upserts,
+    views): the staging is written once by full refresh, without loading the
+    lookups into the warehouse first.
+    """
+    wh = Warehouse.fresh(spark, label)
+    wh.full_refresh(STAGED_TRIPS, staged_trips(spark, folder, start, end))
+    return wh
+
+
 # Ingest ------------------------------------------------------------------------
 
 def ingest_trips(spark, folder, start_date="2025-02-10", end_date="2025-05-20",
@@ -483,21 +496,21 @@ def run_request_replay(spark, folder) -> DataFrame:
 
 def replace_time_window(spark, folder, start="2025-03-14 06:00:00", end="2025-03-14 12:00:00"
                         ) -> DataFrame:
-    wh = _staged_warehouse(spark, folder, "window")
+    wh = _staged_target(spark, folder, "window")
     wh.replace_window(STAGED_TRIPS, staged_trips(spark, folder, start, end, ("yellow",)),
                       start, end)
     return wh.read(STAGED_TRIPS)
 
 
 def replace_empty_window(spark, folder, start="2025-04-02", end="2025-04-03") -> DataFrame:
-    wh = _staged_warehouse(spark, folder, "empty")
+    wh = _staged_target(spark, folder, "empty")
     wh.replace_window(STAGED_TRIPS, staged_trips(spark, folder, start, end).limit(0), start, end)
     return wh.read(STAGED_TRIPS)
 
 
 def reject_out_of_window_rows(spark, folder) -> DataFrame:
     """A replacement whose rows overflow the window is refused; return the table."""
-    wh = _staged_warehouse(spark, folder, "reject")
+    wh = _staged_target(spark, folder, "reject")
     try:
         wh.replace_window(STAGED_TRIPS, staged_trips(spark, folder, "2025-03-01", "2025-04-01"),
                           "2025-03-14", "2025-03-15")
@@ -509,7 +522,7 @@ def reject_out_of_window_rows(spark, folder) -> DataFrame:
 def replace_report_months(spark, folder, start="2025-03-14", end="2025-03-15",
                           taxi_types=("yellow",)) -> DataFrame:
     """Stored report, then one part-month run of some types; return the report."""
-    wh = _staged_warehouse(spark, folder, "months")
+    wh = _staged_target(spark, folder, "months")
     jobs.report(wh, START, END)
     first, after = jobs.widen_to_months(to_datetime(start), to_datetime(end))
     month = reports.monthly_zone_report(
@@ -531,7 +544,7 @@ def full_refresh_table(spark, folder) -> DataFrame:
 
 def current_report_view(spark, folder) -> DataFrame:
     """A report view over the staged table reflects a later window replacement."""
-    wh = _staged_warehouse(spark, folder, "view")
+    wh = _staged_target(spark, folder, "view")
     view = wh.create_view("report", "trips_report_live",
                           reports.monthly_zone_report_sql(wh.name(STAGED_TRIPS), START, END))
     start, end = "2025-03-14 06:00:00", "2025-03-14 12:00:00"
@@ -549,20 +562,20 @@ def _corrections_staged(spark, folder, latest_only: bool) -> DataFrame:
 
 
 def merge_trip_corrections(spark, folder) -> DataFrame:
-    wh = _staged_warehouse(spark, folder, "merge")
+    wh = _staged_target(spark, folder, "merge")
     wh.merge(STAGED_TRIPS, _corrections_staged(spark, folder, True), STAGED_TRIP_KEY)
     return wh.read(STAGED_TRIPS)
 
 
 def delete_insert_corrections(spark, folder) -> DataFrame:
-    wh = _staged_warehouse(spark, folder, "delins")
+    wh = _staged_target(spark, folder, "delins")
     wh.delete_insert(STAGED_TRIPS, _corrections_staged(spark, folder, False), STAGED_TRIP_KEY)
     return wh.read(STAGED_TRIPS)
 
 
 def corrected_monthly_report(spark, folder, start=START, end=END) -> DataFrame:
     """Merge restated trips, then recompute only the report months they change."""
-    wh = _staged_warehouse(spark, folder, "corrected", start, end)
+    wh = _staged_target(spark, folder, "corrected", start, end)
     jobs.report(wh, start, end)
     jobs.apply_corrections(wh, _corrections_staged(spark, folder, True), start, end)
     return jobs.stored_report(wh)

@@ -322,19 +322,20 @@ class Warehouse:
                 ) -> None:
         """Write rows into the table, clustered by partition and event time.
 
-        Rows are range-partitioned on (partition column, partition source), so
-        each write task holds a contiguous slice of time and writes one or two
-        partitions instead of every partition it meets: file counts stay near
-        one per partition and task, and a hot day is split over several tasks
-        by the sampled range bounds rather than landing in one. Sorting each
-        task's slice by event time gives tight Parquet min/max statistics for
-        the time-window filters that read the table back.
+        Rows are rebalanced on the partition column, so each write task holds
+        the rows of few partitions and writes one file to each instead of a
+        file to every partition it meets. Adaptive execution sizes the write
+        tasks from the shuffle statistics: small partitions are packed
+        together and a busy day is split over several tasks rather than
+        landing in one. Sorting each task's rows by event time gives tight
+        Parquet min/max statistics for the time-window filters that read the
+        table back.
         """
         name = self.ensure(spec)
         out = spec.storage_frame(df)
         if spec.partition_column:
             order = [spec.partition_column, spec.partition_source]
-            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+            out = out.hint("rebalance", spec.partition_column).sortWithinPartitions(*order)
         if observed is not None:
             parts = ([F.collect_set(spec.partition_column).alias("parts")]
                      if spec.partition_column else [])

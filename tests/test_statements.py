@@ -18,6 +18,9 @@ CASES = [
     ("enrich_trips", tasks.enrich_trips, statements.ENRICHED_YELLOW_TRIPS_SQL),
     ("borough_flow_report", tasks.borough_flow_report, statements.BOROUGH_FLOW_REPORT_SQL),
     ("rejection_summary", tasks.rejection_summary, statements.REJECTION_SUMMARY_SQL),
+    ("zone_id_report", tasks.zone_id_report, statements.ZONE_ID_REPORT_SQL),
+    ("hourly_demand_profile", tasks.hourly_demand_profile,
+     statements.HOURLY_DEMAND_PROFILE_SQL),
 ]
 
 

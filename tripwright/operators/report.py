@@ -125,6 +125,42 @@ def borough_flow_report(staged: DataFrame) -> DataFrame:
     )
 
 
+def zone_id_report(staged: DataFrame) -> DataFrame:
+    """Trips and money per pickup month and pickup location id.
+
+    The month and zone report keyed by the id, so ids that share a zone name
+    stay apart; the zone name and borough of the id ride along. An id not in
+    the lookup has NULL labels and a NULL id is its own group.
+    """
+    return staged.groupBy(
+        month_start("pickup_datetime").alias("pickup_month"),
+        "pu_location_id",
+        "pickup_zone",
+        "pickup_borough",
+    ).agg(*trip_measures())
+
+
+def hourly_demand_profile(staged: DataFrame) -> DataFrame:
+    """Trips and money per taxi type, pickup weekday and pickup hour.
+
+    ``staged`` must carry ``taxi_type``. The weekday is ISO numbered
+    (1 = Monday ... 7 = Sunday). At most 2 x 7 x 24 groups, so every map task
+    pre-sums its rows into a tiny partial result before the shuffle.
+    """
+    return staged.groupBy(
+        "taxi_type",
+        (F.weekday("pickup_datetime") + 1).alias("pickup_weekday"),
+        F.hour("pickup_datetime").alias("pickup_hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        exact_sum("total_amount").alias("total_total_amount"),
+        exact_avg("total_amount").alias("avg_total_amount"),
+        exact_avg("trip_distance").alias("avg_trip_distance"),
+        (F.sum("trip_duration_minutes").cast("double") / F.count("trip_duration_minutes"))
+        .alias("avg_trip_duration_minutes"),
+    )
+
+
 def top_payment_types(staged: DataFrame, k: int = 10) -> DataFrame:
     """Payment codes ranked by trips, descending, ties by code with NULL last."""
     order = [F.col("trips").desc(), F.col("payment_type").asc_nulls_last()]

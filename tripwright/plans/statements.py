@@ -143,3 +143,29 @@ FROM (
   FROM raw)
 WHERE reason IS NOT NULL
 GROUP BY 1, 2, 3"""
+ZONE_ID_REPORT_SQL = f"""
+WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED}
+SELECT date_trunc('month', pickup_datetime) AS pickup_month, pu_location_id, pickup_zone,
+       pickup_borough,
+       COUNT(*) AS total_trips,
+       CAST(SUM(trip_duration_minutes) AS BIGINT) AS total_trip_duration_minutes,
+       SUM(passenger_count) AS total_passengers, SUM(trip_distance) AS total_trip_distance,
+       SUM(fare_amount) AS total_fare_amount, SUM(tip_amount) AS total_tip_amount,
+       SUM(tolls_amount) AS total_tolls_amount, SUM(total_amount) AS total_total_amount,
+       SUM(airport_fee) AS total_airport_fee,
+       AVG(trip_duration_minutes) AS avg_trip_duration_minutes,
+       AVG(passenger_count) AS avg_passenger_count, AVG(trip_distance) AS avg_trip_distance,
+       AVG(total_amount) AS avg_total_amount, MAX(tip_amount) AS max_tip_amount,
+       MAX(total_amount) AS max_total_amount
+FROM staged
+GROUP BY 1, 2, 3, 4"""
+HOURLY_DEMAND_PROFILE_SQL = f"""
+WITH {_RAW}, {_VALID}, {_DEDUP}
+SELECT taxi_type, isodow(tpep_pickup_datetime) AS pickup_weekday,
+       hour(tpep_pickup_datetime) AS pickup_hour,
+       COUNT(*) AS total_trips, SUM(total_amount) AS total_total_amount,
+       AVG(total_amount) AS avg_total_amount, AVG(trip_distance) AS avg_trip_distance,
+       AVG(date_sub('minute', tpep_pickup_datetime, tpep_dropoff_datetime))
+         AS avg_trip_duration_minutes
+FROM deduped
+GROUP BY 1, 2, 3"""

@@ -255,6 +255,15 @@ def borough_flow_report(spark, folder, start=START, end=END) -> DataFrame:
     return reports.borough_flow_report(staged_trips(spark, folder, start, end))
 
 
+def zone_id_report(spark, folder, start=START, end=END) -> DataFrame:
+    return reports.zone_id_report(staged_trips(spark, folder, start, end))
+
+
+def hourly_demand_profile(spark, folder, start=START, end=END) -> DataFrame:
+    return reports.hourly_demand_profile(
+        staged_trips(spark, folder, start, end, keep_taxi_type=True))
+
+
 def rejection_summary(spark, folder, start=START, end=END) -> DataFrame:
     return audits.rejection_summary(rejected_trips(all_raw_trips(spark, folder), start, end))
 

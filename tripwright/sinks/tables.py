@@ -63,6 +63,8 @@ from tripwright.schemas import (
 )
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Partitions dropped per ALTER TABLE statement.
+DROP_BATCH = 500
 
 
 class WindowViolation(ValueError):
@@ -371,12 +373,16 @@ class Warehouse:
         return {r[0] for r in copy.select(spec.partition_column).distinct().collect()}
 
     def _drop_partitions(self, spec: TableSpec, values: Sequence) -> None:
+        # Many partitions per statement: a long backfill can leave thousands
+        # of days to drop, and each statement is one catalog round trip.
         name = self.storage_name(spec)
-        for v in values:
-            self.spark.sql(
-                f"ALTER TABLE {name} DROP IF EXISTS PARTITION "
-                f"(`{spec.partition_column}` = {_sql_literal(v)})"
+        values = list(values)
+        for i in range(0, len(values), DROP_BATCH):
+            specs = ", ".join(
+                f"PARTITION (`{spec.partition_column}` = {_sql_literal(v)})"
+                for v in values[i:i + DROP_BATCH]
             )
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
     def _partition_filter(self, spec: TableSpec, values: Sequence) -> Column:
         """Rows stored in any of ``values``; a NULL value selects the NULL partition."""

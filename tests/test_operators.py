@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tripwright.functions.time import days_touched, elapsed, parse_iso_date, widen_to_months
+from tripwright.operators.audits import lookup_match_audit
 from tripwright.operators.dedup import dedup_earliest, dedup_latest
 from tripwright.operators.quality import Check, run_checks
 from tripwright.operators.validity import rejected_trips, valid_trips
@@ -185,3 +186,30 @@ def test_window_helpers():
     assert days_touched(T(2025, 3, 14, 6), T(2025, 3, 15, 0, 0, 1)) == [
         dt.date(2025, 3, 14), dt.date(2025, 3, 15)]
     assert days_touched(T(2025, 3, 14), T(2025, 3, 14)) == []
+
+
+def test_lookup_audit_counts_like_python_with_either_join(spark):
+    zones = spark.createDataFrame([(1, "A", "X"), (2, "B", "X"), (2, "B", "X")],
+                                  "locationid long, zone string, borough string")
+    payments = spark.createDataFrame([(1, "Card"), (2, "Cash")],
+                                     "payment_type_id long, payment_type_name string")
+    # (pickup id, dropoff id, payment code): unknown ids 7 and 9, NULLs, repeats.
+    ids = [(1, 2, 1), (1, 7, 2), (7, 7, 5), (None, 2, None), (9, None, 1), (1, 2, 1)]
+    trips = spark.createDataFrame(
+        ids, "PULocationID long, DOLocationID long, payment_type long")
+
+    def expected(pos, known):
+        values = [r[pos] for r in ids]
+        unknown = [v for v in values if v is not None and v not in known]
+        return (sum(v is None for v in values), len(unknown), len(set(unknown)))
+
+    want = {
+        "pu_location_id": expected(0, {1, 2}),
+        "do_location_id": expected(1, {1, 2}),
+        "payment_type": expected(2, {1, 2}),
+    }
+    for bound in (1_000_000, 0):
+        got = {r.id_column: (r.null_rows, r.unmatched_rows, r.unmatched_ids)
+               for r in lookup_match_audit({"yellow": trips}, zones, payments,
+                                           max_broadcast_rows=bound).collect()}
+        assert got == want

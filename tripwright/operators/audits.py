@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.time import month_start_date
+from tripwright.operators.enrich import BROADCAST_MAX_ROWS, bounded_broadcast
 from tripwright.schemas import DROPOFF_COLUMN, PICKUP_COLUMN
 
 
@@ -102,15 +103,22 @@ def duplicate_trip_audit(trips: dict[str, DataFrame]) -> DataFrame:
 
 
 def lookup_match_audit(trips: dict[str, DataFrame], zones: DataFrame,
-                       payments: DataFrame) -> DataFrame:
-    """Per taxi type and id column: NULL ids, unmatched rows and unmatched distinct ids."""
+                       payments: DataFrame,
+                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per taxi type and id column: NULL ids, unmatched rows and unmatched distinct ids.
+
+    The lookup id sets are broadcast only after their row counts are checked
+    against ``max_broadcast_rows``; larger sets join by shuffle.
+    """
     id_columns = (
         ("pu_location_id", "PULocationID", "zone"),
         ("do_location_id", "DOLocationID", "zone"),
         ("payment_type", "payment_type", "payment"),
     )
-    zone_ids = F.broadcast(zones.select(F.col("locationid").alias("_id")).distinct())
-    pay_ids = F.broadcast(payments.select(F.col("payment_type_id").alias("_id")).distinct())
+    zone_ids = bounded_broadcast(zones.select(F.col("locationid").alias("_id")).distinct(),
+                                 max_broadcast_rows)
+    pay_ids = bounded_broadcast(payments.select(F.col("payment_type_id").alias("_id")).distinct(),
+                                max_broadcast_rows)
     parts = []
     for t, df in trips.items():
         long = df.select(F.explode(F.array(*[

@@ -21,6 +21,15 @@ CASES = [
     ("zone_id_report", tasks.zone_id_report, statements.ZONE_ID_REPORT_SQL),
     ("hourly_demand_profile", tasks.hourly_demand_profile,
      statements.HOURLY_DEMAND_PROFILE_SQL),
+    ("rejected_trips", tasks.rejected_trips_query, statements.REJECTED_TRIPS_SQL),
+    ("dedup_latest_load", tasks.dedup_latest_load, statements.DEDUP_LATEST_LOAD_SQL),
+    ("dedup_primary_key", tasks.dedup_primary_key, statements.DEDUP_PRIMARY_KEY_SQL),
+    ("daily_payment_report", tasks.daily_payment_report,
+     statements.DAILY_PAYMENT_REPORT_SQL),
+    ("top_payment_types", tasks.top_payment_types, statements.TOP_PAYMENT_TYPES_SQL),
+    ("duplicate_trip_audit", tasks.duplicate_trip_audit,
+     statements.DUPLICATE_TRIP_AUDIT_SQL),
+    ("union_trip_types", tasks.union_trip_types, statements.UNION_TRIP_TYPES_SQL),
 ]
 
 

@@ -37,6 +37,25 @@ valid AS (
     AND total_amount >= 0 AND NOT isnan(total_amount)
 )"""
 
+# The first failed validity rule of each raw row, in the order the rules are checked.
+_REJECTED = """
+rejected AS (
+  SELECT * FROM (
+    SELECT *, CASE
+      WHEN tpep_pickup_datetime IS NULL OR tpep_pickup_datetime < TIMESTAMP '2025-01-01'
+           OR tpep_pickup_datetime >= TIMESTAMP '2025-07-01' THEN 'outside_window'
+      WHEN tpep_dropoff_datetime IS NULL
+           OR date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) <= 0
+           THEN 'bad_duration'
+      WHEN date_sub('hour', tpep_pickup_datetime, tpep_dropoff_datetime) >= 24 THEN 'too_long'
+      WHEN passenger_count IS NULL OR isnan(passenger_count) OR passenger_count <= 0
+           THEN 'bad_passengers'
+      WHEN total_amount IS NULL OR isnan(total_amount) OR total_amount < 0 THEN 'bad_total'
+    END AS reject_reason
+    FROM raw)
+  WHERE reject_reason IS NOT NULL
+)"""
+
 _REST = ("passenger_count, trip_distance, ratecode_id, store_and_fwd_flag, payment_type, "
          "fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, "
          "total_amount, congestion_surcharge, airport_fee, cbd_congestion_fee, taxi_type")
@@ -53,6 +72,33 @@ deduped AS (
   WHERE rn = 1
 )"""
 
+_DEDUP_LATEST = f"""
+deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id,
+                   do_location_id
+      ORDER BY extracted_at DESC NULLS LAST, {_REST_ORDER}) AS rn
+    FROM valid)
+  WHERE rn = 1
+)"""
+
+_FARE_REST = ("vendor_id, passenger_count, trip_distance, ratecode_id, store_and_fwd_flag, "
+              "payment_type, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, "
+              "total_amount, congestion_surcharge, airport_fee, cbd_congestion_fee, taxi_type")
+_FARE_REST_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _FARE_REST.split(", "))
+
+_DEDUP_FARE_KEY = f"""
+deduped AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY tpep_pickup_datetime, tpep_dropoff_datetime, pu_location_id,
+                   do_location_id, fare_amount
+      ORDER BY extracted_at ASC NULLS LAST, {_FARE_REST_ORDER}) AS rn
+    FROM valid)
+  WHERE rn = 1
+)"""
+
 _STAGED = """
 staged AS (
   SELECT d.vendor_id, d.tpep_pickup_datetime AS pickup_datetime,
@@ -125,23 +171,10 @@ SELECT date_trunc('month', pickup_datetime) AS pickup_month, pickup_borough, dro
 FROM staged
 GROUP BY 1, 2, 3"""
 REJECTION_SUMMARY_SQL = f"""
-WITH {_RAW}
+WITH {_RAW}, {_REJECTED}
 SELECT taxi_type, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
-       reason AS reject_reason, COUNT(*) AS rejected_rows
-FROM (
-  SELECT *, CASE
-    WHEN tpep_pickup_datetime IS NULL OR tpep_pickup_datetime < TIMESTAMP '2025-01-01'
-         OR tpep_pickup_datetime >= TIMESTAMP '2025-07-01' THEN 'outside_window'
-    WHEN tpep_dropoff_datetime IS NULL
-         OR date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime) <= 0
-         THEN 'bad_duration'
-    WHEN date_sub('hour', tpep_pickup_datetime, tpep_dropoff_datetime) >= 24 THEN 'too_long'
-    WHEN passenger_count IS NULL OR isnan(passenger_count) OR passenger_count <= 0
-         THEN 'bad_passengers'
-    WHEN total_amount IS NULL OR isnan(total_amount) OR total_amount < 0 THEN 'bad_total'
-  END AS reason
-  FROM raw)
-WHERE reason IS NOT NULL
+       reject_reason, COUNT(*) AS rejected_rows
+FROM rejected
 GROUP BY 1, 2, 3"""
 ZONE_ID_REPORT_SQL = f"""
 WITH {_RAW}, {_VALID}, {_DEDUP}, {_STAGED}
@@ -169,3 +202,76 @@ SELECT taxi_type, isodow(tpep_pickup_datetime) AS pickup_weekday,
          AS avg_trip_duration_minutes
 FROM deduped
 GROUP BY 1, 2, 3"""
+REJECTED_TRIPS_SQL = f"WITH {_RAW}, {_REJECTED} SELECT * FROM rejected"
+DEDUP_LATEST_LOAD_SQL = f"WITH {_RAW}, {_VALID}, {_DEDUP_LATEST} SELECT * FROM deduped"
+DEDUP_PRIMARY_KEY_SQL = f"WITH {_RAW}, {_VALID}, {_DEDUP_FARE_KEY} SELECT * FROM deduped"
+DAILY_PAYMENT_REPORT_SQL = f"""
+WITH {_RAW}, {_VALID}, {_DEDUP}
+SELECT CAST(d.tpep_pickup_datetime AS DATE) AS pickup_date, d.taxi_type, d.payment_type,
+       p.payment_type_name,
+       COUNT(*) AS total_trips,
+       CAST(SUM(date_sub('minute', d.tpep_pickup_datetime, d.tpep_dropoff_datetime)) AS BIGINT)
+         AS total_trip_duration_minutes,
+       SUM(d.passenger_count) AS total_passengers, SUM(d.trip_distance) AS total_trip_distance,
+       SUM(d.fare_amount) AS total_fare_amount, SUM(d.tip_amount) AS total_tip_amount,
+       SUM(d.tolls_amount) AS total_tolls_amount, SUM(d.total_amount) AS total_total_amount,
+       SUM(d.airport_fee) AS total_airport_fee,
+       AVG(date_sub('minute', d.tpep_pickup_datetime, d.tpep_dropoff_datetime))
+         AS avg_trip_duration_minutes,
+       AVG(d.passenger_count) AS avg_passenger_count, AVG(d.trip_distance) AS avg_trip_distance,
+       AVG(d.total_amount) AS avg_total_amount, MAX(d.tip_amount) AS max_tip_amount,
+       MAX(d.total_amount) AS max_total_amount
+FROM deduped d LEFT JOIN payment_types p ON d.payment_type = p.payment_type_id
+GROUP BY 1, 2, 3, 4"""
+TOP_PAYMENT_TYPES_SQL = f"""
+WITH {_RAW}, {_VALID}, {_DEDUP},
+counts AS (
+  SELECT d.payment_type, p.payment_type_name, COUNT(*) AS trips
+  FROM deduped d LEFT JOIN payment_types p ON d.payment_type = p.payment_type_id
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY trips DESC, payment_type ASC NULLS LAST) AS INTEGER)
+           AS rank, payment_type, payment_type_name, trips
+  FROM counts)
+SELECT * FROM ranked WHERE rank <= 3"""
+
+
+def _file_duplicates(taxi_type: str, pickup: str, dropoff: str) -> str:
+    """Rows, distinct rows and distinct trip keys per file of one taxi type's landed table."""
+    table = f"{taxi_type}_trips"
+    return f"""
+  SELECT '{taxi_type}' AS taxi_type, r.source_file, r.rows, r.distinct_rows, k.distinct_keys
+  FROM (SELECT source_file, SUM(n) AS rows, COUNT(*) AS distinct_rows
+        FROM (SELECT *, COUNT(*) AS n FROM {table} GROUP BY ALL) GROUP BY source_file) r
+  JOIN (SELECT source_file, COUNT(*) AS distinct_keys
+        FROM (SELECT DISTINCT source_file, VendorID, {pickup}, {dropoff}, PULocationID,
+                     DOLocationID FROM {table}) GROUP BY source_file) k
+    ON r.source_file IS NOT DISTINCT FROM k.source_file"""
+
+
+DUPLICATE_TRIP_AUDIT_SQL = (
+    "SELECT taxi_type, source_file, CAST(rows AS BIGINT) AS rows, distinct_rows, distinct_keys "
+    "FROM ("
+    + _file_duplicates("yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    + "\n  UNION ALL"
+    + _file_duplicates("green", "lpep_pickup_datetime", "lpep_dropoff_datetime")
+    + ")"
+)
+UNION_TRIP_TYPES_SQL = """
+SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID,
+       DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, Airport_fee,
+       cbd_congestion_fee, source_file, extracted_at,
+       CAST(NULL AS TIMESTAMP) AS lpep_pickup_datetime,
+       CAST(NULL AS TIMESTAMP) AS lpep_dropoff_datetime,
+       CAST(NULL AS DOUBLE) AS ehail_fee, CAST(NULL AS BIGINT) AS trip_type,
+       'yellow' AS taxi_type
+FROM yellow_trips
+UNION ALL
+SELECT VendorID, NULL, NULL, CAST(passenger_count AS DOUBLE), trip_distance, RatecodeID,
+       store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
+       mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+       congestion_surcharge, NULL, cbd_congestion_fee, source_file, extracted_at,
+       lpep_pickup_datetime, lpep_dropoff_datetime, ehail_fee, trip_type, 'green'
+FROM green_trips"""

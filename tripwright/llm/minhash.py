@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from tripwright.llm.components import connected_components
 from tripwright.llm.storage import written
-from tripwright.llm.words import shingle_hashes, word_hashes
+from tripwright.llm.words import shingle_hashes, text_parts, word_hashes
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
@@ -43,7 +43,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shift = random.integers(0, 1 << 32, (n, 1), dtype=np.uint32)
     order = random.permutation(2 * n)
     weight = random.integers(0, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
-    for batch in batches:
+    for batch in text_parts(batches):
         sizes, digests, bands = [], [], []
         for found in _sets(batch):
             sizes.append(len(found))
@@ -68,7 +68,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_parts(batches):
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array([s.tobytes() for s in _sets(batch)], pa.binary())],
             names=["id", "shingles"])

@@ -9,14 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.llm.words import buffer_of, text_parts, word_hashes
+from tripwright.llm.words import LOWER, PUNCTUATION, buffer_of, mix, text_parts, word_spans
 
-FEATURE_BITS = 18
+FEATURE_BITS = 23
+#: Longer words also count by their first bytes, which inflected forms share.
+STEM_BYTES = 5
 #: Rated documents that the classifier is fitted on, at most; the sample is drawn by id.
-FITTED_ROWS = 12_000
-#: A feature needs so many fitted documents to get a weight.
-LEAST_ROWS = 4
-STEPS, STEP_SIZE, DECAY = 300, 0.1, 0.3
+FITTED_ROWS = 30_000
+#: A feature gets a weight if it is in so many fitted documents and their mean grade is
+#: so many standard errors from that of all.
+LEAST_ROWS, LEAST_ERRORS = 8, 5
+STEPS, STEP_SIZE, DECAY = 300, 0.3, 0.1
 
 #: Kinds of bytes: letters (also those outside ASCII), digits, white space, . and ,; the rest.
 KINDS = np.full(256, 4, np.uint8)
@@ -29,17 +32,19 @@ KINDS[[44, 46]] = 3
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hashed feature of everything a text holds, each once per text.
 
-    Features are the words, how often a word repeats the one before it, and the
+    Features are the words and their stems, how often a word repeats the one before it, and the
     shares of the kinds of bytes, both in coarse steps. Texts without words have none.
     """
-    words, at = word_hashes(texts)
-    n = len(at) - 1
+    buf, bounds = buffer_of(texts)
+    n, found = len(texts), list(word_spans(buf, bounds, PUNCTUATION))
+    starts, ends, words = (np.concatenate([x[k] for x in found] or [np.zeros(0, kind)])
+                           for k, kind in enumerate((np.int64, np.int64, np.uint64)))
+    at = np.searchsorted(starts, bounds)
     rows = np.repeat(np.arange(n), np.diff(at))
     repeats = np.zeros(n, np.int64)
     same = np.flatnonzero((words[1:] == words[:-1]) & (rows[1:] == rows[:-1]))
     np.add.at(repeats, rows[same], 1)
     shares = [repeats / np.maximum(np.diff(at), 1)]
-    buf, bounds = buffer_of(texts)
     for kind in range(5):
         of_kind = np.concatenate([[0], np.cumsum(KINDS[buf] == kind)])[bounds]
         shares.append(np.diff(of_kind) / np.maximum(np.diff(bounds), 1))
@@ -47,7 +52,12 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     steps = np.stack([np.sqrt(s[filled]) * 12 for s in shares], 1).astype(np.int64)
     steps += np.arange(len(shares)) * 16
     mask = (1 << FEATURE_BITS) - 1
-    keys = np.concatenate([rows << FEATURE_BITS | (words >> np.uint64(46)).astype(np.int64) & mask,
+    longer = np.flatnonzero(ends - starts > STEM_BYTES)
+    stems = np.zeros(len(longer), np.uint64)
+    for k in range(STEM_BYTES):
+        stems = stems << np.uint64(8) | LOWER[buf[starts[longer] + k]]
+    hashes = np.concatenate([words, mix(stems)]) >> np.uint64(64 - FEATURE_BITS)
+    keys = np.concatenate([np.concatenate([rows, rows[longer]]) << FEATURE_BITS | hashes.astype(np.int64),
                            (filled[:, None] << FEATURE_BITS | steps).ravel()])
     keys = np.unique(keys)
     return keys >> FEATURE_BITS, keys & mask
@@ -75,9 +85,12 @@ class GradeModel:
     @classmethod
     def fit(cls, grades: np.ndarray, rows: np.ndarray, found: np.ndarray, levels: int) -> GradeModel:
         """Fit by gradient steps on the likelihood of the grades, all rows in each step."""
-        size = 1 << FEATURE_BITS
-        used = np.bincount(found, minlength=size) >= LEAST_ROWS
-        rows, found = rows[used[found]], found[used[found]]
+        kinds, found, counts = np.unique(found, return_inverse=True, return_counts=True)
+        off = (grades - grades.mean()) / max(grades.std(), 1e-9) if len(grades) else grades
+        errors = np.abs(np.bincount(found, off[rows], len(kinds))) / np.sqrt(counts)
+        used = (counts >= LEAST_ROWS) & (errors >= LEAST_ERRORS)
+        rows, found = rows[used[found]], (np.cumsum(used) - 1)[found[used[found]]]
+        size = int(used.sum())
         weights = np.zeros(size)
         above = grades[:, None] > np.arange(levels - 1)
         share = np.clip(above.mean(0), 1e-3, 1 - 1e-3) if len(grades) else np.full(levels - 1, 0.5)
@@ -103,7 +116,9 @@ class GradeModel:
                 np.sqrt(state[1] / (1 - 0.99 ** step)) + 1e-8) / np.sqrt(step)
             weights -= move[:size]
             thresholds = np.maximum.accumulate(thresholds - move[size:])
-        return cls(weights.astype(np.float32), thresholds)
+        spread = np.zeros(1 << FEATURE_BITS, np.float32)
+        spread[kinds[used]] = weights
+        return cls(spread, thresholds)
 
     def tails(self, texts: pa.Array) -> np.ndarray:
         """P(grade > k) for each text and each k below the highest grade."""

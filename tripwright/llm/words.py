@@ -18,6 +18,9 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
+#: Every ASCII character but digits and letters.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]

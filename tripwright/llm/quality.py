@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tripwright.llm.words import LOWER, PUNCTUATION, buffer_of, mix, text_parts, word_spans
 
@@ -143,27 +144,27 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, levels: int, id_col: str = "
                           lists.flatten().to_numpy(False), levels)
 
 
-def grade_texts(docs: DataFrame, model: GradeModel, id_col: str = "doc_id",
+def grade_texts(docs: DataFrame, model: GradeModel, text_col: str = "text",
                 least_chance: float = 0.5) -> DataFrame:
-    """Expected grade and chance of the highest grade of every text.
+    """Add the expected grade and the chance of the highest grade to every row.
 
-    Returns ``id_col``, ``expected_grade``, ``top_chance`` and ``kept`` (the chance is
-    at least ``least_chance``). Null and empty texts have no features and get the
-    grades' overall shares. Rows with a null or repeated id are graded on their own.
+    New columns are ``expected_grade``, ``top_chance`` and ``kept`` (the chance is at
+    least ``least_chance``); they replace columns of these names. Null and empty texts
+    have no features and get the grades' overall shares. Nothing else changes.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("expected_grade", "top_chance", "kept")
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_parts(batches):
-            tails = shared.value.tails(batch.column("text"))
+        for batch in text_parts(batches, text_col):
+            tails = shared.value.tails(batch.column(text_col))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(tails.sum(1)), pa.array(tails[:, -1])],
-                names=["id", "expected_grade", "top_chance"])
+                [*batch.columns, pa.array(tails.sum(1)), pa.array(tails[:, -1])],
+                names=[*batch.schema.names, "expected_grade", "top_chance"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(grade, "id long, expected_grade double, top_chance double")
-            .withColumnRenamed("id", id_col)
-            .withColumn("kept", F.col("top_chance") >= least_chance))
+    schema = StructType([*docs.schema.fields, StructField("expected_grade", DoubleType()),
+                         StructField("top_chance", DoubleType())])
+    return docs.mapInArrow(grade, schema).withColumn("kept", F.col("top_chance") >= least_chance)
 
 
 def rated_grades(labels: DataFrame) -> DataFrame:
@@ -175,4 +176,5 @@ def rated_grades(labels: DataFrame) -> DataFrame:
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Grade all documents with a model of the rated ones."""
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    return grade_texts(docs, fit_grades(docs, rated_grades(labels), 3))
+    model = fit_grades(docs, rated_grades(labels), 3)
+    return grade_texts(docs.select("doc_id", "text"), model).drop("text")

@@ -145,35 +145,36 @@ def _remover(buckets: int):
         change[starts] += 1
         change[starts + REPEAT_BYTES] -= 1
         gone = np.cumsum(change[:-1]) > 0
+        letter = np.cumsum((suffixes.buf & 0xC0) != 0x80)
+        broken = np.zeros(len(gone) + 1, bool)
+        broken[letter[gone]] = True
+        whole = ~broken[letter]
         rows = []
         for start, end in zip(suffixes.bounds[:-1], suffixes.bounds[1:], strict=True):
             edges = np.flatnonzero(np.diff(gone[start:end], prepend=False, append=False))
             kept = suffixes.buf[start:end][~gone[start:end]].tobytes()
-            rows.append((edges.reshape(-1, 2).tolist(), kept, hashlib.sha256(kept).hexdigest()))
+            text = suffixes.buf[start:end][whole[start:end]].tobytes()
+            rows.append((edges.reshape(-1, 2).tolist(), text, hashlib.sha256(kept).hexdigest()))
         return pa.table({"sha": table["sha"], "spans": pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int64()))),
-                         "kept": pa.array([r[1] for r in rows], pa.binary()),
+                         "kept_text": pa.array([r[1].decode() for r in rows], pa.string()),
                          "kept_sha256": pa.array([r[2] for r in rows], pa.string())})
     return remove
 
 
-def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Bytes of each text covered by a string of 200 bytes that starts elsewhere too.
+def _sha(text_col: str):
+    return F.sha2(F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "UTF-8"), 256)
 
-    Returns ``id_col``, ``n_bytes``, ``spans`` (start and end of each maximal run of
-    such bytes), ``kept`` (the other bytes) and ``kept_sha256``. ``kept`` is null where
-    nothing or everything is repeated. Matches do not cross texts; a string may
-    overlap its other occurrence in the same text.
+
+def _repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows' ids and text checksums, and what is repeated in each different text.
 
     Equal texts of that length repeat as a whole and are looked at once. Of each other
     text, the names of a thin cover sample are counted first: a string repeats only if
     the sample inside it does. The remaining strings go to buckets by their first
     bytes, and each bucket is sorted on its own by the names of the whole strings.
-
-    Null and empty texts have no bytes. Rows with a null or repeated id stay rows.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("id"),
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), _sha(text_col).alias("sha"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    docs = docs.withColumn("sha", F.sha2(F.encode("text", "UTF-8"), 256))
     rows = written(docs.mapInArrow(_sampler, "id long, sha string, n_bytes long, samples array<long>"),
                    "samples")
     texts = rows.groupBy("sha").agg(F.count("*").alias("copies"), F.first("n_bytes").alias("n_bytes"))
@@ -193,16 +194,43 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _suffix_sender(buckets), "block long, bucket long, names binary, twice binary")
         .groupBy("bucket").applyInArrow(_sort_bucket, "block long, bucket long, bits binary"), "answers")
     found = near.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _remover(buckets), "sha string, spans array<array<bigint>>, kept binary, kept_sha256 string")
+        _remover(buckets), "sha string, spans array<array<bigint>>, kept_text string, kept_sha256 string")
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= REPEAT_BYTES)
     everything = F.array(F.array(F.lit(0).cast("long"), F.col("n_bytes")))
     results = texts.join(found, "sha", "left").select(
         "sha", F.when(whole, everything).otherwise(F.coalesce("spans", F.array().cast("array<array<bigint>>")))
-        .alias("spans"), F.when(~whole & (F.size("spans") > 0), F.col("kept")).alias("kept"),
+        .alias("spans"), F.when(whole, "").otherwise(F.col("kept_text")).alias("kept_text"),
         F.when(whole, hashlib.sha256().hexdigest()).otherwise(F.coalesce("kept_sha256", "sha"))
         .alias("kept_sha256"))
-    return (rows.select("id", "sha", "n_bytes").join(results, "sha")
-            .select(F.col("id").alias(id_col), "n_bytes", "spans", "kept", "kept_sha256"))
+    return rows.select("id", "sha", "n_bytes"), results
+
+
+def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Bytes of each text covered by a string of 200 bytes that starts elsewhere too.
+
+    Returns ``id_col``, ``n_bytes``, ``spans`` (start and end of each maximal run of
+    such bytes) and ``kept_sha256`` of the other bytes. Matches do not cross texts; a
+    string may overlap its other occurrence in the same text.
+
+    Null and empty texts have no bytes. Rows with a null or repeated id stay rows.
+    """
+    rows, results = _repeats(docs, id_col, text_col)
+    return rows.join(results.drop("kept_text"), "sha").select(
+        F.col("id").alias(id_col), "n_bytes", "spans", "kept_sha256")
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without what ``find_repeats`` finds in ``text_col``; all rows stay.
+
+    A character of which any byte is repeated goes as a whole. A text of nothing but
+    repeated strings becomes empty; null stays null.
+    """
+    _, results = _repeats(docs, id_col, text_col)
+    changed = results.where(F.size("spans") > 0).select(F.col("sha").alias("_sha"),
+                                                         F.col("kept_text").alias("_kept"))
+    return (docs.withColumn("_text_sha", _sha(text_col)).join(changed, F.col("_text_sha") == F.col("_sha"), "left")
+            .withColumn(text_col, F.when(F.col("_sha").isNull(), F.col(text_col)).otherwise(F.col("_kept")))
+            .select(*docs.columns))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

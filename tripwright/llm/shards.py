@@ -36,7 +36,7 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 1, id_col: str
              .select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
     # Sorted first: rows arrive from a shuffle in any order, and a retry must repeat the result.
     return (docs.select(bucket.alias("bucket"), F.struct(*docs.columns).alias("row"))
-            .repartition("bucket")
+            .repartition(n, "bucket")
             .sortWithinPartitions("bucket", f"row.`{id_col}`", f"row.`{text_col}`")
             .groupBy("bucket").agg(F.collect_list("row").alias("rows"))
             .join(first, "bucket")

@@ -16,7 +16,9 @@ from tripwright.llm.words import shingle_hashes, text_parts, word_hashes
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
-#: Hubs per bucket in the first round, and their growth from round to round.
+#: Buckets with more members are compared in memory, in blocks of about so many rows.
+LARGE_BUCKET, BLOCK_ROWS = 64, 1500
+#: Hubs per smaller bucket in the first round, and their growth from round to round.
 FIRST_HUBS, HUB_GROWTH = 4, 8
 #: A hub's candidates are dealt over so many tasks.
 HUB_SALTS = 8
@@ -106,6 +108,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_confirmer(percent), "a long, b long"))
 
 
+def _linker(percent: int):
+    """Compare all sets of a block; tell each row the smallest id it is connected to."""
+    def link(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        starts = np.cumsum(sizes) - sizes
+        kinds, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        labels, marked = ids.copy(), np.zeros(len(kinds), bool)
+        for k in range(len(ids)):
+            own = codes[starts[k]:starts[k] + sizes[k]]
+            marked[own] = True
+            both = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+            marked[own] = False
+            near = np.unique(labels[100 * both >= percent * (sizes + sizes[k] - both)])
+            if len(near) > 1:
+                labels[np.isin(labels, near)] = near[0]
+        return pa.table({"a": labels, "b": ids})
+    return link
+
+
+def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among the members of large buckets, one per member and block."""
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return (members.withColumn("blocks", blocks).withColumn("mine", mine)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("bucket", "id", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
+            .join(sets, "id").groupBy("bucket", "x", "y").applyInArrow(_linker(percent), "a long, b long")
+            .where("a <> b").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 85) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` of their union.
@@ -114,10 +148,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lead to) and ``kept`` (the document is its component's smallest id).
 
     Texts with equal shingle sets count once from the start. The others meet in
-    buckets of equal band keys. In each bucket a few hubs are compared with all
-    members that are not yet in their component; rounds with more hubs follow until
-    every two members are in one component or were compared. So groups of close
-    copies take few comparisons and no pair within a bucket goes unchecked.
+    buckets of equal band keys. Large buckets are compared in memory, block by block,
+    and return one link per member. In each small one a few hubs are compared with
+    all members that are not yet in their component; rounds with more hubs follow
+    until every two members are in one component or were compared. So no pair within
+    a bucket goes unchecked, and none is written out for a large one.
 
     Null and empty texts have no shingles and stay alone. Rows with a null id are
     returned, kept and never linked; rows that repeat an id count as one document.
@@ -138,15 +173,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    .mapInArrow(_shingle_sets, "id long, shingles binary"), "sets")
 
     hubs, asked = FIRST_HUBS, 1
-    found = None
-    while True:
-        labelled = members.where(F.col("size") > asked)
-        if found is None:
-            labelled = labelled.withColumn("component", F.col("id"))
-        else:
-            labels = connected_components(found).withColumnRenamed("node", "id")
-            labelled = labelled.join(labels, "id", "left").withColumn(
-                "component", F.coalesce("component", "id"))
+    found = written(_linked_in_blocks(members.where(F.col("size") > LARGE_BUCKET), sets, percent), "links")
+    while asked < LARGE_BUCKET:
+        labels = connected_components(found).withColumnRenamed("node", "id")
+        labelled = (members.where((F.col("size") > asked) & (F.col("size") <= LARGE_BUCKET))
+                    .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
         mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("x"),
                                                 F.max("component").alias("y"))
                  .where("x <> y").select("bucket"))
@@ -162,11 +193,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         >= percent * F.greatest("n_shingles", "hub_shingles"))
                  .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
                  .distinct())
-        new = written(_confirmed(pairs, sets, percent), "links")
-        found = new if found is None else found.union(new)
+        found = found.union(written(_confirmed(pairs, sets, percent), "links"))
         asked, hubs = hubs, hubs * HUB_GROWTH
 
-    labels = connected_components(links if found is None else links.union(found))
+    labels = connected_components(links.union(found))
     return (sketches.join(labels, sketches["id"] == labels["node"], "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "id").alias("component_id"))

@@ -39,8 +39,9 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 1, id_col: str
             .repartition(n, "bucket")
             .sortWithinPartitions("bucket", f"row.`{id_col}`", f"row.`{text_col}`")
             .groupBy("bucket").agg(F.collect_list("row").alias("rows"))
+            .select("bucket", F.shuffle("rows", seed).alias("rows"))
             .join(first, "bucket")
-            .select("first", F.posexplode(F.shuffle("rows", seed)).alias("at", "row"))
+            .select("first", F.posexplode("rows").alias("at", "row"))
             .select(*(F.col("row")[c].alias(c) for c in docs.columns),
                     F.pmod(F.col("first") + F.col("at"), F.lit(shards)).cast("int").alias("shard"),
                     F.floor((F.col("first") + F.col("at")) / shards).alias("slot")))

@@ -24,6 +24,7 @@ from tripwright.operators.audits import lookup_match_audit
 from tripwright.operators.dedup import dedup_earliest, dedup_latest
 from tripwright.operators.quality import Check, run_checks
 from tripwright.operators.validity import rejected_trips, valid_trips
+from tripwright.sinks.tables import session_conf
 
 T = dt.datetime
 SCHEMA = StructType([
@@ -208,8 +209,10 @@ def test_lookup_audit_counts_like_python_with_either_join(spark):
         "do_location_id": expected(1, {1, 2}),
         "payment_type": expected(2, {1, 2}),
     }
-    for bound in (1_000_000, 0):
-        got = {r.id_column: (r.null_rows, r.unmatched_rows, r.unmatched_ids)
-               for r in lookup_match_audit({"yellow": trips}, zones, payments,
-                                           max_broadcast_rows=bound).collect()}
+    for bytes_broadcast in ("10m", "-1"):
+        with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", bytes_broadcast):
+            got = {r.id_column: (r.null_rows, r.unmatched_rows, r.unmatched_ids)
+                   for r in lookup_match_audit({"yellow": trips}, zones, payments).collect()}
         assert got == want
+    none = lookup_match_audit({"yellow": trips.limit(0)}, zones, payments).collect()
+    assert sorted(tuple(r)[1:] for r in none) == [(name, 0, 0, 0) for name in sorted(want)]

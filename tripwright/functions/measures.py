@@ -6,9 +6,10 @@ so totals would differ in the last bits between runs, partitionings and an
 incremental versus a full recompute. Values that are the nearest double to a
 whole number of cents are therefore summed as 64-bit integer cents, which is
 exact, order independent and stays on Spark's fixed-width hash-aggregate
-path. Any other value (sub-cent precision, NaN, infinities, magnitudes past
-``CENTS_LIMIT``) is summed as a plain double and added on, so no input is
-ever rounded.
+path. The cents are summed in two parts, so that even a group of 10^11 of the
+largest such values does not overflow. Any other value (sub-cent precision,
+NaN, infinities, doubles too large to tell cents apart) is summed as a plain
+double and added on, so no input is ever rounded.
 """
 
 from __future__ import annotations
@@ -16,48 +17,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest magnitude summed as integer cents; x * 100 stays exact below it.
-CENTS_LIMIT = 1e13
+# Doubles hold every whole number up to here.
+LARGEST_CENTS = 1 << 53
+# Cents are split into multiples of this and a rest.
+PART = 1 << 26
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def exact_sum_sql(column: str) -> str:
+    """Spark SQL text of the sum of a cents-valued column; all-NULL gives NULL."""
+    cents = f"rint({column} * 100)"
+    exact = f"(abs({cents}) <= {LARGEST_CENTS}D AND {cents} / 100 = {column})"
+    high = f"floor({cents} / {PART}D)"
+    highs = f"SUM(CASE WHEN {exact} THEN {high} END)"
+    lows = f"SUM(CASE WHEN {exact} THEN CAST({cents} - {high} * {PART}D AS BIGINT) END)"
+    whole = f"((CAST({highs} AS DOUBLE) * {PART}D + CAST({lows} AS DOUBLE)) / 100)"
+    rest = f"SUM(CASE WHEN NOT {exact} THEN {column} END)"
+    return f"coalesce({whole} + {rest}, {whole}, {rest})"
 
 
-def whole_cents(c: str | Column) -> Column:
-    """True when ``c`` is exactly the double nearest to a whole number of cents."""
-    c = _col(c)
-    return (F.abs(c) < F.lit(CENTS_LIMIT)) & (F.round(c * 100) / F.lit(100.0) == c)
+def exact_avg_sql(column: str) -> str:
+    """Spark SQL text of the mean over non-NULL values, from the exact sum."""
+    return f"({exact_sum_sql(column)} / COUNT({column}))"
 
 
-def exact_sum(c: str | Column) -> Column:
+def exact_sum(column: str) -> Column:
     """Sum of a cents-valued double column; NULLs skipped, all-NULL gives NULL."""
-    c = _col(c)
-    is_cents = whole_cents(c)
-    cents = F.sum(F.when(is_cents, F.round(c * 100).cast("long")))
-    rest = F.sum(F.when(~is_cents, c))
-    exact = cents.cast("double") / F.lit(100.0)
-    return F.when(cents.isNull(), rest).when(rest.isNull(), exact).otherwise(exact + rest)
+    return F.expr(exact_sum_sql(column))
 
 
-def exact_avg(c: str | Column) -> Column:
+def exact_avg(column: str) -> Column:
     """Mean over non-NULL values of a cents-valued column, from the exact sum."""
-    c = _col(c)
-    return exact_sum(c) / F.count(c)
-
-
-def exact_sum_sql(column: str) -> str:
-    """Spark SQL text of :func:`exact_sum`, for stored views."""
-    is_cents = f"(abs({column}) < {CENTS_LIMIT:.0f}D AND round({column} * 100) / 100.0D = {column})"
-    cents = f"SUM(CASE WHEN {is_cents} THEN CAST(round({column} * 100) AS BIGINT) END)"
-    rest = f"SUM(CASE WHEN NOT {is_cents} THEN {column} END)"
-    return (
-        f"(CASE WHEN {cents} IS NULL THEN {rest} "
-        f"WHEN {rest} IS NULL THEN CAST({cents} AS DOUBLE) / 100.0D "
-        f"ELSE CAST({cents} AS DOUBLE) / 100.0D + {rest} END)"
-    )
-
-
-def exact_avg_sql(column: str) -> str:
-    """Spark SQL text of :func:`exact_avg`."""
-    return f"({exact_sum_sql(column)} / COUNT({column}))"
+    return F.expr(exact_avg_sql(column))

@@ -1,7 +1,7 @@
 """Time arithmetic on zone-less (TIMESTAMP_NTZ) trip timestamps.
 
 Everything here is independent of the session time zone: truncation goes
-through dates, and differences use ``timestamp_diff`` on NTZ values.
+through dates, and differences subtract NTZ values directly.
 """
 
 from __future__ import annotations
@@ -12,6 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+UNIT_SECONDS = {"SECOND": 1, "MINUTE": 60, "HOUR": 3600, "DAY": 86400}
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without white space around it, tabs and line ends included."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -22,7 +31,8 @@ def elapsed(unit: str, start: str | Column, end: str | Column) -> Column:
     00:00:50 to 00:01:10 is 0 minutes; 90 seconds backwards is -1 minute.
     NULL when either side is NULL.
     """
-    return F.timestamp_diff(unit.upper(), _col(start), _col(end))
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("bigint")
+    return (seconds / UNIT_SECONDS[unit.upper()]).cast("bigint")
 
 
 def month_start(c: str | Column) -> Column:
@@ -47,7 +57,7 @@ def parse_iso_date(c: str | Column) -> Column:
     one-digit month never parse leniently; ``try_to_date`` then rejects
     impossible calendar dates such as ``2025-13-01`` or ``2025-02-30``.
     """
-    text = F.trim(_col(c))
+    text = trimmed(c)
     return F.when(
         text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
         F.try_to_date(text, "yyyy-MM-dd"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.time import month_start_date
-from tripwright.operators.enrich import BROADCAST_MAX_ROWS, bounded_broadcast
 from tripwright.schemas import DROPOFF_COLUMN, PICKUP_COLUMN
 
 
@@ -86,14 +85,15 @@ def duplicate_trip_audit(trips: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for t, df in trips.items():
         pickup, dropoff = PICKUP_COLUMN[t], DROPOFF_COLUMN[t]
-        key = F.struct("VendorID", pickup, dropoff, "PULocationID", "DOLocationID")
-        row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-        # A struct is never NULL, so NULL parts count like any other value.
+        key = ["source_file", "VendorID", pickup, dropoff, "PULocationID", "DOLocationID"]
+        # Full rows, then keys, then files: each step hands on one row per group.
         parts.append(
-            df.groupBy("source_file").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_distinct(row).alias("distinct_rows"),
-                F.count_distinct(key).alias("distinct_keys"),
+            df.groupBy(*[f"`{c}`" for c in df.columns]).agg(F.count(F.lit(1)).alias("_rows"))
+            .groupBy(*key).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+            .groupBy("source_file").agg(
+                F.sum("_rows").alias("rows"),
+                F.sum("_distinct").alias("distinct_rows"),
+                F.count(F.lit(1)).alias("distinct_keys"),
             ).withColumn("taxi_type", F.lit(t))
         )
     out = parts[0]
@@ -103,22 +103,21 @@ def duplicate_trip_audit(trips: dict[str, DataFrame]) -> DataFrame:
 
 
 def lookup_match_audit(trips: dict[str, DataFrame], zones: DataFrame,
-                       payments: DataFrame,
-                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                       payments: DataFrame) -> DataFrame:
     """Per taxi type and id column: NULL ids, unmatched rows and unmatched distinct ids.
 
-    The lookup id sets are broadcast only after their row counts are checked
-    against ``max_broadcast_rows``; larger sets join by shuffle.
+    Every type has a row for each column, with zeros when it has no trips.
     """
     id_columns = (
         ("pu_location_id", "PULocationID", "zone"),
         ("do_location_id", "DOLocationID", "zone"),
         ("payment_type", "payment_type", "payment"),
     )
-    zone_ids = bounded_broadcast(zones.select(F.col("locationid").alias("_id")).distinct(),
-                                 max_broadcast_rows)
-    pay_ids = bounded_broadcast(payments.select(F.col("payment_type_id").alias("_id")).distinct(),
-                                max_broadcast_rows)
+    zone_ids = zones.select(F.col("locationid").alias("_id")).distinct()
+    pay_ids = payments.select(F.col("payment_type_id").alias("_id")).distinct()
+    no_rows = zones.sparkSession.createDataFrame(
+        [(name, kind, None, 0) for name, _, kind in id_columns],
+        "id_column string, kind string, id bigint, n bigint")
     parts = []
     for t, df in trips.items():
         long = df.select(F.explode(F.array(*[
@@ -127,7 +126,8 @@ def lookup_match_audit(trips: dict[str, DataFrame], zones: DataFrame,
             for name, src, kind in id_columns
         ])).alias("x")).select("x.*")
         # Pre-aggregate per distinct id before matching against the lookups.
-        per_id = long.groupBy("id_column", "kind", "id").agg(F.count(F.lit(1)).alias("n"))
+        per_id = long.groupBy("id_column", "kind", "id").agg(
+            F.count(F.lit(1)).alias("n")).unionByName(no_rows)
         zone_hit = per_id.join(zone_ids, per_id.id == zone_ids._id, "left").select(
             "id_column", "kind", "id", "n", F.col("_id").alias("zone_match"))
         matched = zone_hit.join(pay_ids, zone_hit.id == pay_ids._id, "left").select(

@@ -23,7 +23,8 @@ class ColumnNameCollision(ValueError):
 
 def snake_case_names(columns: list[str]) -> dict[str, str]:
     """Map each source name to its staging name; raise on collisions."""
-    mapping = {c: SOURCE_RENAMES.get(c, c.lower()) for c in columns}
+    renames = {source.lower(): target for source, target in SOURCE_RENAMES.items()}
+    mapping = {c: renames.get(c.lower(), c.lower()) for c in columns}
     seen: dict[str, str] = {}
     for src, dst in mapping.items():
         if dst in seen:
@@ -62,7 +63,7 @@ def conform_raw(
         DROPOFF_COLUMN.get(taxi_type, "tpep_dropoff_datetime"): "tpep_dropoff_datetime",
     }
     mapping = snake_case_names(df.columns)
-    by_target = {renames.get(src, dst): src for src, dst in mapping.items()}
+    by_target = {renames.get(src.lower(), dst): src for src, dst in mapping.items()}
     cols = []
     for field in RAW_SCHEMA.fields:
         name = field.name

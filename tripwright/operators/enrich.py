@@ -1,9 +1,7 @@
 """Label trips with zone, borough and payment names from the lookups.
 
-The lookups are tiny (265 zones, 7 payment codes), so they are broadcast and
-each join is a map-side hash lookup with no shuffle of the trip side. The
-broadcast is taken only after the lookup's row count is checked against a
-bound; a larger lookup falls back to a shuffled join.
+The trip side is not shuffled as long as Spark sees that a lookup is below its
+broadcast threshold; a larger lookup is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -11,15 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def label_trips(
     trips: DataFrame,
@@ -28,16 +17,13 @@ def label_trips(
     pickup_id: str = "pu_location_id",
     dropoff_id: str = "do_location_id",
     payment_code: str = "payment_type",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left-join pickup and dropoff zone/borough and the payment name.
 
     Unmatched ids and NULL codes keep their row with NULL labels; lookup
     strings (including the literal ``NA`` and ``N/A``) are copied as stored.
     """
-    z = bounded_broadcast(zones.select("locationid", "zone", "borough"), max_broadcast_rows)
-    p = bounded_broadcast(payments.select("payment_type_id", "payment_type_name"),
-                          max_broadcast_rows)
+    z, p = zones, payments
     pu = z.select(F.col("locationid").alias("_pu_id"), F.col("zone").alias("pickup_zone"),
                   F.col("borough").alias("pickup_borough"))
     do = z.select(F.col("locationid").alias("_do_id"), F.col("zone").alias("dropoff_zone"),

@@ -25,11 +25,11 @@ def trip_measures() -> list[Column]:
         if fn == "sum" and src == "trip_duration_minutes":
             cols.append(F.sum(c).cast("bigint").alias(name))
         elif fn == "sum":
-            cols.append(exact_sum(c).alias(name))
+            cols.append(exact_sum(src).alias(name))
         elif fn == "avg" and src == "trip_duration_minutes":
             cols.append((F.sum(c).cast("double") / F.count(c)).alias(name))
         elif fn == "avg":
-            cols.append(exact_avg(c).alias(name))
+            cols.append(exact_avg(src).alias(name))
         else:
             cols.append(F.max(c).alias(name))
     return cols

@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.time import to_date, to_datetime, widen_to_months
+from tripwright.functions.time import to_date, to_datetime, ts_literal, widen_to_months
+from tripwright.operators.conform import conform_raw
 from tripwright.operators.quality import (
     CheckFailed,
     check_metrics,
@@ -40,6 +41,7 @@ from tripwright.operators.validity import rejected_trips
 from tripwright.sinks.tables import (
     BACKFILL_PROGRESS,
     CHECK_RESULTS,
+    FILE_STATUS,
     PAYMENT_LOOKUP,
     RAW_TRIPS,
     REJECTED_TRIPS,
@@ -48,9 +50,17 @@ from tripwright.sinks.tables import (
     ZONE_LOOKUP,
     Warehouse,
 )
-from tripwright.schemas import STAGED_TRIP_KEY
-from tripwright.sources.landed import Landing, ingest_trips, normalize_taxi_types
+from tripwright.schemas import STAGED_TRIP_KEY, TAXI_TYPES
+from tripwright.sources.landed import (
+    IngestError,
+    Landing,
+    expected_files,
+    file_status,
+    ingest_trips,
+    normalize_taxi_types,
+)
 from tripwright.sources.lookups import read_payment_lookup, read_zone_lookup
+from tripwright.sources.monthly import in_days, monthly_file_status, monthly_rows, open_monthly_files
 
 
 @dataclass(frozen=True)
@@ -134,9 +144,38 @@ def ingest(
         wh.full_refresh(RAW_TRIPS, batch)
     else:
         wh.append(RAW_TRIPS, batch)
+    first, last = file_months or (start_date, end_date)
+    expected = expected_files(wh.spark, landing, first, last, normalize_taxi_types(taxi_types))
+    store_file_status(wh, file_status(wh.spark, landing, expected).withColumnRenamed("rows", "rows_read")
+                      .withColumn("rows_kept", F.lit(None)))
     return batch
 
 
+def store_file_status(wh: Warehouse, status: DataFrame) -> None:
+    """Keep what became of each expected file of a run."""
+    wh.append(FILE_STATUS, status.withColumn("ingested_at", ts_literal(_now())))
+
+
+def ingest_monthly_files(wh: Warehouse, folder: str, start_date, end_date,
+                         taxi_types: Sequence[str] | None = None, strict: bool = False,
+                         all_rows: bool = False) -> DataFrame:
+    """Append the rows that a folder of published monthly files holds for a date range.
+
+    ``all_rows`` takes the files of the range's months whole, whatever their pickup days.
+
+    Files that are missing or unreadable are skipped, or with ``strict`` named in an
+    error before anything is stored. Returns the stored status of every expected file.
+    """
+    files = open_monthly_files(wh.spark, folder, start_date, end_date, taxi_types)
+    bad = [f"{f.name} ({f.status})" for f in files if f.rows is None]
+    if strict and bad:
+        raise IngestError("strict ingest refused; files not loadable: " + ", ".join(bad))
+    rows = monthly_rows(wh.spark, files)
+    wh.append(RAW_TRIPS, rows if all_rows else rows.where(in_days(start_date, end_date)))
+    store_file_status(wh, monthly_file_status(wh.spark, files, start_date, end_date))
+    return wh.read(FILE_STATUS)
+
+
 # Staging -------------------------------------------------------------------
 
 def staged_window(wh: Warehouse, start, end, taxi_types: Sequence[str] | None = None,
@@ -253,20 +292,18 @@ def daily_run(wh: Warehouse, sources: Sources, day, taxi_types: Sequence[str] |
 
 
 def rerun_window(wh: Warehouse, sources: Sources, start_date, end_date,
-                 taxi_types: Sequence[str] | None = None, late_months: int = 1) -> None:
+                 taxi_types: Sequence[str] | None = None) -> None:
     """Pick up trips of a past window delivered by later files, then restage it.
 
-    Files of the ``late_months`` months after the window are read for rows
-    whose pickup falls in the window; those rows are appended to raw and the
-    window is staged and reported again. Rows already ingested are not read
-    twice, and duplicate copies would collapse in staging anyway.
+    The files of every later month that has landed are read for rows whose pickup
+    falls in the window; those rows are appended to raw and the window is staged and
+    reported again. Rows already ingested collapse with their copies in staging.
     """
     start_d, end_d = to_date(start_date), to_date(end_date)
-    first_late = dt.date(end_d.year + end_d.month // 12, end_d.month % 12 + 1, 1)
-    last_late = first_late
-    for _ in range(late_months - 1):
-        last_late = dt.date(last_late.year + last_late.month // 12, last_late.month % 12 + 1, 1)
-    ingest(wh, sources.landing, start_d, end_d, taxi_types, file_months=(first_late, last_late))
+    first_late = _next_month(end_d)
+    last_late = sources.landing.read_files(wh.spark).agg(F.max("file_month")).first()[0]
+    if last_late is not None and last_late >= first_late:
+        ingest(wh, sources.landing, start_d, end_d, taxi_types, file_months=(first_late, last_late))
     start = to_datetime(start_d)
     end = to_datetime(end_d + dt.timedelta(days=1))
     stage(wh, start, end, taxi_types)
@@ -386,29 +423,38 @@ def _pickup_months_of_file_month(wh: Warehouse, sources: Sources, month: dt.date
 def replay_requests(wh: Warehouse, sources: Sources, parsed: DataFrame) -> None:
     """Apply valid parsed run requests in ``requested_at`` order, ties by ``run_id``.
 
-    Each request appends the raw rows of its window and types (from its
-    files and every later landed file, so late rows count), replaces its
-    window in staged trips (or, with ``full_refresh``, the whole table) and
-    recomputes its report months. Requests are control records, a few per
-    day, so they are listed on the driver and run one after another.
+    The outcome is that of running them one after another: each appends the raw rows of
+    its days and types, replaces its days in staged trips (after clearing the table, with
+    ``full_refresh``) and brings the report up to date. Since a later request replaces
+    what an earlier one staged, each day is staged once, for the types of the last
+    request that covers it, and the number of Spark jobs does not depend on the requests.
     """
-    spark = wh.spark
-    last_month = sources.landing.read_files(spark).agg(F.max("file_month")).first()[0]
-    runs = (
-        parsed.where("is_valid")
-        .orderBy("requested_at", "run_id")
-        .select("start_date", "end_date", "taxi_types", "full_refresh")
-        .collect()
-    )
-    for run in runs:
-        start, end = to_datetime(run.start_date), to_datetime(run.end_date)
-        last_day = run.end_date - dt.timedelta(days=1)
-        first_month = dt.date(run.start_date.year, run.start_date.month, 1)
-        if last_month is not None and first_month <= last_month:
-            ingest(wh, sources.landing, run.start_date, last_day, run.taxi_types,
-                   file_months=(first_month, last_month))
-        stage(wh, start, end, run.taxi_types, full_refresh=bool(run.full_refresh))
-        report(wh, start, end)
+    valid = parsed.where("is_valid").withColumn("at", F.struct("requested_at", "run_id"))
+    days = F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("day")
+    landed = None
+    for taxi_type in TAXI_TYPES:
+        rows = conform_raw(sources.landing.read_trips(wh.spark, taxi_type), taxi_type)
+        landed = rows if landed is None else landed.unionByName(rows)
+    landed = landed.withColumn("day", F.to_date("tpep_pickup_datetime"))
+    requested = valid.select("taxi_types", days).select("day", F.explode("taxi_types").alias("taxi_type"))
+    wh.append(RAW_TRIPS, landed.join(requested, ["day", "taxi_type"]))
+
+    cleared = valid.where("full_refresh").agg(F.max("at").alias("at"))
+    last = valid.join(cleared.select(F.col("at").alias("since")), F.expr("at >= since"), "left_semi")
+    refreshed = not last.isEmpty()
+    owners = ((last if refreshed else valid).select("at", "taxi_types", days)
+              .groupBy("day").agg(F.max_by("taxi_types", "at").alias("taxi_types")))
+    covered = sorted(r.day for r in owners.select("day").collect())  # calendar days
+    if not covered:
+        return
+    owned = landed.join(owners.select("day", F.explode("taxi_types").alias("taxi_type")), ["day", "taxi_type"])
+    staged = stage_trips(owned, wh.read(ZONE_LOOKUP), wh.read(PAYMENT_LOOKUP), covered[0],
+                         covered[-1] + dt.timedelta(days=1))
+    if refreshed:
+        wh.full_refresh(STAGED_TRIPS, staged)
+    else:
+        wh.replace_partitions(STAGED_TRIPS, staged, covered)
+    wh.full_refresh(TRIP_REPORT, monthly_zone_report(wh.read(STAGED_TRIPS), ordered=False))
 
 
 def apply_corrections(wh: Warehouse, corrections: DataFrame, start, end) -> None:
@@ -416,11 +462,10 @@ def apply_corrections(wh: Warehouse, corrections: DataFrame, start, end) -> None
 
     Changed months are the pickup months of the restated rows (a replaced
     row shares its key, and so its month, with its replacement), limited to
-    the report window [start, end).
+    the months that the report window [start, end) touches.
     """
     wh.merge(STAGED_TRIPS, corrections, STAGED_TRIP_KEY)
-    first, after = widen_to_months(to_datetime(start), to_datetime(end))
-    start, end = to_datetime(start), to_datetime(end)
+    start, end = widen_to_months(to_datetime(start), to_datetime(end))
     months = sorted(
         r[0] for r in corrections.where(
             (F.col("pickup_datetime") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))

@@ -238,7 +238,8 @@ def monthly_zone_report(spark, folder, start=START, end=END) -> DataFrame:
     months are written.
     """
     wh = Warehouse.fresh(spark, "report")
-    jobs.report(wh, start, end, staged=staged_trips(spark, folder, start, end))
+    first, after = jobs.widen_to_months(to_datetime(start), to_datetime(end))
+    jobs.report(wh, start, end, staged=staged_trips(spark, folder, first, after))
     return jobs.stored_report(wh)
 
 
@@ -317,7 +318,7 @@ def run_file_manifest(spark, folder) -> DataFrame:
 def table_row_counts(spark, folder, start=START, end=END) -> DataFrame:
     """Rows of every input table and of the raw, staged and report results."""
     last_day = (to_datetime(end) - dt.timedelta(days=1)).date()
-    staged = staged_trips(spark, folder, start, end)
+    staged = _staged_target(spark, folder, "counts", start, end).read(STAGED_TRIPS)
     tables = {
         name: _table(spark, folder, name)
         for name in ("yellow_trips", "green_trips", "trip_corrections", "landing_files",
@@ -339,18 +340,18 @@ def table_row_counts(spark, folder, start=START, end=END) -> DataFrame:
 
 # Checks ----------------------------------------------------------------------------
 
-def _declared_checks(spark, folder, start=START, end=END, extra_staged=()) -> DataFrame:
-    zones, payments = _lookups(spark, folder)
-    staged = staged_trips(spark, folder, start, end)
-    return quality.union_results([
-        quality.run_checks(payments, quality.payment_lookup_checks()),
-        quality.run_checks(zones, quality.zone_lookup_checks()),
-        quality.run_checks(staged, quality.staged_trip_checks() + list(extra_staged)),
-    ])
-
-
-def _checks_named(spark, folder, name: str, extra=()) -> DataFrame:
-    return _declared_checks(spark, folder, extra_staged=extra).where(F.col("check_name") == name)
+def _checks_named(spark, folder, name: str, start=START, end=END) -> DataFrame:
+    """Results of one kind of declared check; tables without such a check are not read."""
+    tables = (
+        (quality.payment_lookup_checks(), lambda: _lookups(spark, folder)[1]),
+        (quality.zone_lookup_checks(), lambda: _lookups(spark, folder)[0]),
+        (quality.staged_trip_checks(), lambda: staged_trips(spark, folder, start, end)),
+    )
+    results = []
+    for checks, table in tables:
+        if named := [c for c in checks if c.check_name == name]:
+            results.append(quality.run_checks(table(), named))
+    return quality.union_results(results)
 
 
 def check_not_null(spark, folder) -> DataFrame:
@@ -380,7 +381,7 @@ def quality_suite(spark, folder, start=START, end=END) -> DataFrame:
 
 
 def check_report_totals(spark, folder, start=START, end=END) -> DataFrame:
-    staged = staged_trips(spark, folder, start, end)
+    staged = _staged_target(spark, folder, "totals", start, end).read(STAGED_TRIPS)
     report = reports.monthly_zone_report(staged, ordered=False)
     return quality.report_totals_check(staged, report)
 
@@ -486,7 +487,7 @@ def late_rows_rerun(spark, folder) -> DataFrame:
     jobs.ingest(wh, sources.landing, "2025-01-01", "2025-01-31", BOTH)
     jobs.stage(wh, "2025-01-01", "2025-02-01")
     jobs.ingest(wh, sources.landing, "2025-02-01", "2025-02-28", BOTH)
-    jobs.rerun_window(wh, sources, "2025-01-01", "2025-01-31", BOTH, late_months=1)
+    jobs.rerun_window(wh, sources, "2025-01-01", "2025-01-31", BOTH)
     return wh.read_window(STAGED_TRIPS, "2025-01-01", "2025-02-01")
 
 

@@ -35,17 +35,16 @@ leaves the target untouched.
 from __future__ import annotations
 
 import datetime as dt
-import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -156,8 +155,18 @@ BACKFILL_PROGRESS = TableSpec(
         StructField("completed_at", TimestampNTZType()),
     ]),
 )
-STREAM_RAW_TRIPS = TableSpec("raw", "trips_stream", RAW_SCHEMA, "pickup_date",
-                             "tpep_pickup_datetime")
+FILE_STATUS = TableSpec(
+    "control", "file_status",
+    StructType([
+        StructField("file_name", StringType()),
+        StructField("taxi_type", StringType()),
+        StructField("file_month", DateType()),
+        StructField("status", StringType()),
+        StructField("rows_read", LongType()),
+        StructField("rows_kept", LongType()),
+        StructField("ingested_at", TimestampNTZType()),
+    ]),
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -196,11 +205,10 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
-def _local_path(path: str) -> str | None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
-    return None
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder wherever the session's file systems keep it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 class Warehouse:
@@ -215,12 +223,27 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self._created: set[str] = set()
+        self._own_folder = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "Warehouse":
         """A new, empty warehouse in its own folder under the shared folder."""
         token = uuid.uuid4().hex[:12]
-        return cls(spark, f"{shared_folder(spark)}/tripwright-{label}-{token}", f"tw{token}")
+        warehouse = cls(spark, f"{shared_folder(spark)}/tripwright-{label}-{token}", f"tw{token}")
+        warehouse._own_folder = True
+        return warehouse
+
+    def drop(self) -> None:
+        """Delete a warehouse made by :meth:`fresh`: its databases, tables and folder.
+
+        Frames that read its tables can no longer be computed afterwards.
+        """
+        if not self._own_folder:
+            raise ValueError("only a warehouse made by fresh() can be dropped")
+        for row in self.spark.sql(f"SHOW DATABASES LIKE '{self.namespace}_*'").collect():
+            self.spark.sql(f"DROP DATABASE {row[0]} CASCADE")
+        delete_folder(self.spark, self.root)
+        self._created.clear()
 
     # Names and locations -------------------------------------------------
 
@@ -307,15 +330,7 @@ class Warehouse:
         try:
             yield self.spark.read.parquet(path)
         finally:
-            local = _local_path(path)
-            if local is not None:
-                shutil.rmtree(local, ignore_errors=True)
-            else:
-                jvm = self.spark.sparkContext._jvm
-                hpath = jvm.org.apache.hadoop.fs.Path(path)
-                hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(
-                    hpath, True
-                )
+            delete_folder(self.spark, path)
 
     # Writes -------------------------------------------------------------
 
@@ -508,14 +523,16 @@ class Warehouse:
         (NULL parts compared equal); a repeat raises :class:`DuplicateKeys`
         before anything is written.
         """
-        repeated = incoming.groupBy(*keys).count().where(F.col("count") > 1).limit(1)
-        if repeated.count():
-            raise DuplicateKeys(f"incoming rows for {self.name(spec)} repeat a key of {keys}")
-        self._rewrite_partitions_by_keys(spec, incoming, keys)
+        with self.scratch(incoming) as fresh:
+            repeated = fresh.groupBy(*keys).count().where(F.col("count") > 1).limit(1)
+            if repeated.count():
+                raise DuplicateKeys(f"incoming rows for {self.name(spec)} repeat a key of {keys}")
+            self._rewrite_partitions_by_keys(spec, fresh, keys)
 
     def delete_insert(self, spec: TableSpec, incoming: DataFrame, keys: Sequence[str]) -> None:
         """Delete stored rows whose key appears among ``incoming``, then insert them all."""
-        self._rewrite_partitions_by_keys(spec, incoming, keys)
+        with self.scratch(incoming) as fresh:
+            self._rewrite_partitions_by_keys(spec, fresh, keys)
 
     # Views ---------------------------------------------------------------
 

@@ -89,15 +89,17 @@ def _decoder(schema: StructType, run_ts: dt.datetime, attempts: int, timeout: fl
                         continue
                     raise FetchError(f"{url}: not found")
                 reader = pq.ParquetFile(io.BytesIO(payload))
-                present = [n for n in names if n in reader.schema_arrow.names]
-                for batch in reader.iter_batches(batch_size=DECODE_BATCH_ROWS, columns=present):
+                stored = {n.lower(): n for n in reader.schema_arrow.names}
+                present = {n: stored[n.lower()] for n in names if n.lower() in stored}
+                for batch in reader.iter_batches(batch_size=DECODE_BATCH_ROWS,
+                                                 columns=list(present.values())):
                     n_rows = batch.num_rows
                     columns = []
                     for field in target:
                         if field.name == "source_file":
                             columns.append(pa.array([name] * n_rows, field.type))
                         elif field.name in present:
-                            columns.append(batch.column(field.name).cast(field.type))
+                            columns.append(batch.column(present[field.name]).cast(field.type))
                         elif field.name == "extracted_at":
                             columns.append(pa.array([run_ts] * n_rows, field.type))
                         else:

@@ -34,9 +34,15 @@ from tripwright.sinks.tables import (
 )
 
 
+#: Names of a taxi type's files, whether published monthly or landed as one table.
+FILE_GLOB = "{type}_trip*.parquet"
+#: Tasks that share the rows of one pickup day when a stream writes them.
+DAY_TASKS = 4
+
+
 def landed_stream(spark: SparkSession, folder: str,
                   taxi_types: Sequence[str] = ("yellow", "green"),
-                  file_glob: str = "{type}_trips*.parquet") -> DataFrame:
+                  file_glob: str = FILE_GLOB) -> DataFrame:
     """Conformed raw rows of every file landing in ``folder``, as one stream."""
     out = None
     for t in taxi_types:
@@ -51,11 +57,17 @@ def landed_stream(spark: SparkSession, folder: str,
 
 
 def stream_raw_trips(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                     taxi_types: Sequence[str] = ("yellow", "green")) -> None:
-    """Append every newly landed row to the Parquet table at ``target`` and stop."""
-    rows = landed_stream(spark, folder, taxi_types).withColumn(
+                     taxi_types: Sequence[str] = ("yellow", "green"),
+                     file_glob: str = FILE_GLOB) -> None:
+    """Append every newly landed row to the Parquet table at ``target`` and stop.
+
+    Each batch is clustered by pickup day before it is written, a day over a few
+    tasks, so the files per day do not grow with the number of tasks.
+    """
+    part = F.pmod(F.xxhash64("tpep_pickup_datetime", "pu_location_id"), F.lit(DAY_TASKS))
+    rows = landed_stream(spark, folder, taxi_types, file_glob).withColumn(
         "pickup_date", F.to_date("tpep_pickup_datetime")
-    )
+    ).repartition("pickup_date", part)
     query = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -88,11 +100,12 @@ def merge_staged_batch(wh: Warehouse, batch: DataFrame, start, end) -> None:
 
 
 def stream_staged_trips(wh: Warehouse, folder: str, checkpoint: str, start, end,
-                        taxi_types: Sequence[str] = ("yellow", "green")) -> None:
+                        taxi_types: Sequence[str] = ("yellow", "green"),
+                        file_glob: str = FILE_GLOB) -> None:
     """Stage every newly landed row of window [start, end) into ``wh`` and stop."""
     wh.ensure(STAGED_TRIPS)
     query = (
-        landed_stream(wh.spark, folder, taxi_types)
+        landed_stream(wh.spark, folder, taxi_types, file_glob)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, _batch_id: merge_staged_batch(wh, batch, start, end))
         .trigger(availableNow=True)

@@ -122,12 +122,15 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     """Sort one bucket's names; tell each block which of its own occur elsewhere or twice."""
     parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["names"]]
     names = np.concatenate(parts)
-    ordered = np.sort(names)
-    common = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    bits = []
+    order = np.argsort(names)
+    same = np.flatnonzero(np.diff(names[order]) == 0)
+    repeated = np.zeros(len(names), bool)
+    repeated[order[same]] = repeated[order[same + 1]] = True
+    bits, at = [], 0
     for own, twice in zip(parts, table["twice"], strict=True):
         known = np.unpackbits(np.frombuffer(twice.as_buffer(), np.uint8), count=len(own)).astype(bool)
-        bits.append(np.packbits(known | np.isin(own, common)).tobytes())
+        bits.append(np.packbits(known | repeated[at:at + len(own)]).tobytes())
+        at += len(own)
     return pa.table({"block": table["block"], "bucket": table["bucket"], "bits": pa.array(bits, pa.binary())})
 
 

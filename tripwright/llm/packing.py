@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripwright.llm.storage import written
-from tripwright.llm.tokens import WordEncoder
+from tripwright.llm.tokens import load_encoding
 
 CAPACITY = 2048
 #: Lengths above this part of the capacity are packed by configurations.
@@ -27,11 +27,11 @@ PIECE_SCHEMA = "id long, piece int, start long, length long, ids_crc32 long"
 def _cutter(folder: str, capacity: int, end_id: int):
     """Token pieces of each text; a text longer than a sequence starts with its remainder."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(folder), np.uint32(end_id).tobytes()
+        encoding, end = load_encoding(folder), np.uint32(end_id).tobytes()
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoder.encode(text.as_py() or "") + end
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end
                 n = len(ids) // 4
                 start, stop = 0, (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):

@@ -1,58 +1,21 @@
-"""Token ids of whole texts from a byte-level BPE vocabulary."""
+"""The byte-level BPE vocabulary that texts are packed in."""
 
 from __future__ import annotations
 
 import base64
 import os
 
-import numpy as np
 import tiktoken
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 #: How the vocabulary's own tokenizer splits text before merging bytes.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Words kept with their ids by each worker; beyond that it starts afresh.
-KEPT_WORDS, KEPT_LETTERS = 400_000, 40
 
 
-class _NotAWord(Exception):
-    """White space touches another space, so the text must be split as a whole."""
-
-
-class WordEncoder(dict):
-    """Encodes texts word by word and remembers the ids of words seen before.
-
-    No token spans the space in front of a word, so a text's ids are those of its
-    words, each with its leading space. Texts with runs of white space around spaces
-    are encoded in one piece.
-    """
-
-    def __init__(self, folder: str):
-        with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
-                                           special_tokens={END_OF_TEXT: len(ranks)})
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[-1].isspace():
-            raise _NotAWord
-        ids = self._ids(" " + word)
-        if len(word) <= KEPT_LETTERS:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        first, *words = text.split(" ")
-        if first[-1:].isspace():
-            return self._ids(text)
-        try:
-            return self._ids(first) + b"".join(map(self.__getitem__, words))
-        except _NotAWord:
-            return self._ids(text)
+def load_encoding(folder: str) -> tiktoken.Encoding:
+    """Read the vocabulary from ``folder``."""
+    with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})

@@ -184,7 +184,8 @@ def _repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
     sampled = rows.where(F.size("samples") > 0).select("sha", "samples").dropDuplicates(["sha"])
     places = written(sampled.select(F.xxhash64("sha").alias("key"), F.explode("samples").alias("sample")),
                      "places")
-    shared = places.groupBy("sample").count().where("count > 1").select("sample")
+    # Written, so that the join reads plain shuffles, whose hot samples Spark splits.
+    shared = written(places.groupBy("sample").count().where("count > 1").select("sample"), "shared")
     chosen = written(places.join(shared, "sample").groupBy("key")
                      .agg(F.collect_set("sample").alias("samples")), "chosen")
     size = (texts.join(chosen, F.xxhash64("sha") == F.col("key"), "left_semi")

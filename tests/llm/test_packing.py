@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.samples import text
-from tripwright.llm.packing import pack_documents, plan_sequences
+from tripwright.llm.packing import pack_documents, packed_documents, plan_sequences
 
 
 def test_pieces_hold_all_ids_once_without_gaps(spark):
@@ -28,7 +28,7 @@ def test_pieces_hold_all_ids_once_without_gaps(spark):
         assert [r.piece for r in own] == list(range(-(-len(ids) // 2048)))
         assert [r.start for r in own] == [sum(x.length for x in own[:k]) for k in range(len(own))]
         assert sum(r.length for r in own) == len(ids) and all(r.length == 2048 for r in own[1:])
-        assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in own)
+        assert [x for r in own for x in r.ids] == ids.tolist() and all(len(r.ids) == r.length for r in own)
     for own in held.values():
         end = 0
         for offset, length in sorted(own):
@@ -38,6 +38,13 @@ def test_pieces_hold_all_ids_once_without_gaps(spark):
     assert len(held) <= -(-sum(r.length for r in got) // 2048) + 1
 
 
+def test_checksums_are_those_of_the_ids(spark, tmp_path):
+    docs = spark.createDataFrame([(i, text(i, 900 * i)) for i in range(6)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want = {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pack_documents(docs).collect()}
+    assert {(r.doc_id, r.piece): r.ids_crc32 for r in packed_documents(spark, str(tmp_path)).collect()} == want
+
+
 def _best_fit(counts):
     """Sequences that best fit needs for the pieces one by one, the longest first."""
     rooms = []

@@ -23,7 +23,9 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
         "benchmark": ([("b1", item)], "item_id string, text string")}
     for name, (own, schema) in tables.items():
         spark.createDataFrame(own, schema).write.parquet(f"{tmp_path}/{name}.parquet")
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert all(len(r.ids) == r.length for r in packed)
+    kept = {r.doc_id for r in packed}
     assert len([i for i in kept if 400 <= i < 700]) <= 6 and len([i for i in kept if i < 400]) >= 392
     assert 1000 not in kept and 1001 not in kept and {1002, 1003} <= kept
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")

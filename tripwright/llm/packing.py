@@ -16,31 +16,39 @@ from pyspark.sql.window import Window
 
 from tripwright.llm.storage import written
 from tripwright.llm.tokens import load_encoding
+from tripwright.llm.words import text_parts
 
 CAPACITY = 2048
 #: Lengths above this part of the capacity are packed by configurations.
 LARGE_PART = 8
 GROUPS = 400
-PIECE_SCHEMA = "id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "id long, piece int, start long, length long, ids array<int>, nth long"
 
 
 def _cutter(folder: str, capacity: int, end_id: int):
-    """Token pieces of each text; a text longer than a sequence starts with its remainder."""
+    """Token pieces of each text; a text longer than a sequence starts with its remainder.
+
+    ``nth`` numbers the pieces of equal length within a task.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, end = load_encoding(folder), np.uint32(end_id).tobytes()
-        for batch in batches:
-            rows = []
+        seen = [0] * (capacity + 1)
+        for batch in text_parts(batches):
+            rows, ids = [], []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end
-                n = len(ids) // 4
+                ids += [encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes(), end]
+                n = len(ids[-2]) // 4 + 1
                 start, stop = 0, (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):
-                    rows.append((key, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    rows.append((key, piece, start, stop - start, seen[stop - start]))
+                    seen[stop - start] += 1
                     start, stop = stop, stop + capacity
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                    (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["id", "piece", "start", "length", "ids_crc32"])
+            key, piece, start, length, nth = (pa.array(x, kind) for x, kind in zip(
+                zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True))
+            bounds = np.concatenate([[0], np.cumsum(length.to_numpy())]).astype(np.int32)
+            tokens = pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield pa.RecordBatch.from_arrays([key, piece, start, length, tokens, nth],
+                                             names=["id", "piece", "start", "length", "ids", "nth"])
     return cut
 
 
@@ -149,17 +157,20 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
 
     A document is its text's ids and then ``end_id``. Only documents longer than a
     sequence are cut. Returns a row per piece: ``id_col``, ``piece``, ``start`` (the
-    document's ids before it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
+    document's ids before it), ``length``, ``ids`` (its tokens), ``sequence_id`` and
+    ``offset`` (the sequence's ids before it).
 
     The driver sees only how many pieces have each length, at most ``capacity``
     numbers, and plans which lengths share a sequence. Pieces of a length are numbered
-    in parallel, and the number tells a piece its place. Null and empty texts are just
+    while they are cut, and the number tells a piece its place, so no tokens are sorted
+    or exchanged for it. Null and empty texts are just
     ``end_id``. Rows with a null id or a repeated one are documents of their own.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = written(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_cutter(folder, capacity, end_id), PIECE_SCHEMA), "pieces")
+        .mapInArrow(_cutter(folder, capacity, end_id), PIECE_SCHEMA)
+        .withColumn("part", F.spark_partition_id()), "pieces")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
 
     places, numbered, sequence = [], defaultdict(int), 0
@@ -173,22 +184,30 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
     places = docs.sparkSession.createDataFrame(
         places, "length long, first long, behind long, sequence long, offset long")
 
-    salts = max(16, sum(counts.values()) // 250_000)
-    part = F.pmod(F.xxhash64("id", "piece"), F.lit(salts))
-    order = Window.partitionBy("length", "part").orderBy("id", "piece", "ids_crc32")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("part", part)
-    starts = (pieces.groupBy("length", "part").count()
-              .select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")))
-    ranked = (pieces.withColumn("rank", F.row_number().over(order) - 1).join(starts, ["length", "part"])
-              .withColumn("rank", F.col("base") + F.col("rank")).alias("p"))
+    starts = written(pieces.groupBy("length", "part").count().select(
+        "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base")), "starts")
+    ranked = (pieces.join(starts, ["length", "part"])
+              .withColumn("rank", F.col("base") + F.col("nth")).alias("p"))
     # The plan's size is bounded by the capacity: every length has few places.
     return (ranked.join(F.broadcast(places).alias("s"), F.expr(
         "p.length = s.length and p.rank >= s.first and p.rank < s.behind"))
-        .select(F.col("id").alias(id_col), "piece", "start", "p.length", "ids_crc32",
+        .select(F.col("id").alias(id_col), "piece", "start", "p.length", "ids",
                 (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"))
 
 
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the tokens of each piece by the CRC-32 of their little-endian bytes."""
+    for batch in batches:
+        ids = batch.column("ids")
+        data, bounds = memoryview(ids.values.to_numpy(False)).cast("B"), ids.offsets.to_numpy()
+        sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        at = batch.schema.get_field_index("ids")
+        yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Place all documents in sequences of 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Place all documents in sequences of 2048 tokens and return a checksum of each piece."""
+    packed = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    return packed.mapInArrow(_with_checksums, "doc_id long, piece int, start long, length long, "
+                                              "ids_crc32 long, sequence_id long, offset long")

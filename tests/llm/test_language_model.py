@@ -32,6 +32,25 @@ def test_base_scores_equal_exact_counts(spark, monkeypatch, frequent):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens, pytest.approx(r.base_score)) == want[r.doc_id]
 
 
+@pytest.mark.parametrize("frequent", [2_000_000, 300])
+def test_every_pair_counts_however_few_the_filter_holds(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 1)
+    rows = [(i, text(i % 50, 5 * i, 400)) for i in range(1, 80)] + [(80, None), (81, "Only here"), (86, "only w1 here w2")]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2).collect()
+    own = {i: _tokens(value) for i, value in rows}
+    counts = Counter(t for i in own if i % 7 != 2 for t in own[i])
+    pairs = Counter(p for i in own if i % 7 != 2 for p in zip([None, *own[i]], own[i]))
+    total = sum(counts.values()) + len(counts) + 1
+
+    def chance(before, word):
+        alone = (counts[word] + 1) / total
+        return 0.9 * pairs[before, word] / counts[before] + 0.1 * alone if counts[before] else alone
+
+    assert {r.doc_id: r.score for r in got} == pytest.approx(
+        {i: sum(math.log10(chance(*p)) for p in zip([None, *own[i]], own[i])) for i in own})
+
+
 def test_word_before_helps_on_held_out_texts(spark):
     rows = [(i, " ".join(f"a{(i * 7 + k) % 50} b{(i * 7 + k) % 50}" for k in range(40))) for i in range(200)]
     rows += [(1000, "b1 a9 b2 a7 b3 a1 b9 a3")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from tripwright.llm.storage import written
 from tripwright.llm.words import mix, text_parts, word_hashes
 
 #: A word is frequent if it makes up at least 1 in so many tokens; there can be no more
-#: frequent words than this. The same floor for pairs bounds the filter.
+#: frequent words than this. The same floor for pairs bounds the filter; rarer ones are joined.
 FREQUENT_WORDS = 2_000_000
 FREQUENT_PAIRS = 20_000_000
 #: Each step of a pair's quantised count doubles it.
@@ -24,7 +25,8 @@ TRUST = 0.9
 
 END = np.uint64(0xE7D)
 SCORE_SCHEMA = ("row long, id long, held_out boolean, n_tokens long, n_known long, base double, "
-                "gain double, rare array<long>")
+                "gain double, rare array<long>, rest array<long>")
+PAIR_SCHEMA = "pair long, before long, word long, n long"
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -61,12 +63,25 @@ class FrequentWords:
         return np.where(self.hashes[at] == tokens, at, -1)
 
 
-def _pairs(rows: np.ndarray, starts: np.ndarray, end_row: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row of the token before each one (a text begins after an end) and the pair's key."""
-    before = np.empty_like(rows)
-    before[1:] = rows[:-1]
-    before[starts[:-1]] = end_row
-    return before, (before.astype(np.uint64) << np.uint64(32)) | rows.astype(np.uint64)
+def _shifted(values: np.ndarray, starts: np.ndarray, first) -> np.ndarray:
+    """The value before each one; a text begins with ``first``."""
+    before = np.empty_like(values)
+    before[1:] = values[:-1]
+    before[starts[:-1]] = first
+    return before
+
+
+def _pairs(tokens: np.ndarray, rows: np.ndarray, starts: np.ndarray, end_row: int
+           ) -> tuple[np.ndarray, np.ndarray]:
+    """Row of the token before each one (a text begins after an end) and the pair's key.
+
+    The key holds both rows; if a word is not frequent, it is a hash with the sign bit set.
+    """
+    before = _shifted(rows, starts, end_row)
+    keys = (before.astype(np.uint64) << np.uint64(32)) | rows.astype(np.uint64)
+    rare = (before < 0) | (rows < 0)
+    keys[rare] = mix(mix(_shifted(tokens, starts, END)[rare]) + tokens[rare]) | np.uint64(1 << 63)
+    return before, keys
 
 
 def _pair_counter(shared):
@@ -75,9 +90,13 @@ def _pair_counter(shared):
         end_row = int(frequent.find(np.array([END]))[0])
         for batch in text_parts(batches):
             tokens, starts = _tokens(batch)
-            rows = frequent.find(tokens)
-            before, keys = _pairs(rows, starts, end_row)
-            yield _counted(keys[(rows >= 0) & (before >= 0)], "pair")
+            keys, at, counts = np.unique(_pairs(tokens, frequent.find(tokens), starts, end_row)[1],
+                                         return_index=True, return_counts=True)
+            keys, plain = keys.view(np.int64), keys.view(np.int64) >= 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(_shifted(tokens, starts, END)[at].view(np.int64), mask=plain),
+                 pa.array(tokens[at].view(np.int64), mask=plain), pa.array(counts)],
+                names=["pair", "before", "word", "n"])
     return count
 
 
@@ -131,6 +150,30 @@ class PairModel:
         return found
 
 
+def _weigher(shared):
+    """What a pair's count adds to its words' scores, as far as frequent words settle it.
+
+    The result still has to be divided by the counts of the words that are returned.
+    """
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        counts = model.frequent.counts
+        for batch in batches:
+            pairs = batch.column("pair").to_numpy(False)
+            before, word = (batch.column(k).fill_null(0).to_numpy(False) for k in ("before", "word"))
+            rare = pairs < 0
+            first = np.where(rare, model.frequent.find(before.view(np.uint64)), pairs >> 32)
+            second = np.where(rare, model.frequent.find(word.view(np.uint64)), pairs & 0xFFFFFFFF)
+            odds = TRUST * model.total * batch.column("n").to_numpy(False)
+            known = first >= 0
+            odds[known] /= counts[first[known]] * model.spare[first[known]]
+            odds[second >= 0] /= counts[second[second >= 0]] + 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("pair"), pa.array(before, mask=known), pa.array(word, mask=second >= 0),
+                 pa.array(odds)], names=["pair", "before", "word", "odds"])
+    return weigh
+
+
 def _scorer(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -139,7 +182,7 @@ def _scorer(shared):
         for batch in text_parts(batches):
             tokens, starts = _tokens(batch)
             rows = frequent.find(tokens)
-            before, pairs = _pairs(rows, starts, end_row)
+            before, keys = _pairs(tokens, rows, starts, end_row)
             known = rows >= 0
             single = np.where(known, (frequent.counts[rows] + 1) / model.total, 1.0) if len(
                 frequent.counts) else np.ones(len(rows))
@@ -147,19 +190,22 @@ def _scorer(shared):
             after = before >= 0
             gain[after] = model.spare[before[after]]
             both = np.flatnonzero(after & known)
-            pairs, back = np.unique(pairs[both], return_inverse=True)
-            gain[both] += (TRUST * model.counts(pairs)[back] / frequent.counts[before[both]]
-                           / single[both])
-            rare = ~known
-            bounds = np.concatenate([[0], np.cumsum(rare)])[starts].astype(np.int32)
+            pairs, back = np.unique(keys[both], return_inverse=True)
+            found = model.counts(pairs)[back]
+            gain[both] += TRUST * found / frequent.counts[before[both]] / single[both]
+            rare, rest = ~known, np.ones(len(rows), bool)
+            rest[both] = found == 0
+            lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(some)])[starts].astype(np.int32),
+                                              pa.array(values[some].view(np.int64)))
+                     for some, values in ((rare, tokens), (rest, keys))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("id"), batch.column("held_out"),
                  pa.array(np.diff(starts)),
                  pa.array(np.add.reduceat(known.astype(np.int64), starts[:-1])),
                  pa.array(np.add.reduceat(np.log10(single), starts[:-1])),
                  pa.array(np.add.reduceat(np.log10(np.maximum(gain, 1e-12)), starts[:-1])),
-                 pa.ListArray.from_arrays(bounds, pa.array(tokens[rare].view(np.int64)))],
-                names=["row", "id", "held_out", "n_tokens", "n_known", "base", "gain", "rare"])
+                 *lists],
+                names=["row", "id", "held_out", "n_tokens", "n_known", "base", "gain", "rare", "rest"])
     return score
 
 
@@ -171,11 +217,11 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     P(w|v) = ``TRUST`` * c(v,w) / c(v) + rest(v) * P(w), where rest(v) is what the
     counted pairs of v leave over, so the probabilities of all words add up to one.
 
-    Pair counts are rounded down to a floor times a power of two and kept in a Bloom
-    filter: a pair is entered once for each power it reaches, and a reader probes
-    power after power. Words and pairs below a fixed share of the corpus are not
-    broadcast, which bounds both by construction at any corpus size; the exact counts
-    of rarer words come from a join instead, and rarer pairs count as unseen.
+    Every pair of the training texts counts. Counts of frequent pairs are rounded down
+    to a floor times a power of two and kept in a Bloom filter: a pair is entered once
+    for each power it reaches, and a reader probes power after power. Words and pairs
+    below a fixed share of the corpus are not broadcast, which bounds both by
+    construction at any corpus size; their exact counts come from joins instead.
 
     Null texts are empty: they consist of the end token. Rows with a null or repeated
     id are scored like any other.
@@ -190,15 +236,17 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     frequent = FrequentWords(words.where(F.col("n") * FREQUENT_WORDS >= tokens).toArrow())
     shared = spark.sparkContext.broadcast(frequent)
 
-    floor = max(2, -(-tokens // FREQUENT_PAIRS))
-    pairs = (training.mapInArrow(_pair_counter(shared), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= floor))
-    pairs = written(pairs.withColumn("level", (F.floor(F.log2(F.col("n") / floor) + 1e-9) + 1).cast("int")),
-                    "pairs")
-    kept = np.zeros(len(frequent.counts))
+    floor = max(1, -(-tokens // FREQUENT_PAIRS))
+    counted = written(training.mapInArrow(_pair_counter(shared), PAIR_SCHEMA).groupBy("pair").agg(
+        F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n")), "pairs")
+    filtered = (F.col("pair") >= 0) & (F.col("n") >= floor)
+    pairs = counted.where(filtered).withColumn(
+        "level", (F.floor(F.log2(F.col("n") / floor) + 1e-9) + 1).cast("int")).select("pair", "n", "level")
+    # Each occurrence of a word begins one pair, so only rounding makes its pairs add up to less.
+    kept = frequent.counts.astype(float)
     sums = pairs.groupBy(F.shiftright("pair", 32).alias("row")).agg(
-        F.sum(floor * F.pow(F.lit(2.0), F.col("level") - 1)).alias("n")).toArrow()
-    kept[sums["row"].to_numpy()] = sums["n"].to_numpy()
+        F.sum(F.col("n") - floor * F.pow(F.lit(2.0), F.col("level") - 1)).alias("n")).toArrow()
+    kept[sums["row"].to_numpy()] -= sums["n"].to_numpy()
     entries = pairs.agg(F.sum("level")).first()[0] or 0
     blocks = -(-entries * FILTER_BITS_PER_KEY // BLOCK_BITS)
     bits = np.zeros(blocks * BLOCK_BITS // 8, np.uint8)
@@ -218,12 +266,29 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
             .agg(F.count("*").alias("times")).join(words, "word", "left").groupBy("row").agg(
                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("rare_base"),
                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")))
+    # Pairs outside the filter. A frequent word's place in a join is taken by the pair's hash,
+    # which finds nothing and spreads the rows.
+    weighed = counted.where(~filtered).mapInArrow(
+        _weigher(model), "pair long, before long, word long, odds double")
+    with_rare = (weighed.where("pair < 0")
+                 .select("pair", "odds", F.coalesce("before", "pair").alias("before"),
+                         F.coalesce("word", "pair").alias("word"))
+                 .join(words.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before", "left")
+                 .join(words, "word", "left")
+                 .select("pair", F.col("odds") / F.coalesce(F.col("n_before") * (1 - TRUST), F.lit(1.0))
+                         / F.coalesce(F.col("n") + 1, F.lit(1))))
+    rest = (scored.select("row", F.explode("rest").alias("pair"))
+            .join(weighed.where("pair >= 0").select("pair", "odds").union(with_rare), "pair")
+            .groupBy("row").agg(F.sum(F.log10(1 + F.col("odds"))).alias("rest_gain")))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    # A text's words are also the words before its words, so each known rare one leaves its rest once.
+    gain = (F.col("gain") + F.coalesce("rest_gain", F.lit(0.0))
+            + math.log10(1 - TRUST) * F.coalesce("rare_known", F.lit(0)))
+    return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("gain")).alias("score"))
+        (base + gain).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

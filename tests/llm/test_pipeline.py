@@ -13,9 +13,11 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     texts = {i: text(i, 90) for i in range(400)} | {i: bad() for i in range(400, 700)}
     near = words(0, 90)
     near[50] = "changed"
+    nearly = words(1, 90)
+    nearly[40] = nearly[43] = "changed"  # 78 of 94 shingles are shared
     item, passage = text(9001, 30), text(9002, 80)
     texts |= {1000: " ".join(near), 1001: text(8031, 60) + " " + item, 1002: text(8032, 50) + " " + passage,
-              1003: text(8033, 50) + " " + passage, 1004: None}
+              1003: text(8033, 50) + " " + passage, 1004: None, 1005: " ".join(nearly)}
     rows = [(i, t, "en", "web", len(t or "")) for i, t in texts.items()]
     tables = {
         "documents": (rows, "doc_id long, text string, lang string, source string, n_chars long"),
@@ -29,5 +31,7 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     assert len([i for i in kept if 400 <= i < 700]) <= 6 and len([i for i in kept if i < 400]) >= 392
     assert 1000 not in kept and 1001 not in kept and {1002, 1003} <= kept
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    single = {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()}
+    assert 1 in single and 1005 not in single
     cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()}
     assert passage not in cut[1002] and cut[1002].startswith(text(8032, 50)) and cut[5] == texts[5]

@@ -91,6 +91,19 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITE_SPACE):
     return np.concatenate([x[2] for x in found]), np.searchsorted(starts, bounds)
 
 
+def spaced_words(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased words, each behind one space, as one buffer, and where each ends in it."""
+    stops = np.cumsum(ends - starts + 1)
+    spaced = np.full(int(stops[-1]) if len(stops) else 0, 32, np.uint8)
+    letters = np.ones(len(spaced), bool)
+    letters[stops - (ends - starts) - 1] = False
+    change = np.zeros(len(buf) + 1, np.int8)
+    change[starts] += 1
+    change[ends] -= 1
+    spaced[letters] = LOWER[buf[np.cumsum(change[:-1], dtype=np.int8).astype(bool)]]
+    return spaced, stops
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` words; fewer words, if any, are one run."""
     if len(words) < size:

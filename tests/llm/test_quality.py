@@ -31,3 +31,9 @@ def test_odd_tables(spark):
         model = fit_grades(docs, rated_grades(own), 3)
         assert all(0 <= r.top_chance <= 1 for r in grade_texts(docs, model).collect())
         assert grade_texts(docs.limit(0), model).count() == 0
+
+
+def test_unknown_toxicity_is_no_grade(spark):
+    labels = spark.createDataFrame([(1, 1, None), (2, 0, None), (3, 1, 0), (4, 1, 1), (5, None, 1), (6, None, 0)],
+                                   "doc_id long, quality int, toxic int")
+    assert {r.doc_id: r.grade for r in rated_grades(labels).collect()} == {2: 0, 3: 2, 4: 1, 5: 1}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tripwright.llm.storage import written
 from tripwright.llm.words import LOWER, PUNCTUATION, buffer_of, mix, text_parts, word_spans
 
 FEATURE_BITS = 23
@@ -20,6 +21,8 @@ FITTED_ROWS = 30_000
 #: A feature gets a weight if it is in so many fitted documents and their mean grade is
 #: so many standard errors from that of all.
 LEAST_ROWS, LEAST_ERRORS = 8, 5
+#: Features with a weight, at most; those furthest from the mean come first.
+MOST_FEATURES = 50_000
 STEPS, STEP_SIZE, DECAY = 300, 0.3, 0.1
 
 #: Kinds of bytes: letters (also those outside ASCII), digits, white space, . and ,; the rest.
@@ -73,6 +76,20 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["grade", "features"])
 
 
+def _selector(used: np.ndarray):
+    """Keep only the features in ``used``."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("features")
+            found = lists.flatten().to_numpy(False)
+            kept = np.isin(found, used)
+            ends = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy(False))])
+            bounds = np.concatenate([[0], np.cumsum(kept)])[ends].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("grade"), pa.ListArray.from_arrays(bounds, pa.array(found[kept]))], schema=batch.schema)
+    return select
+
+
 def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -86,12 +103,8 @@ class GradeModel:
     @classmethod
     def fit(cls, grades: np.ndarray, rows: np.ndarray, found: np.ndarray, levels: int) -> GradeModel:
         """Fit by gradient steps on the likelihood of the grades, all rows in each step."""
-        kinds, found, counts = np.unique(found, return_inverse=True, return_counts=True)
-        off = (grades - grades.mean()) / max(grades.std(), 1e-9) if len(grades) else grades
-        errors = np.abs(np.bincount(found, off[rows], len(kinds))) / np.sqrt(counts)
-        used = (counts >= LEAST_ROWS) & (errors >= LEAST_ERRORS)
-        rows, found = rows[used[found]], (np.cumsum(used) - 1)[found[used[found]]]
-        size = int(used.sum())
+        kinds, found = np.unique(found, return_inverse=True)
+        size = len(kinds)
         weights = np.zeros(size)
         above = grades[:, None] > np.arange(levels - 1)
         share = np.clip(above.mean(0), 1e-3, 1 - 1e-3) if len(grades) else np.full(levels - 1, 0.5)
@@ -118,7 +131,7 @@ class GradeModel:
             weights -= move[:size]
             thresholds = np.maximum.accumulate(thresholds - move[size:])
         spread = np.zeros(1 << FEATURE_BITS, np.float32)
-        spread[kinds[used]] = weights
+        spread[kinds] = weights
         return cls(spread, thresholds)
 
     def tails(self, texts: pa.Array) -> np.ndarray:
@@ -130,13 +143,25 @@ class GradeModel:
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, levels: int, id_col: str = "doc_id",
                rows: int = FITTED_ROWS) -> GradeModel:
-    """Fit on at most ``rows`` documents of ``ratings`` (``id_col`` and ``grade`` from 0)."""
+    """Fit on at most ``rows`` documents of ``ratings`` (``id_col`` and ``grade`` from 0).
+
+    Spark counts the features and screens them by how far the grades of their texts are
+    from the mean. The driver gets only those that pass, so its memory does not grow
+    with the texts' length.
+    """
     sample = (ratings.where(F.col("grade").between(0, levels - 1) & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col("grade").cast("int").alias("grade"))
               .orderBy(F.xxhash64("id"), "id", "grade").limit(rows))
     texts = (docs.select(F.col(id_col).alias("id"), "text").join(F.broadcast(sample), "id")
              .select("grade", "text"))
-    table = texts.mapInArrow(_featured, "grade int, features array<int>").toArrow().combine_chunks()
+    rated = written(texts.mapInArrow(_featured, "grade int, features array<int>"), "rated")
+    mean, spread = rated.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    errors = F.abs(F.sum((F.col("grade") - (mean or 0.0)) / max(spread or 0.0, 1e-9))) / F.sqrt(F.count("*"))
+    used = np.array([r[0] for r in rated.select("grade", F.explode("features").alias("feature"))
+                     .groupBy("feature").agg(F.count("*").alias("n"), errors.alias("errors"))
+                     .where((F.col("n") >= LEAST_ROWS) & (F.col("errors") >= LEAST_ERRORS))
+                     .orderBy(F.desc("errors"), "feature").limit(MOST_FEATURES).collect()], np.int32)
+    table = rated.mapInArrow(_selector(used), rated.schema).toArrow().combine_chunks()
     lists = table["features"].combine_chunks()
     lists = lists if isinstance(lists, pa.ListArray) else pa.concat_arrays(lists.chunks)
     lengths = pa.compute.list_value_length(lists).to_numpy(False)
@@ -168,9 +193,13 @@ def grade_texts(docs: DataFrame, model: GradeModel, text_col: str = "text",
 
 
 def rated_grades(labels: DataFrame) -> DataFrame:
-    """Grades from two ratings: 0 for junk, 1 for toxic, 2 for clean text."""
-    return labels.where("quality is not null").select("doc_id", F.when(F.col("quality") == 0, 0).when(
-        F.col("toxic") == 1, 1).otherwise(2).alias("grade"))
+    """Grades from two ratings: 0 for junk, 1 for toxic, 2 for clean text.
+
+    A text that is not junk gets no grade while its toxicity is unknown.
+    """
+    grade = (F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1)
+             .when((F.col("quality") == 1) & (F.col("toxic") == 0), 2))
+    return labels.select("doc_id", grade.alias("grade")).where("grade is not null")
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:

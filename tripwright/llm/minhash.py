@@ -16,10 +16,10 @@ from tripwright.llm.words import shingle_hashes, text_parts, word_hashes
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 5
-#: Buckets with more members are compared in memory, in blocks of about so many rows.
-LARGE_BUCKET, BLOCK_ROWS = 64, 1500
-#: Hubs per smaller bucket in the first round, and their growth from round to round.
-FIRST_HUBS, HUB_GROWTH = 4, 8
+#: Members of each bucket that all others are compared with first.
+HUBS = 4
+#: Buckets with members still apart are compared in memory, in blocks of about so many rows.
+BLOCK_ROWS = 1500
 #: A hub's candidates are dealt over so many tasks.
 HUB_SALTS = 8
 
@@ -109,35 +109,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linker(percent: int):
-    """Compare all sets of a block; tell each row the smallest id it is connected to."""
+    """Compare all sets of a block that are in different components; return components to merge.
+
+    Rows are compared with all others until those left are all in one component, so a group
+    of near copies takes few comparisons, however large it is.
+    """
     def link(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
+        before = table["component"].to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
         sizes = np.array([len(x) for x in sets])
         starts = np.cumsum(sizes) - sizes
         kinds, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        labels, marked = ids.copy(), np.zeros(len(kinds), bool)
-        for k in range(len(ids)):
+        marked, left = np.zeros(len(kinds), bool), np.ones(len(sets), bool)
+        _, labels = np.unique(before, return_inverse=True)
+        while True:
+            open_rows = np.flatnonzero(left & (labels != np.bincount(labels).argmax()))
+            if not len(open_rows):
+                break
+            k = open_rows[0]
             own = codes[starts[k]:starts[k] + sizes[k]]
             marked[own] = True
             both = np.add.reduceat(marked[codes], starts, dtype=np.int64)
-            marked[own] = False
+            marked[own] = left[k] = False
             near = np.unique(labels[100 * both >= percent * (sizes + sizes[k] - both)])
             if len(near) > 1:
                 labels[np.isin(labels, near)] = near[0]
-        return pa.table({"a": labels, "b": ids})
+        _, first = np.unique(labels, return_index=True)
+        heads = np.zeros(labels.max() + 1, np.int64)
+        heads[labels[first]] = before[first]
+        merged = np.unique(np.stack([heads[labels], before]), axis=1)
+        merged = merged[:, merged[0] != merged[1]]
+        return pa.table({"a": merged[0], "b": merged[1]})
     return link
 
 
 def _linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the members of large buckets, one per member and block."""
+    """Links between the components that meet in a bucket."""
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     return (members.withColumn("blocks", blocks).withColumn("mine", mine)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("bucket", "id", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
-            .join(sets, "id").groupBy("bucket", "x", "y").applyInArrow(_linker(percent), "a long, b long")
-            .where("a <> b").distinct())
+            .select("bucket", "id", "component", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
+            .join(sets, "id").groupBy("bucket", "x", "y").applyInArrow(_linker(percent), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -148,11 +161,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lead to) and ``kept`` (the document is its component's smallest id).
 
     Texts with equal shingle sets count once from the start. The others meet in
-    buckets of equal band keys. Large buckets are compared in memory, block by block,
-    and return one link per member. In each small one a few hubs are compared with
-    all members that are not yet in their component; rounds with more hubs follow
-    until every two members are in one component or were compared. So no pair within
-    a bucket goes unchecked, and none is written out for a large one.
+    buckets of equal band keys. In each bucket a few hubs are compared with all other
+    members, which joins most groups of near copies in all their buckets at once. Buckets
+    whose members are still in different components are then compared in memory, block by
+    block. So every two members of a bucket are in one component or were compared, and
+    the pairs of a large bucket are never written out.
 
     Null and empty texts have no shingles and stay alone. Rows with a null id are
     returned, kept and never linked; rows that repeat an id count as one document.
@@ -161,40 +174,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        F.col(text_col).cast("string").alias("text"))
     sketches = written(docs.mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
     usable = sketches.where("id is not null and digest is not null")
-    classes = usable.groupBy("digest").agg(F.min("id").alias("first"))
-    same = usable.join(classes, "digest").select("id", "first", "n_shingles", "bands")
+    # Written, so that the join reads plain shuffles, whose hot digests Spark splits.
+    classes = written(usable.groupBy("digest").agg(F.min("id").alias("first")), "classes")
+    same = written(usable.join(classes, "digest").select("id", "first", "n_shingles", "bands"), "copies")
     member = (same.where("id = first")
               .select("id", "n_shingles", F.explode("bands").alias("bucket")).distinct())
     shared = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(member.join(shared, "bucket"), "buckets")
-    links = written(same.where("id <> first").select(F.col("first").alias("a"),
-                                                     F.col("id").alias("b")), "copies")
+    links = same.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     sets = written(docs.join(members.select("id").distinct(), "id", "left_semi")
                    .mapInArrow(_shingle_sets, "id long, shingles binary"), "sets")
 
-    hubs, asked = FIRST_HUBS, 1
-    found = written(_linked_in_blocks(members.where(F.col("size") > LARGE_BUCKET), sets, percent), "links")
-    while asked < LARGE_BUCKET:
-        labels = connected_components(found).withColumnRenamed("node", "id")
-        labelled = (members.where((F.col("size") > asked) & (F.col("size") <= LARGE_BUCKET))
-                    .join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("x"),
-                                                F.max("component").alias("y"))
-                 .where("x <> y").select("bucket"))
-        live = written(labelled.join(mixed, "bucket"), "live")
-        if live.isEmpty():
-            break
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id"))
-        hub = (live.withColumn("rank", rank).where(F.col("rank") <= hubs)
-               .select("bucket", F.col("id").alias("hub"), F.col("component").alias("hub_component"),
-                       F.col("n_shingles").alias("hub_shingles")))
-        pairs = (live.join(hub, "bucket").where("component <> hub_component")
-                 .where(100 * F.least("n_shingles", "hub_shingles")
-                        >= percent * F.greatest("n_shingles", "hub_shingles"))
-                 .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
-                 .distinct())
-        found = found.union(written(_confirmed(pairs, sets, percent), "links"))
-        asked, hubs = hubs, hubs * HUB_GROWTH
+    # Hubs have the smallest hashes, so a group has mostly the same ones in all its buckets.
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id"))
+    hub = (members.withColumn("rank", rank).where(F.col("rank") <= HUBS)
+           .select("bucket", F.col("id").alias("hub"), F.col("n_shingles").alias("hub_shingles")))
+    pairs = (members.join(hub, "bucket").where("id <> hub")
+             .where(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
+             .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())
+    found = written(_confirmed(pairs, sets, percent), "links")
+
+    # The smallest hub that a member is linked with stands for its component so far.
+    labels = found.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
+    labelled = written(members.where(F.col("size") > HUBS).join(labels, "id", "left")
+                       .withColumn("component", F.coalesce("component", "id")), "labelled")
+    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x <> y").select("bucket"))
+    found = found.union(written(_linked_in_blocks(labelled.join(mixed, "bucket"), sets, percent), "links"))
 
     labels = connected_components(links.union(found))
     return (sketches.join(labels, sketches["id"] == labels["node"], "left")

@@ -32,22 +32,32 @@ def test_base_scores_equal_exact_counts(spark, monkeypatch, frequent):
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens, pytest.approx(r.base_score)) == want[r.doc_id]
 
 
-@pytest.mark.parametrize("frequent", [2_000_000, 300])
-def test_every_pair_counts_however_few_the_filter_holds(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, part_bytes", [(2_000_000, 1 << 27), (300, 1 << 27), (300, 2000), (0, 2000)])
+def test_scores_equal_those_of_exact_pair_counts(spark, monkeypatch, frequent, part_bytes):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 1)
+    monkeypatch.setattr(language_model, "FILTER_BYTES", part_bytes)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 4000)
+    monkeypatch.setattr(language_model, "FILTER_BITS_PER_KEY", 60)  # hardly any pair is found by mistake
     rows = [(i, text(i % 50, 5 * i, 400)) for i in range(1, 80)] + [(80, None), (81, "Only here"), (86, "only w1 here w2")]
-    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2).collect()
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2)
     own = {i: _tokens(value) for i, value in rows}
     counts = Counter(t for i in own if i % 7 != 2 for t in own[i])
     pairs = Counter(p for i in own if i % 7 != 2 for p in zip([None, *own[i]], own[i]))
     total = sum(counts.values()) + len(counts) + 1
+    least = min(n for n in (1 << k for k in range(30)) if sum(c >= n for c in counts.values()) <= frequent)
+    steps = sorted({1 << k for k in range(20)} | {3 << k for k in range(20)})
+    table = {w for w, c in counts.items() if c >= least}
+    shared = (total - sum(counts[w] + 1 for w in table)) / (len(counts) - len(table) + 1) / total
 
     def chance(before, word):
-        alone = (counts[word] + 1) / total
-        return 0.9 * pairs[before, word] / counts[before] + 0.1 * alone if counts[before] else alone
+        alone = (counts[word] + 1) / total if word in table else shared
+        if not counts[before]:
+            return alone
+        pair = max([s for s in steps if s <= pairs[before, word]], default=0)
+        all_pairs = counts[before] if before in table else min(s for s in steps if s > counts[before]) - 1
+        return 0.9 * pair / all_pairs + 0.1 * alone
 
-    assert {r.doc_id: r.score for r in got} == pytest.approx(
+    assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(
         {i: sum(math.log10(chance(*p)) for p in zip([None, *own[i]], own[i])) for i in own})
 
 

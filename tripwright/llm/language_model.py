@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,20 +12,20 @@ from pyspark.sql import functions as F
 from tripwright.llm.storage import written
 from tripwright.llm.words import mix, text_parts, word_hashes
 
-#: A word is frequent if it makes up at least 1 in so many tokens; there can be no more
-#: frequent words than this. The same floor for pairs bounds the filter; rarer ones are joined.
+#: Counts of the most frequent words are broadcast, of so many at most.
 FREQUENT_WORDS = 2_000_000
-FREQUENT_PAIRS = 20_000_000
-#: Each step of a pair's quantised count doubles it.
+#: The filter is built in blocks, each from the pairs of about so many tokens. Texts are scored
+#: with as many blocks at a time as fit in so many bytes.
+BLOCK_TOKENS, FILTER_BYTES = 2_000_000, 128 << 20
 FILTER_BITS_PER_KEY, PROBES = 10, 6
-BLOCK_BITS = 1 << 19
+#: Counts are rounded down to these: powers of two and the numbers halfway between them.
+STEPS = np.unique([1 << k for k in range(62)] + [3 << k for k in range(60)])
 #: Part of a pair's count that is used; the rest goes to words not seen after its first word.
 TRUST = 0.9
 
 END = np.uint64(0xE7D)
-SCORE_SCHEMA = ("row long, id long, held_out boolean, n_tokens long, n_known long, base double, "
-                "gain double, rare array<long>, rest array<long>")
-PAIR_SCHEMA = "pair long, before long, word long, n long"
+SCORE_SCHEMA = ("key long, check int, id long, held_out boolean, n_tokens long, n_known long, "
+                "base double, score double, rare array<long>")
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -71,224 +70,205 @@ def _shifted(values: np.ndarray, starts: np.ndarray, first) -> np.ndarray:
     return before
 
 
-def _pairs(tokens: np.ndarray, rows: np.ndarray, starts: np.ndarray, end_row: int
-           ) -> tuple[np.ndarray, np.ndarray]:
-    """Row of the token before each one (a text begins after an end) and the pair's key.
+def _pairs(tokens: np.ndarray, starts: np.ndarray, frequent: FrequentWords, blocks: int):
+    """The word before each token (a text begins after an end), the pair's key and its block.
 
-    The key holds both rows; if a word is not frequent, it is a hash with the sign bit set.
+    Pairs of a frequent first word are spread over all blocks. Those of a rare one stand in
+    one block with that word's own count.
     """
-    before = _shifted(rows, starts, end_row)
-    keys = (before.astype(np.uint64) << np.uint64(32)) | rows.astype(np.uint64)
-    rare = (before < 0) | (rows < 0)
-    keys[rare] = mix(mix(_shifted(tokens, starts, END)[rare]) + tokens[rare]) | np.uint64(1 << 63)
-    return before, keys
+    before = _shifted(tokens, starts, END)
+    row = frequent.find(before)
+    keys = mix(mix(before) + tokens)
+    return before, row, keys, mix(np.where(row < 0, before, keys)) % np.uint64(blocks)
 
 
-def _pair_counter(shared):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value
-        end_row = int(frequent.find(np.array([END]))[0])
+def _pair_sender(shared, blocks: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches):
             tokens, starts = _tokens(batch)
-            keys, at, counts = np.unique(_pairs(tokens, frequent.find(tokens), starts, end_row)[1],
-                                         return_index=True, return_counts=True)
-            keys, plain = keys.view(np.int64), keys.view(np.int64) >= 0
+            before, row, keys, block = _pairs(tokens, starts, shared.value, blocks)
+            keys, at, counts = np.unique(np.concatenate([keys, before[row < 0]]), return_index=True, return_counts=True)
+            block = np.concatenate([block, block[row < 0]])[at]
+            order = np.argsort(block, kind="stable")
+            cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+            filled = np.flatnonzero(np.diff(cuts))
+            keys, counts = keys[order], counts[order].astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(_shifted(tokens, starts, END)[at].view(np.int64), mask=plain),
-                 pa.array(tokens[at].view(np.int64), mask=plain), pa.array(counts)],
-                names=["pair", "before", "word", "n"])
-    return count
+                [pa.array(filled), *(pa.array([x[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary())
+                                     for x in (keys, counts))], names=["block", "keys", "counts"])
+    return send
 
 
-def _places(pairs: np.ndarray, level: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Block of each pair and its probes inside, for one level of the quantised count."""
-    step = mix(pairs ^ mix(np.full(1, level, np.uint64)))
-    probes = (step[:, None] + np.arange(PROBES, dtype=np.uint64) * ((step >> np.uint64(32)) | np.uint64(1))[:, None])
-    return mix(pairs) % np.uint64(blocks), (probes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(45)
+def _places(keys: np.ndarray, level: int, size: np.ndarray) -> np.ndarray:
+    """Where a key's bits for one level of its rounded count lie in a block of ``size`` bits."""
+    first = mix(keys ^ mix(np.full(1, level, np.uint64)))
+    step = first >> np.uint64(32) | np.uint64(1)
+    return ((first & np.uint64(0xFFFFFFFF))[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % size[:, None]
 
 
-def _block_finder(blocks: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = batch.column("pair").to_numpy(False).view(np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((mix(pairs) % np.uint64(blocks)).astype(np.int64)), batch.column("pair"),
-                 batch.column("level")], names=["block", "pair", "level"])
-    return find
-
-
-def _block_builder(blocks: int):
+def _block_builder(bits_per_key: int):
+    """Sum the counts of a block's keys and enter each key once for every step it reaches."""
     def build(table: pa.Table) -> pa.Table:
-        pairs, levels = table["pair"].to_numpy().view(np.uint64), table["level"].to_numpy()
-        bits = np.zeros(BLOCK_BITS, bool)
+        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
+        order = np.argsort(keys)
+        keys, sums = keys[order], np.concatenate([[0], np.cumsum(counts[order], dtype=np.int64)])
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        levels = np.searchsorted(STEPS, np.diff(sums[np.append(first, len(keys))]), "right")
+        keys = keys[first]
+        bits = np.zeros(-(-int(levels.sum()) * bits_per_key // 8) * 8, bool)
+        size = np.full(1, len(bits), np.uint64)
         for level in range(1, int(levels.max()) + 1):
-            bits[_places(pairs[levels >= level], level, blocks)[1]] = True
-        return pa.table({"block": table["block"][:1],
-                         "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+            bits[_places(keys[levels >= level], level, size)] = True
+        return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
     return build
 
 
 class PairModel:
-    """Everything a worker needs to score the frequent words of a text."""
+    """Some blocks of the filter with the counts of frequent words."""
 
-    def __init__(self, frequent: FrequentWords, tokens: int, kinds: int, floor: int,
-                 bits: np.ndarray, kept: np.ndarray):
-        self.frequent, self.floor, self.bits = frequent, floor, bits
+    def __init__(self, frequent: FrequentWords, tokens: int, kinds: int, blocks: int, first: int, bits: list[bytes]):
+        self.frequent, self.blocks, self.first = frequent, blocks, first
         self.total = tokens + kinds + 1
-        self.spare = 1 - TRUST * kept / np.maximum(frequent.counts, 1)
-
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """Quantised counts: probe level after level until one is absent."""
-        found, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 1
-        blocks = len(self.bits) // (BLOCK_BITS // 8)
-        while len(left) and blocks:
-            block, place = _places(pairs[left], level, blocks)
-            byte = self.bits[(block * np.uint64(BLOCK_BITS // 8))[:, None] + (place >> np.uint64(3))]
+        # Words outside the table, one unknown word among them, share what the others leave.
+        rare = kinds - len(frequent.counts) + 1
+        self.rare_chance = (self.total - frequent.counts.sum() - len(frequent.counts)) / rare / self.total
+        sizes = np.array([len(x) for x in bits], np.int64)
+        self.sizes, self.starts = sizes.astype(np.uint64) * np.uint64(8), np.cumsum(sizes) - sizes
+        self.bits = np.frombuffer(b"".join(bits), np.uint8)
+
+    def levels(self, keys: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """Steps that each key's count reaches: probe one after the other until one is absent."""
+        block = block.astype(np.int64) - self.first
+        found = np.zeros(len(keys), np.int64)
+        left = np.flatnonzero(self.sizes[block] > 0)
+        while len(left):
+            own = block[left]
+            place = _places(keys[left], int(found[left[0]]) + 1, self.sizes[own])
+            byte = self.bits[self.starts[own][:, None] + (place >> np.uint64(3)).astype(np.int64)]
             left = left[(byte >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1).all(1)]
-            found[left] = self.floor * 2.0 ** (level - 1)
-            level += 1
+            found[left] += 1
         return found
 
-
-def _weigher(shared):
-    """What a pair's count adds to its words' scores, as far as frequent words settle it.
-
-    The result still has to be divided by the counts of the words that are returned.
-    """
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        counts = model.frequent.counts
-        for batch in batches:
-            pairs = batch.column("pair").to_numpy(False)
-            before, word = (batch.column(k).fill_null(0).to_numpy(False) for k in ("before", "word"))
-            rare = pairs < 0
-            first = np.where(rare, model.frequent.find(before.view(np.uint64)), pairs >> 32)
-            second = np.where(rare, model.frequent.find(word.view(np.uint64)), pairs & 0xFFFFFFFF)
-            odds = TRUST * model.total * batch.column("n").to_numpy(False)
-            known = first >= 0
-            odds[known] /= counts[first[known]] * model.spare[first[known]]
-            odds[second >= 0] /= counts[second[second >= 0]] + 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("pair"), pa.array(before, mask=known), pa.array(word, mask=second >= 0),
-                 pa.array(odds)], names=["pair", "before", "word", "odds"])
-    return weigh
+    def chances(self, tokens: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens whose pairs are in these blocks, and their probabilities after the word before."""
+        before, row, keys, block = _pairs(tokens, starts, self.frequent, self.blocks)
+        own = np.flatnonzero((block >= self.first) & (block < self.first + len(self.sizes)))
+        _, at, back = np.unique(keys[own], return_index=True, return_inverse=True)
+        at = own[at]
+        pair = np.concatenate([[0], STEPS])[self.levels(keys[at], block[at])]
+        all_pairs, rare = np.zeros(len(at)), np.flatnonzero(row[at] < 0)
+        if len(self.frequent.counts):
+            all_pairs = self.frequent.counts[row[at]].astype(float)
+        # A rare word's count was rounded down: take the highest it can be.
+        level = self.levels(before[at[rare]], block[at[rare]])
+        all_pairs[rare] = np.where(level > 0, STEPS[level] - 1, 0)
+        seen = all_pairs > 0
+        after = np.where(seen, TRUST * pair / np.maximum(all_pairs, 1), 0)[back]
+        alone = np.full(len(own), self.rare_chance)
+        known = rows[own] >= 0
+        alone[known] = (self.frequent.counts[rows[own[known]]] + 1) / self.total
+        return own, after + np.where(seen, 1 - TRUST, 1.0)[back] * alone
+
+
+def _text_sums(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.array(np.add.reduceat(values, starts[:-1]))
 
 
 def _scorer(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         frequent = model.frequent
-        end_row = int(frequent.find(np.array([END]))[0])
         for batch in text_parts(batches):
             tokens, starts = _tokens(batch)
             rows = frequent.find(tokens)
-            before, keys = _pairs(tokens, rows, starts, end_row)
-            known = rows >= 0
-            single = np.where(known, (frequent.counts[rows] + 1) / model.total, 1.0) if len(
-                frequent.counts) else np.ones(len(rows))
-            gain = np.ones(len(rows))
-            after = before >= 0
-            gain[after] = model.spare[before[after]]
-            both = np.flatnonzero(after & known)
-            pairs, back = np.unique(keys[both], return_inverse=True)
-            found = model.counts(pairs)[back]
-            gain[both] += TRUST * found / frequent.counts[before[both]] / single[both]
-            rare, rest = ~known, np.ones(len(rows), bool)
-            rest[both] = found == 0
-            lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(some)])[starts].astype(np.int32),
-                                              pa.array(values[some].view(np.int64)))
-                     for some, values in ((rare, tokens), (rest, keys))]
+            known, base, logs = rows >= 0, np.zeros(len(rows)), np.zeros(len(rows))
+            base[known] = np.log10((frequent.counts[rows[known]] + 1) / model.total)
+            own, chances = model.chances(tokens, starts, rows)
+            logs[own] = np.log10(chances)
+            rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(~known)])[starts].astype(np.int32),
+                                            pa.array(tokens[~known].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("id"), batch.column("held_out"),
-                 pa.array(np.diff(starts)),
-                 pa.array(np.add.reduceat(known.astype(np.int64), starts[:-1])),
-                 pa.array(np.add.reduceat(np.log10(single), starts[:-1])),
-                 pa.array(np.add.reduceat(np.log10(np.maximum(gain, 1e-12)), starts[:-1])),
-                 *lists],
-                names=["row", "id", "held_out", "n_tokens", "n_known", "base", "gain", "rare", "rest"])
+                [*(batch.column(x) for x in ("key", "check", "id", "held_out")), pa.array(np.diff(starts)),
+                 _text_sums(known.astype(np.int64), starts), _text_sums(base, starts), _text_sums(logs, starts), rare],
+                names=["key", "check", "id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
     return score
 
 
+def _filter_parts(filters: DataFrame, blocks: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive blocks of the filter that fit in ``FILTER_BYTES``: the first one's number and their bits."""
+    sizes = dict(filters.select("block", F.octet_length("bits")).collect())
+    first = 0
+    while first < blocks:
+        end, size = first + 1, sizes.get(first, 0)
+        while end < blocks and size + sizes.get(end, 0) <= FILTER_BYTES:
+            size += sizes.get(end, 0)
+            end += 1
+        bits = {r.block: bytes(r.bits) for r in filters.where(F.col("block").between(first, end - 1)).toLocalIterator()}
+        yield first, [bits.get(k, b"") for k in range(first, end)]
+        first = end
+
+
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a model of the texts for which ``held_out`` is not true.
 
     Tokens are lower-cased words and an end per text. ``base_score`` is the sum of
-    log10((c + 1) / (N + V + 1)) with exact counts. ``score`` adds the word before:
-    P(w|v) = ``TRUST`` * c(v,w) / c(v) + rest(v) * P(w), where rest(v) is what the
-    counted pairs of v leave over, so the probabilities of all words add up to one.
+    log10((c + 1) / (N + V + 1)) with exact counts. ``score`` looks at the word before:
+    P(w|v) = ``TRUST`` * c(v,w) / c(v) + (1 - ``TRUST``) * P(w), or P(w) after unknown words.
 
-    Every pair of the training texts counts. Counts of frequent pairs are rounded down
-    to a floor times a power of two and kept in a Bloom filter: a pair is entered once
-    for each power it reaches, and a reader probes power after power. Words and pairs
-    below a fixed share of the corpus are not broadcast, which bounds both by
-    construction at any corpus size; their exact counts come from joins instead.
+    Every pair of the training texts is in a Bloom filter, which grows with them. Its count
+    is rounded down to a step, and it is entered once for each step up to that one; a reader
+    probes step after step. The filter is built and broadcast in parts of bounded size, and
+    each part scores the tokens whose pairs it holds. Counts of the most frequent words are
+    broadcast too. In ``score``, all other words share one P(w), and their counts before
+    other words come from the filter; in ``base_score``, they come from a join.
 
     Null texts are empty: they consist of the end token. Rows with a null or repeated
     id are scored like any other.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    text = F.col(text_col).cast("string")
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
+                       F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       F.xxhash64(text).alias("key"), F.hash(text).alias("check"))
     training = docs.where("not held_out").select("text")
     words = written(training.mapInArrow(_count_words, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = FrequentWords(words.where(F.col("n") * FREQUENT_WORDS >= tokens).toArrow())
+    fitting, power = 0, 62
+    for size, count in words.groupBy(F.floor(F.log2("n") + 1e-12).alias("size")).count().orderBy(F.desc("size")).collect():
+        fitting += count
+        if fitting > FREQUENT_WORDS:
+            break
+        power = size
+    frequent = FrequentWords(words.where(F.col("n") >= 1 << power).toArrow())
     shared = spark.sparkContext.broadcast(frequent)
-
-    floor = max(1, -(-tokens // FREQUENT_PAIRS))
-    counted = written(training.mapInArrow(_pair_counter(shared), PAIR_SCHEMA).groupBy("pair").agg(
-        F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n")), "pairs")
-    filtered = (F.col("pair") >= 0) & (F.col("n") >= floor)
-    pairs = counted.where(filtered).withColumn(
-        "level", (F.floor(F.log2(F.col("n") / floor) + 1e-9) + 1).cast("int")).select("pair", "n", "level")
-    # Each occurrence of a word begins one pair, so only rounding makes its pairs add up to less.
-    kept = frequent.counts.astype(float)
-    sums = pairs.groupBy(F.shiftright("pair", 32).alias("row")).agg(
-        F.sum(F.col("n") - floor * F.pow(F.lit(2.0), F.col("level") - 1)).alias("n")).toArrow()
-    kept[sums["row"].to_numpy()] -= sums["n"].to_numpy()
-    entries = pairs.agg(F.sum("level")).first()[0] or 0
-    blocks = -(-entries * FILTER_BITS_PER_KEY // BLOCK_BITS)
-    bits = np.zeros(blocks * BLOCK_BITS // 8, np.uint8)
-    if blocks:
-        built = (pairs.mapInArrow(_block_finder(blocks), "block long, pair long, level int")
-                 .groupBy("block").applyInArrow(_block_builder(blocks), "block long, bits binary").toArrow())
-        for block, own in zip(built["block"].to_pylist(), built["bits"], strict=True):
-            at = block * BLOCK_BITS // 8
-            bits[at:at + BLOCK_BITS // 8] = np.frombuffer(own.as_buffer(), np.uint8)
-    model = spark.sparkContext.broadcast(PairModel(frequent, tokens, kinds, floor, bits, kept))
-
-    scored = written(docs.withColumn("row", F.monotonically_increasing_id())
-                     .mapInArrow(_scorer(model), SCORE_SCHEMA), "scores")
-    # Words too rare for the broadcast table: each has few occurrences, so no key is hot.
+    blocks = -(-tokens // BLOCK_TOKENS) or 1
+    filters = written(training.mapInArrow(_pair_sender(shared, blocks), "block long, keys binary, counts binary")
+                      .groupBy("block").applyInArrow(_block_builder(FILTER_BITS_PER_KEY), "block long, bits binary"), "filter")
+
+    scored, texts = None, ["key", "check"]
+    for first, bits in _filter_parts(filters, blocks):
+        model = spark.sparkContext.broadcast(PairModel(frequent, tokens, kinds, blocks, first, bits))
+        part = written(docs.mapInArrow(_scorer(model), SCORE_SCHEMA), "scores")
+        model.unpersist()
+        if scored is None:
+            scored = part.withColumn("row", F.monotonically_increasing_id())
+        else:  # equal texts have equal scores, so parts meet by text
+            more = part.groupBy(*texts).agg(F.first("score").alias("more"))
+            scored = scored.join(more, texts).withColumn("score", F.col("score") + F.col("more")).drop("more")
+
+    # Words outside the table have few occurrences each, so no key is hot.
     total = F.lit(float(tokens + kinds + 1))
     rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word")
             .agg(F.count("*").alias("times")).join(words, "word", "left").groupBy("row").agg(
                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / total)).alias("rare_base"),
                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")))
-    # Pairs outside the filter. A frequent word's place in a join is taken by the pair's hash,
-    # which finds nothing and spreads the rows.
-    weighed = counted.where(~filtered).mapInArrow(
-        _weigher(model), "pair long, before long, word long, odds double")
-    with_rare = (weighed.where("pair < 0")
-                 .select("pair", "odds", F.coalesce("before", "pair").alias("before"),
-                         F.coalesce("word", "pair").alias("word"))
-                 .join(words.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before", "left")
-                 .join(words, "word", "left")
-                 .select("pair", F.col("odds") / F.coalesce(F.col("n_before") * (1 - TRUST), F.lit(1.0))
-                         / F.coalesce(F.col("n") + 1, F.lit(1))))
-    rest = (scored.select("row", F.explode("rest").alias("pair"))
-            .join(weighed.where("pair >= 0").select("pair", "odds").union(with_rare), "pair")
-            .groupBy("row").agg(F.sum(F.log10(1 + F.col("odds"))).alias("rest_gain")))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    # A text's words are also the words before its words, so each known rare one leaves its rest once.
-    gain = (F.col("gain") + F.coalesce("rest_gain", F.lit(0.0))
-            + math.log10(1 - TRUST) * F.coalesce("rare_known", F.lit(0)))
-    return scored.join(rare, "row", "left").join(rest, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + gain).alias("score"))
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,9 +44,8 @@ def test_scores_equal_those_of_exact_pair_counts(spark, monkeypatch, frequent, p
     counts = Counter(t for i in own if i % 7 != 2 for t in own[i])
     pairs = Counter(p for i in own if i % 7 != 2 for p in zip([None, *own[i]], own[i]))
     total = sum(counts.values()) + len(counts) + 1
-    least = min(n for n in (1 << k for k in range(30)) if sum(c >= n for c in counts.values()) <= frequent)
     steps = sorted({1 << k for k in range(20)} | {3 << k for k in range(20)})
-    table = {w for w, c in counts.items() if c >= least}
+    table = {w for w, c in counts.items() if c * frequent >= counts.total()}
     shared = (total - sum(counts[w] + 1 for w in table)) / (len(counts) - len(table) + 1) / total
 
     def chance(before, word):

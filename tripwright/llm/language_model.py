@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripwright.llm.storage import written
 from tripwright.llm.words import mix, text_parts, word_hashes
 
-#: Counts of the most frequent words are broadcast, of so many at most.
+#: A word is frequent if it makes up at least 1 in so many tokens, so there are no more such words.
 FREQUENT_WORDS = 2_000_000
 #: The filter is built in blocks, each from the pairs of about so many tokens. Texts are scored
 #: with as many blocks at a time as fit in so many bytes.
@@ -219,7 +219,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     Every pair of the training texts is in a Bloom filter, which grows with them. Its count
     is rounded down to a step, and it is entered once for each step up to that one; a reader
     probes step after step. The filter is built and broadcast in parts of bounded size, and
-    each part scores the tokens whose pairs it holds. Counts of the most frequent words are
+    each part scores the tokens whose pairs it holds. Counts of frequent words are
     broadcast too. In ``score``, all other words share one P(w), and their counts before
     other words come from the filter; in ``base_score``, they come from a join.
 
@@ -235,13 +235,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     words = written(training.mapInArrow(_count_words, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    fitting, power = 0, 62
-    for size, count in words.groupBy(F.floor(F.log2("n") + 1e-12).alias("size")).count().orderBy(F.desc("size")).collect():
-        fitting += count
-        if fitting > FREQUENT_WORDS:
-            break
-        power = size
-    frequent = FrequentWords(words.where(F.col("n") >= 1 << power).toArrow())
+    frequent = FrequentWords(words.where(F.col("n") * FREQUENT_WORDS >= tokens).toArrow())
     shared = spark.sparkContext.broadcast(frequent)
     blocks = -(-tokens // BLOCK_TOKENS) or 1
     filters = written(training.mapInArrow(_pair_sender(shared, blocks), "block long, keys binary, counts binary")

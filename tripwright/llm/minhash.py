@@ -194,8 +194,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())
     found = written(_confirmed(pairs, sets, percent), "links")
 
-    # The smallest hub that a member is linked with stands for its component so far.
-    labels = found.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
+    # Members of one hub are two links apart, so they see the same smallest id there.
+    both = found.union(found.select("b", "a"))
+    least = both.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m")).select("b", F.least("b", "m").alias("m"))
+    labels = both.join(least, "b").groupBy(F.col("a").alias("id")).agg(F.min("m").alias("component"))
     labelled = written(members.where(F.col("size") > HUBS).join(labels, "id", "left")
                        .withColumn("component", F.coalesce("component", "id")), "labelled")
     mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))

@@ -22,6 +22,8 @@ HUBS = 4
 BLOCK_ROWS = 1500
 #: A hub's candidates are dealt over so many tasks.
 HUB_SALTS = 8
+#: Only texts that share a bucket are compared; a filter of so many bits finds them without a join.
+FILTER_SLOTS = 1 << 27
 
 SKETCH_SCHEMA = "id long, n_shingles long, digest binary, bands array<long>"
 
@@ -69,11 +71,27 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_shingles", "digest", "bands"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_parts(batches):
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([s.tobytes() for s in _sets(batch)], pa.binary())],
-            names=["id", "shingles"])
+def _slots(ids: DataFrame) -> np.ndarray:
+    """A filter of the column ``slot``: bit k is set if k occurs. Its size is fixed."""
+    bits = np.zeros(FILTER_SLOTS // 8, np.uint8)
+    part, position = F.shiftright("slot", 15), F.col("slot").bitwiseAND((1 << 15) - 1)
+    for own, found in (ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(position))
+                       .toLocalIterator()):
+        bits[own << 12:own + 1 << 12] = np.frombuffer(found, np.uint8)
+    return bits
+
+
+def _set_reader(shared):
+    """Shingle sets of the texts whose slot is in the filter."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in text_parts(batches):
+            slot = batch.column("slot").to_numpy(False)
+            batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([s.tobytes() for s in _sets(batch)], pa.binary())],
+                names=["id", "shingles"])
+    return read
 
 
 def _confirmer(percent: int):
@@ -182,8 +200,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = member.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(member.join(shared, "bucket"), "buckets")
     links = same.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    sets = written(docs.join(members.select("id").distinct(), "id", "left_semi")
-                   .mapInArrow(_shingle_sets, "id long, shingles binary"), "sets")
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
+    shared = docs.sparkSession.sparkContext.broadcast(_slots(members.select(slot)))
+    sets = written(docs.select("id", "text", slot).mapInArrow(_set_reader(shared), "id long, shingles binary"), "sets")
+    shared.unpersist()
 
     # Hubs have the smallest hashes, so a group has mostly the same ones in all its buckets.
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id"), "id"))

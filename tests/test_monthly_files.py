@@ -35,3 +35,16 @@ def test_good_files_load_and_every_file_has_a_status(spark, tmp_path):
     with pytest.raises(IngestError, match="2025-04.parquet .unreadable.*2025-05.parquet .missing"):
         ingest_monthly_files(wh, str(tmp_path), "2025-01-01", "2025-05-31", ["yellow"], strict=True)
     assert wh.read(RAW_TRIPS).count() == 3
+
+
+def test_values_of_the_wrong_kind_spoil_only_their_own_file(spark, tmp_path):
+    # Made-up files: numbers as text, text that is no number, and two columns that mean the same.
+    rows = "SELECT timestamp_ntz'2025-0{0}-05 10:00:00' tpep_pickup_datetime, {1}"
+    for month, columns in ((1, "'7' VendorID, 2.5D fare_amount"), (2, "'seven' VendorID, 2.5D fare_amount"),
+                           (3, "7.0D VendorID, '2.5' fare_amount"), (4, "7 VendorID, 8 vendor_id"), (5, "1e300D VendorID")):
+        spark.sql(rows.format(month, columns)).write.parquet(f"{tmp_path}/yellow_tripdata_2025-0{month}.parquet")
+    wh = Warehouse.fresh(spark, "misfits")
+    got = ingest_monthly_files(wh, str(tmp_path), "2025-01-01", "2025-05-31", ["yellow"]).collect()
+    assert {r.file_month.month: (r.status, r.rows_kept) for r in got} == {
+        1: ("loaded", 1), 2: ("unreadable", None), 3: ("loaded", 1), 4: ("unreadable", None), 5: ("unreadable", None)}
+    assert [(r.vendor_id, r.fare_amount) for r in wh.read(RAW_TRIPS).collect()] == [(7, 2.5)] * 2

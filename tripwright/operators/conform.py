@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tripwright.functions.time import ts_literal
 from tripwright.schemas import DROPOFF_COLUMN, PICKUP_COLUMN, RAW_SCHEMA, SOURCE_RENAMES
@@ -44,6 +45,34 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return out
 
 
+def _raw_sources(df: DataFrame, taxi_type: str) -> dict[str, str]:
+    """The landed column behind each column of the raw schema, where there is one."""
+    renames = {
+        PICKUP_COLUMN.get(taxi_type, "tpep_pickup_datetime"): "tpep_pickup_datetime",
+        DROPOFF_COLUMN.get(taxi_type, "tpep_dropoff_datetime"): "tpep_dropoff_datetime",
+    }
+    return {renames.get(src.lower(), dst): src for src, dst in snake_case_names(df.columns).items()}
+
+
+def misfit_values(df: DataFrame, taxi_type: str) -> Column | None:
+    """Whether a landed row holds a value that its raw column's type cannot take.
+
+    None if no landed column has a type for which that can happen.
+    """
+    found = None
+    for name, source in _raw_sources(df, taxi_type).items():
+        wanted = next((f.dataType for f in RAW_SCHEMA.fields if f.name == name), None)
+        have = df.schema[source].dataType
+        if wanted is None or name == "taxi_type" or have == wanted or isinstance(wanted, StringType):
+            continue
+        if isinstance(have, IntegralType) and isinstance(wanted, NumericType):
+            continue
+        value = F.col(f"`{source}`")
+        misfit = value.isNotNull() & value.try_cast(wanted).isNull()
+        found = misfit if found is None else found | misfit
+    return found
+
+
 def conform_raw(
     df: DataFrame,
     taxi_type: str,
@@ -58,12 +87,7 @@ def conform_raw(
     ``extracted_at`` is given, it replaces the landed load time on every row.
     """
     taxi_type = taxi_type.strip().lower()
-    renames = {
-        PICKUP_COLUMN.get(taxi_type, "tpep_pickup_datetime"): "tpep_pickup_datetime",
-        DROPOFF_COLUMN.get(taxi_type, "tpep_dropoff_datetime"): "tpep_dropoff_datetime",
-    }
-    mapping = snake_case_names(df.columns)
-    by_target = {renames.get(src.lower(), dst): src for src, dst in mapping.items()}
+    by_target = _raw_sources(df, taxi_type)
     cols = []
     for field in RAW_SCHEMA.fields:
         name = field.name

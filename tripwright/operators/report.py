@@ -91,6 +91,23 @@ def monthly_zone_report(staged: DataFrame, start=None, end=None, ordered: bool =
     return out
 
 
+def compare_editions(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Trips and money per pickup month and zone name in two stagings of the same window.
+
+    Groups that only the first edition has do not appear. A group that it lacks has no
+    first trips and a NULL first total.
+    """
+    month = month_start("pickup_datetime").alias("pickup_month")
+    both = (first.select(month, "pickup_zone", F.col("total_amount").alias("first_total"),
+                         F.lit(None).cast("double").alias("final_total"), F.lit(False).alias("is_final"))
+            .unionByName(final.select(month, "pickup_zone", F.lit(None).cast("double").alias("first_total"),
+                                      F.col("total_amount").alias("final_total"), F.lit(True).alias("is_final"))))
+    return both.groupBy("pickup_month", "pickup_zone").agg(
+        F.count_if(~F.col("is_final")).alias("first_trips"), F.count_if("is_final").alias("final_trips"),
+        exact_sum("first_total").alias("first_total_amount"),
+        exact_sum("final_total").alias("final_total_amount")).where("final_trips > 0")
+
+
 def daily_payment_report(staged: DataFrame) -> DataFrame:
     """Trips and money per pickup date, taxi type and payment code.
 

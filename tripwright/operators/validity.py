@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +66,14 @@ def valid_trips(df: DataFrame, start, end, pickup: str = "tpep_pickup_datetime",
 
 
 def reject_reason(start, end, pickup: str = "tpep_pickup_datetime",
-                  dropoff: str = "tpep_dropoff_datetime") -> Column:
-    """Name of the first rule a row breaks, or NULL when it is valid."""
+                  dropoff: str = "tpep_dropoff_datetime",
+                  further: Sequence[tuple[str, Column]] = ()) -> Column:
+    """Name of the first rule a row breaks, or NULL when it is valid.
+
+    ``further`` rules, as names and conditions that must hold, come after the standard ones.
+    """
     checks = [("outside_window", in_window(pickup, start, end))]
-    checks += list(_rule_columns(pickup, dropoff).items())
+    checks += [*_rule_columns(pickup, dropoff).items(), *further]
     expr = None
     for name, ok in checks:
         failed = ~F.coalesce(ok, F.lit(False))

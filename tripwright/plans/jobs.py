@@ -114,6 +114,11 @@ def load_zone_lookup(wh: Warehouse, path: str) -> DataFrame:
                         zone_lookup_checks())
 
 
+def replace_zone_lookup(wh: Warehouse, zones: DataFrame) -> DataFrame:
+    """As :func:`load_zone_lookup`, from rows that do not come from the stored lookup."""
+    return _load_lookup(wh, ZONE_LOOKUP, zones, zone_lookup_checks())
+
+
 def load_lookups(wh: Warehouse, sources: Sources) -> None:
     load_payment_lookup(wh, sources.payment_seed)
     load_zone_lookup(wh, sources.zone_seed)

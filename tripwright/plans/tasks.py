@@ -29,7 +29,7 @@ from tripwright.operators.enrich import label_trips
 from tripwright.operators.validity import filter_inclusive_days, rejected_trips, valid_trips
 from tripwright.plans import jobs
 from tripwright.plans.jobs import Sources
-from tripwright.schemas import FARE_TRIP_KEY, RAW_TRIP_KEY, STAGED_TRIP_KEY, TAXI_TYPES
+from tripwright.schemas import FARE_TRIP_KEY, PICKUP_COLUMN, RAW_TRIP_KEY, STAGED_TRIP_KEY, TAXI_TYPES
 from tripwright.sinks.tables import (
     PAYMENT_LOOKUP,
     RAW_TRIPS,
@@ -73,6 +73,20 @@ def all_raw_trips(spark: SparkSession, folder: str, taxi_types: Sequence[str] =
     return out
 
 
+def punctual_raw_trips(spark: SparkSession, folder: str, taxi_types: Sequence[str] = BOTH) -> DataFrame:
+    """Landed rows whose file is that of their pickup month or an earlier one."""
+    files = _table(spark, folder, "landing_files").select("file_name", "file_month")
+    out = None
+    for taxi_type in taxi_types:
+        rows = _table(spark, folder, f"{taxi_type}_trips")
+        pickup = F.trunc(F.to_date(PICKUP_COLUMN[taxi_type]), "MM")
+        rows = rows.join(files, (F.col("source_file") == F.col("file_name")) & (F.col("file_month") <= pickup),
+                         "left_semi")
+        rows = conform.conform_raw(rows, taxi_type)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def staged_trips(spark: SparkSession, folder: str, start=START, end=END,
                  taxi_types: Sequence[str] = BOTH, keep_taxi_type: bool = False) -> DataFrame:
     """Staging of every landed row of the given types over [start, end), not stored."""
@@ -299,6 +313,13 @@ def lookup_match_audit(spark, folder) -> DataFrame:
     return audits.lookup_match_audit(_landed(spark, folder), zones, payments)
 
 
+def report_revisions(spark, folder, start=START, end=END) -> DataFrame:
+    """How files that landed after a month's own file revised the month and zone report."""
+    zones, payments = _lookups(spark, folder)
+    first = stage.stage_trips(punctual_raw_trips(spark, folder), zones, payments, start, end)
+    return reports.compare_editions(first, staged_trips(spark, folder, start, end))
+
+
 def shared_zone_names(spark, folder) -> DataFrame:
     return audits.shared_zone_names(_lookups(spark, folder)[0])
 

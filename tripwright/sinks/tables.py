@@ -58,6 +58,7 @@ from tripwright.schemas import (
     RAW_SCHEMA,
     REPORT_SCHEMA,
     STAGED_SCHEMA,
+    STAGED_TRIP_KEY,
     ZONE_SCHEMA,
 )
 
@@ -146,6 +147,19 @@ REJECTED_TRIPS = TableSpec(
     "quarantine", "rejected_trips",
     StructType(RAW_SCHEMA.fields + [StructField("reject_reason", StringType())]),
 )
+#: Rejected trips of the last staging of each day, replaced together with the staged ones.
+QUARANTINED_TRIPS = TableSpec("quarantine", "trips", REJECTED_TRIPS.schema, "pickup_date",
+                              "tpep_pickup_datetime")
+MOVED_TRIPS = TableSpec(
+    "quarantine", "moved_trips",
+    StructType([
+        *(STAGED_SCHEMA[c] for c in STAGED_TRIP_KEY),
+        StructField("moved_to", StringType()),
+        StructField("reject_reason", StringType()),
+        STAGED_SCHEMA["pickup_zone"],
+        STAGED_SCHEMA["total_amount"],
+    ]),
+)
 BACKFILL_PROGRESS = TableSpec(
     "control", "backfill_progress",
     StructType([

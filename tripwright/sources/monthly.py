@@ -1,15 +1,16 @@
 """Monthly trip files as they are published: one Parquet file per taxi type and month.
 
 Columns differ between such files in name case, type and presence, so each file
-is read with its own schema and conformed on its own. A file that is missing or
-cannot be read is reported and does not affect the others.
+is read with its own schema and conformed on its own. A file that is missing, cannot
+be read or holds values of the wrong kind is reported and does not affect the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.functions.time import months_between_dates, to_date, to_datetime, ts_literal
-from tripwright.operators.conform import conform_raw, empty_raw
+from tripwright.operators.conform import ColumnNameCollision, conform_raw, empty_raw, misfit_values
 from tripwright.sources.landed import normalize_taxi_types
 
 
@@ -38,10 +39,12 @@ def open_monthly_files(spark: SparkSession, folder: str, start_date, end_date,
     """The file of each type and each month that the inclusive date range touches.
 
     ``rows`` are conformed to the raw schema. ``run_ts`` is the load time of files that
-    store none. Only file footers are read here, a few per month.
+    store none. Only footers are read of files whose column types fit. Files with other
+    types, such as text where numbers belong, are searched for values that do not convert;
+    one such value makes the file ``unreadable``, as do two columns of one name.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    files = []
+    files, doubtful = [], []
     for taxi_type in normalize_taxi_types(taxi_types):
         for month in months_between_dates(to_date(start_date), to_date(end_date)):
             name = f"{taxi_type}_tripdata_{month:%Y-%m}.parquet"
@@ -56,8 +59,17 @@ def open_monthly_files(spark: SparkSession, folder: str, start_date, end_date,
                 files.append(MonthlyFile(name, taxi_type, month, "unreadable"))
             else:
                 stamped = "extracted_at" in map(str.lower, landed.columns)
-                rows = conform_raw(landed, taxi_type, None if stamped else run_ts)
+                try:
+                    rows, misfit = conform_raw(landed, taxi_type, None if stamped else run_ts), misfit_values(landed, taxi_type)
+                except ColumnNameCollision:
+                    files.append(MonthlyFile(name, taxi_type, month, "unreadable"))
+                    continue
+                if misfit is not None:
+                    doubtful.append(landed.where(misfit).limit(1).select(F.lit(name).alias("file_name")))
                 files.append(MonthlyFile(name, taxi_type, month, "readable", rows))
+    if doubtful:
+        bad = {r.file_name for r in reduce(DataFrame.union, doubtful).collect()}  # a row per file at most
+        files = [replace(f, status="unreadable", rows=None) if f.name in bad else f for f in files]
     return files
 
 

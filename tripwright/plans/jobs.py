@@ -44,6 +44,7 @@ from tripwright.sinks.tables import (
     FILE_STATUS,
     PAYMENT_LOOKUP,
     RAW_TRIPS,
+    REJECTED_REQUESTS,
     REJECTED_TRIPS,
     STAGED_TRIPS,
     TRIP_REPORT,
@@ -425,6 +426,12 @@ def _pickup_months_of_file_month(wh: Warehouse, sources: Sources, month: dt.date
 
 # Run requests, corrections, ad hoc SQL -------------------------------------------------
 
+def quarantine_requests(wh: Warehouse, parsed: DataFrame) -> None:
+    """Store the parsed requests that cannot run, each with its reason."""
+    invalid = parsed.where("not is_valid").withColumn("rejected_at", ts_literal(_now()))
+    wh.append(REJECTED_REQUESTS, invalid)
+
+
 def replay_requests(wh: Warehouse, sources: Sources, parsed: DataFrame) -> None:
     """Apply valid parsed run requests in ``requested_at`` order, ties by ``run_id``.
 

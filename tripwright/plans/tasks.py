@@ -328,12 +328,19 @@ def correction_key_conflicts(spark, folder) -> DataFrame:
     return audits.correction_key_conflicts(_table(spark, folder, "trip_corrections"))
 
 
-def parse_run_requests(spark, folder) -> DataFrame:
+def _parsed_requests(spark, folder) -> DataFrame:
     return requests.parse_run_requests(_table(spark, folder, "run_requests"))
 
 
+def parse_run_requests(spark, folder, wh: Warehouse | None = None) -> DataFrame:
+    """Parse all run requests; those that cannot run are stored in quarantine."""
+    parsed = _parsed_requests(spark, folder)
+    jobs.quarantine_requests(wh or Warehouse.fresh(spark, "requests"), parsed)
+    return parsed
+
+
 def run_file_manifest(spark, folder) -> DataFrame:
-    return requests.run_file_manifest(parse_run_requests(spark, folder))
+    return requests.run_file_manifest(_parsed_requests(spark, folder))
 
 
 def table_row_counts(spark, folder, start=START, end=END) -> DataFrame:
@@ -516,7 +523,7 @@ def run_request_replay(spark, folder) -> DataFrame:
     """Apply every valid run request in order to empty tables; return staged trips."""
     wh = _warehouse(spark, folder, "replay")
     jobs.replay_requests(wh, Sources.in_folder(folder),
-                         parse_run_requests(spark, folder).join(
+                         _parsed_requests(spark, folder).join(
                              _table(spark, folder, "run_requests").select("run_id",
                                                                           "requested_at"),
                              "run_id"))

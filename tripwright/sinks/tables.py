@@ -160,6 +160,14 @@ MOVED_TRIPS = TableSpec(
         STAGED_SCHEMA["total_amount"],
     ]),
 )
+REJECTED_REQUESTS = TableSpec(
+    "quarantine", "run_requests",
+    StructType([
+        StructField("run_id", LongType()),
+        StructField("reason", StringType()),
+        StructField("rejected_at", TimestampNTZType()),
+    ]),
+)
 BACKFILL_PROGRESS = TableSpec(
     "control", "backfill_progress",
     StructType([

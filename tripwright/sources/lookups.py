@@ -25,6 +25,7 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("mode", "FAILFAST")
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
+            .option("escape", '"')
             .csv(path)
         )
     df = spark.read.parquet(path)

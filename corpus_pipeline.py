@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept, works on all of them and
 is written as Parquet to shared storage, so a failed stage restarts from its input.
+
+``doc_id`` names a document: rows that repeat one stay or go together, and a row without
+one is never dropped for what another row holds. Null texts count as empty. Empty tables
+pass through all stages.
 """
 
 from __future__ import annotations
@@ -46,8 +50,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place the tokens of the remaining documents in training sequences."""
-    return pack_documents(docs)
+    """Place the tokens of all documents that still have text in training sequences."""
+    return pack_documents(docs.where("text <> ''"))
 
 
 STAGES = [

@@ -72,3 +72,10 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a", 1), (1, None, 1), (1, None, 1)], "doc_id long, text string, length int")
     assert [r.length for r in pack_documents(docs).orderBy("length").collect()] == [1, 1, 2]
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_a_million_spaces_are_encoded(spark):
+    value = "a" + " " * 1_000_000 + "b"
+    got = pack_documents(spark.createDataFrame([(1, value)], "doc_id long, text string")).orderBy("piece").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert [x for r in got for x in r.ids] == [*tokenizer.encode(value, add_special_tokens=False).ids, 0]

@@ -29,9 +29,27 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
     assert all(len(r.ids) == r.length for r in packed)
     kept = {r.doc_id for r in packed}
     assert len([i for i in kept if 400 <= i < 700]) <= 6 and len([i for i in kept if i < 400]) >= 392
-    assert 1000 not in kept and 1001 not in kept and {1002, 1003} <= kept
+    assert 1004 not in kept and 1000 not in kept and 1001 not in kept and {1002, 1003} <= kept
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     single = {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()}
     assert 1 in single and 1005 not in single
     cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()}
     assert passage not in cut[1002] and cut[1002].startswith(text(8032, 50)) and cut[5] == texts[5]
+
+
+def test_odd_rows_and_empty_tables(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    same = text(3, 60)
+    rows = [(1, same, "en", "a", 1), (1, same, "en", "a", 1), (None, same, None, None, None), (2, same, "en", "b", 1),
+            (None, None, None, None, None), (3, text(4, 60), "en", "a", 1), (4, "", "en", "a", 0)]
+    none = spark.createDataFrame([], schema)
+    none.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("b", text(4, 60))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    docs = spark.createDataFrame(rows, schema)
+    ids = lambda stage: sorted(r.doc_id or 0 for r in stage(spark, docs, str(tmp_path)).collect())
+    assert ids(corpus_pipeline.keep_one_of_each) == [0, 0, 1, 1, 3, 4]
+    assert ids(corpus_pipeline.drop_benchmark_texts) == [0, 0, 1, 1, 2, 4]
+    assert ids(corpus_pipeline.cut_repeated_passages) == [0, 0, 1, 1, 2, 3, 4]
+    assert ids(corpus_pipeline.pack) == [0, 1, 1, 2, 3]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripwright.llm.storage import written
-from tripwright.llm.tokens import load_encoding
+from tripwright.llm.tokens import Encoder
 from tripwright.llm.words import text_parts
 
 CAPACITY = 2048
@@ -31,12 +31,12 @@ def _cutter(folder: str, capacity: int, end_id: int):
     ``nth`` numbers the pieces of equal length within a task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end = load_encoding(folder), np.uint32(end_id).tobytes()
+        encoder, end = Encoder(folder), np.uint32(end_id).tobytes()
         seen = [0] * (capacity + 1)
         for batch in text_parts(batches):
             rows, ids = [], []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                ids += [encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes(), end]
+                ids += [encoder.ids(text.as_py() or "").tobytes(), end]
                 n = len(ids[-2]) // 4 + 1
                 start, stop = 0, (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):

@@ -77,6 +77,7 @@ def conform_raw(
     df: DataFrame,
     taxi_type: str,
     extracted_at: dt.datetime | None = None,
+    keep: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Cast one taxi type's landed rows to the raw schema.
 
@@ -85,6 +86,7 @@ def conform_raw(
     fee) are NULL; source-only columns (``ehail_fee``, ``trip_type``,
     ``source_file``) are dropped; ``taxi_type`` is added. When
     ``extracted_at`` is given, it replaces the landed load time on every row.
+    ``keep`` adds columns computed from the landed ones, by name.
     """
     taxi_type = taxi_type.strip().lower()
     by_target = _raw_sources(df, taxi_type)
@@ -99,7 +101,7 @@ def conform_raw(
             cols.append(F.col(f"`{by_target[name]}`").cast(field.dataType).alias(name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(name))
-    return df.select(cols)
+    return df.select(*cols, *(value.alias(name) for name, value in (keep or {}).items()))
 
 
 def stamp_load(df: DataFrame, taxi_type: str, run_ts: dt.datetime) -> DataFrame:

@@ -41,7 +41,9 @@ from tripwright.operators.validity import rejected_trips
 from tripwright.sinks.tables import (
     BACKFILL_PROGRESS,
     CHECK_RESULTS,
+    FETCH_STATUS,
     FILE_STATUS,
+    LOAD_COLUMN,
     PAYMENT_LOOKUP,
     RAW_TRIPS,
     REJECTED_REQUESTS,
@@ -61,7 +63,8 @@ from tripwright.sources.landed import (
     normalize_taxi_types,
 )
 from tripwright.sources.lookups import read_payment_lookup, read_zone_lookup
-from tripwright.sources.monthly import in_days, monthly_file_status, monthly_rows, open_monthly_files
+from tripwright.sources.monthly import in_days, monthly_file_status, open_monthly_files, store_sound_files
+from tripwright.sources.remote import fetch_files
 
 
 @dataclass(frozen=True)
@@ -142,12 +145,18 @@ def ingest(
     strict: bool = False,
     full_refresh: bool = False,
     file_months: tuple | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
-    """Append (or, with ``full_refresh``, rebuild) raw trips of an inclusive date range."""
+    """Append (or, with ``full_refresh``, rebuild) raw trips of an inclusive date range.
+
+    A load that is named by ``load_id`` replaces its own earlier rows when it is repeated.
+    """
     batch = ingest_trips(wh.spark, landing, start_date, end_date, taxi_types, strict=strict,
                          file_months=file_months)
     if full_refresh:
         wh.full_refresh(RAW_TRIPS, batch)
+    elif load_id is not None:
+        wh.replace_loads(RAW_TRIPS, batch.withColumn(LOAD_COLUMN, F.lit(load_id)), [load_id])
     else:
         wh.append(RAW_TRIPS, batch)
     first, last = file_months or (start_date, end_date)
@@ -176,12 +185,33 @@ def ingest_monthly_files(wh: Warehouse, folder: str, start_date, end_date,
     bad = [f"{f.name} ({f.status})" for f in files if f.rows is None]
     if strict and bad:
         raise IngestError("strict ingest refused; files not loadable: " + ", ".join(bad))
-    rows = monthly_rows(wh.spark, files)
-    wh.append(RAW_TRIPS, rows if all_rows else rows.where(in_days(start_date, end_date)))
+    files = store_sound_files(wh.spark, files, lambda rows: wh.append(
+        RAW_TRIPS, rows if all_rows else rows.where(in_days(start_date, end_date))))
     store_file_status(wh, monthly_file_status(wh.spark, files, start_date, end_date))
     return wh.read(FILE_STATUS)
 
 
+def ingest_remote_files(wh: Warehouse, files: DataFrame, taxi_types: Sequence[str] = tuple(TAXI_TYPES)) -> DataFrame:
+    """Fetch files by URL, store the sound ones in raw trips and what became of each file.
+
+    ``files`` has ``file_id``, ``file_name``, ``taxi_type``, ``file_month`` and ``url``.
+    Each file is a load of its own, so fetching it again replaces its rows. The fetched
+    rows are written once before they are stored: no file is downloaded twice.
+    Returns the stored status of all fetches.
+    """
+    now = _now()
+    for taxi_type in normalize_taxi_types(taxi_types):
+        with wh.scratch(fetch_files(files, taxi_type, now)) as fetched:
+            found = fetched.where("status is not null").select("file_id", "status", "rows_loaded")
+            loads = [f"file {r.file_id}" for r in found.where("status = 'loaded'").collect()]  # one per file
+            rows = fetched.where("status is null")
+            if loads:
+                load = F.format_string("file %d", "file_id")
+                wh.replace_loads(RAW_TRIPS, conform_raw(rows, taxi_type, keep={LOAD_COLUMN: load}), loads)
+            wh.append(FETCH_STATUS, files.join(found, "file_id").withColumn("fetched_at", ts_literal(now)))
+    return wh.read(FETCH_STATUS)
+
+
 # Staging -------------------------------------------------------------------
 
 def staged_window(wh: Warehouse, start, end, taxi_types: Sequence[str] | None = None,
@@ -358,9 +388,10 @@ def monthly_backfill(
     backfill range, restage every pickup month those rows touch (late rows
     from later files land in earlier months) and recompute their report
     months. Each finished step is recorded in ``control.backfill_progress``
-    under ``backfill_id``; a restart skips recorded steps, so raw rows are
-    never appended twice and no month is left out. ``on_step`` is called
-    after each recorded step.
+    under ``backfill_id``, and a restart skips recorded steps. The raw rows of
+    a month are a load of their own, so a stop after storing them and before
+    recording it leaves one copy, too. ``on_step`` is called after each
+    recorded step.
     """
     types = normalize_taxi_types(taxi_types)
     start_d, end_d = to_date(start_date), to_date(end_date)
@@ -372,7 +403,8 @@ def monthly_backfill(
     while month <= end_d:
         months_of_rows: list[dt.date] | None = None
         if (month, "ingest") not in done:
-            ingest(wh, sources.landing, start_d, end_d, types, file_months=(month, month))
+            ingest(wh, sources.landing, start_d, end_d, types, file_months=(month, month),
+                   load_id=f"{backfill_id} {month:%Y-%m}")
             _record_step(wh, backfill_id, month, "ingest")
             if on_step:
                 on_step(month, "ingest")

@@ -65,6 +65,9 @@ from tripwright.schemas import (
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Partitions dropped per ALTER TABLE statement.
 DROP_BATCH = 500
+#: Storage column that names the load of a row, and its value for plain appends.
+LOAD_COLUMN = "load_id"
+UNNAMED_LOAD = "unnamed"
 
 
 class WindowViolation(ValueError):
@@ -82,7 +85,8 @@ class TableSpec:
     ``partition_column`` is a DATE stored after the declared columns and
     derived from ``partition_source`` (a declared timestamp column): its
     calendar day for ``partition_grain`` ``day``, the first day of its month
-    for ``month``.
+    for ``month``. With ``by_load`` each partition is further divided by the
+    load that stored its rows (see :meth:`Warehouse.replace_loads`).
     """
 
     layer: str
@@ -91,6 +95,7 @@ class TableSpec:
     partition_column: str | None = None
     partition_source: str | None = None
     partition_grain: str = "day"
+    by_load: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -105,9 +110,13 @@ class TableSpec:
     def storage_frame(self, df: DataFrame) -> DataFrame:
         """Declared columns in order, cast to their types, partition column last."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        if self.by_load and LOAD_COLUMN in df.columns:
+            return df.select(*cols, self.partition_value().alias(self.partition_column), LOAD_COLUMN)
         out = df.select(cols)
         if self.partition_column:
             out = out.withColumn(self.partition_column, self.partition_value())
+        if self.by_load:
+            out = out.withColumn(LOAD_COLUMN, F.lit(UNNAMED_LOAD))
         return out
 
     def covers_whole_partitions(self, start, end) -> bool:
@@ -133,7 +142,8 @@ class TableSpec:
         return out
 
 
-RAW_TRIPS = TableSpec("raw", "trips", RAW_SCHEMA, "pickup_date", "tpep_pickup_datetime")
+RAW_TRIPS = TableSpec("raw", "trips", RAW_SCHEMA, "pickup_date", "tpep_pickup_datetime",
+                      by_load=True)
 STAGED_TRIPS = TableSpec("staged", "trips", STAGED_SCHEMA, "pickup_date", "pickup_datetime")
 TRIP_REPORT = TableSpec("report", "trips_report", REPORT_SCHEMA, "report_month", "pickup_month",
                         "month")
@@ -177,6 +187,11 @@ BACKFILL_PROGRESS = TableSpec(
         StructField("completed_at", TimestampNTZType()),
     ]),
 )
+#: Days that a refresh has to stage again, noted before it changes raw rows.
+REFRESH_DAYS = TableSpec(
+    "control", "refresh_days",
+    StructType([StructField("refresh_id", StringType()), StructField("day", DateType())]),
+)
 FILE_STATUS = TableSpec(
     "control", "file_status",
     StructType([
@@ -189,6 +204,19 @@ FILE_STATUS = TableSpec(
         StructField("ingested_at", TimestampNTZType()),
     ]),
 )
+#: What became of each file of a fetch by URL.
+FETCH_STATUS = TableSpec(
+    "control", "fetch_status",
+    StructType([
+        StructField("file_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("taxi_type", StringType()),
+        StructField("file_month", DateType()),
+        StructField("status", StringType()),
+        StructField("rows_loaded", LongType()),
+        StructField("fetched_at", TimestampNTZType()),
+    ]),
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -305,7 +333,11 @@ class Warehouse:
         part = ""
         if spec.partition_column:
             cols.append(f"`{spec.partition_column}` date")
-            part = f" PARTITIONED BY (`{spec.partition_column}`)"
+            part = f"`{spec.partition_column}`"
+            if spec.by_load:
+                cols.append(f"`{LOAD_COLUMN}` string")
+                part += f", `{LOAD_COLUMN}`"
+            part = f" PARTITIONED BY ({part})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet"
             f"{part} LOCATION '{self.location(spec)}'"
@@ -373,7 +405,7 @@ class Warehouse:
         name = self.ensure(spec)
         out = spec.storage_frame(df)
         if spec.partition_column:
-            order = [spec.partition_column, spec.partition_source]
+            order = [spec.partition_column, *([LOAD_COLUMN] if spec.by_load else []), spec.partition_source]
             out = out.hint("rebalance", spec.partition_column).sortWithinPartitions(*order)
         if observed is not None:
             parts = ([F.collect_set(spec.partition_column).alias("parts")]
@@ -386,6 +418,29 @@ class Warehouse:
         """Add rows, keeping existing ones; running twice stores two copies."""
         self._insert(spec, df, overwrite=False, mode="static")
 
+    def load_days(self, spec: TableSpec, loads: Sequence[str]) -> set[tuple[dt.date | None, str]]:
+        """The partitions that hold rows of the given loads, as (day, load)."""
+        stored = self.spark.table(self.ensure(spec)).where(F.col(LOAD_COLUMN).isin(list(loads)))
+        return {tuple(r) for r in stored.select(spec.partition_column, LOAD_COLUMN).distinct().collect()}
+
+    def replace_loads(self, spec: TableSpec, incoming: DataFrame, loads: Sequence[str]) -> None:
+        """Store ``incoming`` as the only rows of the named loads; other loads stay.
+
+        Each row names its load in ``load_id``. A load stored again replaces its earlier
+        rows instead of adding to them, so a load that was stopped can simply be repeated.
+        """
+        before = self.load_days(spec, loads)
+        observed = Observation(f"loaded-{uuid.uuid4().hex[:8]}")
+        parts = F.collect_set(F.struct(F.coalesce(F.col(spec.partition_column).cast("string"), F.lit("")),
+                                       F.col(LOAD_COLUMN))).alias("loaded")
+        self._insert(spec, incoming, overwrite=True, mode="dynamic", observed=observed, metrics=[parts])
+        written = {tuple(r) for r in observed.get["loaded"] or []}
+        stale = [(day, load) for day, load in before if (str(day or ""), load) not in written]
+        for i in range(0, len(stale), DROP_BATCH):
+            specs = ", ".join(f"PARTITION (`{spec.partition_column}` = {_sql_literal(day)}, "
+                              f"`{LOAD_COLUMN}` = {_sql_literal(load)})" for day, load in stale[i:i + DROP_BATCH])
+            self.spark.sql(f"ALTER TABLE {self.storage_name(spec)} DROP IF EXISTS {specs}")
+
     def full_refresh(self, spec: TableSpec, df: DataFrame, reads_target: bool = False,
                      metrics: Sequence[Column] = ()) -> dict | None:
         """Replace every stored row with ``df``; no earlier row survives.
@@ -491,8 +546,8 @@ class Warehouse:
         columns) are computed over the incoming rows during the write and
         returned by name; otherwise None is returned.
         """
-        if not spec.partition_column:
-            raise ValueError(f"{spec.name} has no partitioning to replace by")
+        if not spec.partition_column or spec.by_load:
+            raise ValueError(f"{spec.name} has no partitioning to replace windows by")
         start, end = to_datetime(start), to_datetime(end)
         touched = spec.partitions_of_window(start, end)
         key = F.col(spec.partition_source)
@@ -505,16 +560,25 @@ class Warehouse:
         ).where(~F.coalesce(inside, F.lit(False)))
         self._overwrite(spec, survivors, incoming, touched, inside, f"[{start}, {end})")
 
-    def replace_partitions(self, spec: TableSpec, incoming: DataFrame, values: Sequence) -> None:
+    def replace_partitions(self, spec: TableSpec, incoming: DataFrame, values: Sequence,
+                           reads_target: bool = True, metrics: Sequence[Column] = ()) -> dict | None:
         """Replace every stored row of the partitions ``values`` with ``incoming``.
 
         Incoming rows must fall in those partitions (else
         :class:`WindowViolation`); partitions left without rows are dropped.
+        Rows that are not computed from the table itself are written in one pass
+        when ``reads_target`` is False; ``metrics`` are then counted and returned
+        as by :meth:`replace_window`.
         """
+        if spec.by_load:
+            raise ValueError(f"rows of {spec.name} are replaced by load")
         self.ensure(spec)
         values = list(values)
         if not values:
-            return
+            return None
+        if not reads_target:
+            return self._overwrite_whole_partitions(spec, incoming, values, _partition_check(spec, values),
+                                                    f"partitions {values}", metrics)
         self._overwrite(spec, self.spark.createDataFrame([], spec.schema), incoming, values,
                         _partition_check(spec, values), f"partitions {values}")
 

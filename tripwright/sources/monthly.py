@@ -8,12 +8,12 @@ be read or holds values of the wrong kind is reported and does not affect the ot
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ from tripwright.functions.time import months_between_dates, to_date, to_datetime
 from tripwright.operators.conform import ColumnNameCollision, conform_raw, empty_raw, misfit_values
 from tripwright.sources.landed import normalize_taxi_types
 
+#: Error class of Spark for files whose bytes are not what their name promises.
+UNREADABLE = "FAILED_READ_FILE"
+
 
 @dataclass(frozen=True)
 class MonthlyFile:
@@ -43,34 +46,87 @@ def open_monthly_files(spark: SparkSession, folder: str, start_date, end_date,
     types, such as text where numbers belong, are searched for values that do not convert;
     one such value makes the file ``unreadable``, as do two columns of one name.
     """
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    files, doubtful = [], []
+    files = []
     for taxi_type in normalize_taxi_types(taxi_types):
         for month in months_between_dates(to_date(start_date), to_date(end_date)):
             name = f"{taxi_type}_tripdata_{month:%Y-%m}.parquet"
-            try:
-                landed = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
-            except AnalysisException as error:
-                missing = error.getCondition() == "PATH_NOT_FOUND"
-                files.append(MonthlyFile(name, taxi_type, month, "missing" if missing else "unreadable"))
-            except Py4JJavaError as error:
-                if "FAILED_READ_FILE" not in str(error.java_exception):
-                    raise
-                files.append(MonthlyFile(name, taxi_type, month, "unreadable"))
-            else:
-                stamped = "extracted_at" in map(str.lower, landed.columns)
-                try:
-                    rows, misfit = conform_raw(landed, taxi_type, None if stamped else run_ts), misfit_values(landed, taxi_type)
-                except ColumnNameCollision:
-                    files.append(MonthlyFile(name, taxi_type, month, "unreadable"))
-                    continue
-                if misfit is not None:
-                    doubtful.append(landed.where(misfit).limit(1).select(F.lit(name).alias("file_name")))
-                files.append(MonthlyFile(name, taxi_type, month, "readable", rows))
-    if doubtful:
-        bad = {r.file_name for r in reduce(DataFrame.union, doubtful).collect()}  # a row per file at most
-        files = [replace(f, status="unreadable", rows=None) if f.name in bad else f for f in files]
-    return files
+            files.append((f"{folder.rstrip('/')}/{name}", MonthlyFile(name, taxi_type, month, "missing")))
+    return open_files(spark, files, run_ts)
+
+
+def open_files(spark: SparkSession, files: Sequence[tuple[str, MonthlyFile]],
+               run_ts: dt.datetime | None = None) -> list[MonthlyFile]:
+    """The given files with the rows and status found at their paths."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    opened, doubtful = [], {}
+    for number, (path, file) in enumerate(files):
+        status, rows = "unreadable", None
+        try:
+            landed = spark.read.parquet(path)
+            stamped = "extracted_at" in map(str.lower, landed.columns)
+            rows = conform_raw(landed, file.taxi_type, None if stamped else run_ts)
+            misfit = misfit_values(landed, file.taxi_type)
+            status = "readable"
+            if misfit is not None:
+                doubtful[number] = landed.where(misfit).limit(1).select(F.lit(number).alias("number"))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                status = "missing"
+        except ColumnNameCollision:
+            pass
+        except Py4JJavaError as error:
+            if UNREADABLE not in str(error.java_exception):
+                raise
+        opened.append(replace(file, status=status, rows=rows))
+    # At most one row per file is collected.
+    return _without(opened, _spoiled(doubtful, lambda found: {r.number for r in found.collect()}))
+
+
+def _without(files: Sequence[MonthlyFile], bad: set[int]) -> list[MonthlyFile]:
+    return [replace(f, status="unreadable", rows=None) if n in bad else f for n, f in enumerate(files)]
+
+
+def _spoiled(frames: dict[int, DataFrame], search: Callable[[DataFrame], set[int]]) -> set[int]:
+    """Numbers that ``search`` finds in the stacked frames, and those of frames with damaged pages.
+
+    All frames are searched at once; only when that fails are they halved to find the damage.
+    """
+    if not frames:
+        return set()
+    try:
+        return search(reduce(DataFrame.union, frames.values()))
+    except (Py4JJavaError, PySparkException) as error:
+        if UNREADABLE not in str(error):
+            raise
+    numbers = list(frames)
+    if len(numbers) == 1:
+        return set(numbers)
+    half = len(numbers) // 2
+    return set().union(*(_spoiled({n: frames[n] for n in part}, search) for part in (numbers[:half], numbers[half:])))
+
+
+def _scan(rows: DataFrame) -> set[int]:
+    rows.write.format("noop").mode("overwrite").save()
+    return set()
+
+
+def store_sound_files(spark: SparkSession, files: Sequence[MonthlyFile],
+                      store: Callable[[DataFrame], None]) -> list[MonthlyFile]:
+    """Hand the rows of all files to ``store``; leave out files with damaged pages.
+
+    A footer can be sound while pages are not, which shows only when rows are read. Then
+    the damaged files are looked for and the others stored. A ``store`` that failed must
+    leave nothing behind that the next call does not replace.
+    """
+    try:
+        store(monthly_rows(spark, files))
+        return list(files)
+    except (Py4JJavaError, PySparkException) as error:
+        if UNREADABLE not in str(error):
+            raise
+    sound = _without(files, _spoiled({n: f.rows for n, f in enumerate(files) if f.rows is not None}, _scan))
+    store(monthly_rows(spark, sound))
+    return sound
 
 
 def monthly_rows(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:

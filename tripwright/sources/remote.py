@@ -8,6 +8,9 @@ task downloads its file into memory and decodes it with Arrow in bounded
 record batches that go to Spark as Arrow, never through pandas (so NaN stays
 NaN and NULL stays NULL). A lost executor only refetches its own files.
 
+:func:`fetch_files` tells in the same pass what became of each file. A file is decoded
+once to check it before its first row is given out, so a faulty one adds no row.
+
 The decoded rows carry the declared landed schema of their taxi type:
 columns a file lacks are NULL, ``source_file`` is the file name and
 ``extracted_at`` is the run's load time unless the file stores one.
@@ -22,9 +25,9 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripwright.operators.conform import conform_raw, empty_raw
 from tripwright.schemas import LANDED_SCHEMAS
@@ -70,13 +73,64 @@ def _download(url: str, attempts: int, timeout: float) -> bytes | None:
     return None
 
 
+def _as_type(values, wanted):
+    """An Arrow column in the declared type; raises ArrowInvalid if a value does not fit."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
+        values = pc.utf8_trim_whitespace(values) if not pa.types.is_string(wanted) else values
+    elif pa.types.is_floating(values.type) and pa.types.is_integer(wanted):
+        values = pc.trunc(values)
+    return values.cast(wanted)
+
+
+def _decoded(payload: bytes, name: str, target, run_ts: dt.datetime) -> Iterator:
+    """Record batches of one file in the landed schema ``target``."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    reader = pq.ParquetFile(io.BytesIO(payload))
+    stored = {n.lower(): n for n in reader.schema_arrow.names}
+    present = {f.name: stored[f.name.lower()] for f in target if f.name.lower() in stored}
+    for batch in reader.iter_batches(batch_size=DECODE_BATCH_ROWS, columns=list(present.values())):
+        columns = []
+        for field in target:
+            if field.name == "source_file":
+                columns.append(pa.array([name] * batch.num_rows, field.type))
+            elif field.name in present:
+                columns.append(_as_type(batch.column(present[field.name]), field.type))
+            elif field.name == "extracted_at":
+                columns.append(pa.array([run_ts] * batch.num_rows, field.type))
+            else:
+                columns.append(pa.nulls(batch.num_rows, field.type))
+        yield pa.RecordBatch.from_arrays(columns, schema=target)
+
+
+def _inspect(payload: bytes | None, target, run_ts: dt.datetime) -> tuple[str, int]:
+    """What a file's bytes are worth, and their number of rows if all of them fit."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    if payload is None:
+        return "missing", 0
+    try:
+        for _ in pq.ParquetFile(io.BytesIO(payload)).iter_batches(batch_size=DECODE_BATCH_ROWS):
+            pass
+    except (pa.ArrowException, OSError):
+        return "unreadable", 0
+    try:
+        rows = sum(batch.num_rows for batch in _decoded(payload, "", target, run_ts))
+    except pa.ArrowException:
+        return "bad_value", 0
+    return ("loaded" if rows else "empty"), rows
+
+
 def _decoder(schema: StructType, run_ts: dt.datetime, attempts: int, timeout: float,
              missing_ok: bool):
-    names = [f.name for f in schema.fields]
-
     def decode(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import to_arrow_schema
 
         target = to_arrow_schema(schema)
@@ -84,51 +138,94 @@ def _decoder(schema: StructType, run_ts: dt.datetime, attempts: int, timeout: fl
             listing = files.to_pydict()
             for name, url in zip(listing["file_name"], listing["url"]):
                 payload = _download(url, attempts, timeout)
-                if payload is None:
-                    if missing_ok:
-                        continue
+                if payload is not None:
+                    yield from _decoded(payload, name, target, run_ts)
+                elif not missing_ok:
                     raise FetchError(f"{url}: not found")
-                reader = pq.ParquetFile(io.BytesIO(payload))
-                stored = {n.lower(): n for n in reader.schema_arrow.names}
-                present = {n: stored[n.lower()] for n in names if n.lower() in stored}
-                for batch in reader.iter_batches(batch_size=DECODE_BATCH_ROWS,
-                                                 columns=list(present.values())):
-                    n_rows = batch.num_rows
-                    columns = []
-                    for field in target:
-                        if field.name == "source_file":
-                            columns.append(pa.array([name] * n_rows, field.type))
-                        elif field.name in present:
-                            columns.append(batch.column(present[field.name]).cast(field.type))
-                        elif field.name == "extracted_at":
-                            columns.append(pa.array([run_ts] * n_rows, field.type))
-                        else:
-                            columns.append(pa.nulls(n_rows, field.type))
-                    yield pa.RecordBatch.from_arrays(columns, schema=target)
 
     return decode
 
 
+def _examiner(schema: StructType, run_ts: dt.datetime, attempts: int, timeout: float):
+    def decode(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        landed, target = to_arrow_schema(schema), to_arrow_schema(_examined(schema))
+        for files in batches:
+            listing = files.to_pydict()
+            for number, name, url in zip(listing["file_id"], listing["file_name"], listing["url"]):
+                try:
+                    payload = _download(url, attempts, timeout)
+                except FetchError:
+                    status, rows = "unreadable", 0
+                else:
+                    status, rows = _inspect(payload, landed, run_ts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(1, f.type) for f in landed]
+                    + [pa.array([v], f.type) for v, f in zip((number, status, rows), list(target)[len(landed):])],
+                    schema=target)
+                if status == "loaded":
+                    for batch in _decoded(payload, name, landed, run_ts):
+                        n = batch.num_rows
+                        columns = [*batch.columns, pa.array([number] * n, pa.int64()), pa.nulls(n, pa.string()),
+                                   pa.nulls(n, pa.int64())]
+                        yield pa.RecordBatch.from_arrays(columns, schema=target)
+
+    return decode
+
+
+def _examined(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("file_id", LongType()), StructField("status", StringType()),
+                       StructField("rows_loaded", LongType())])
+
+
+def _one_file_per_task(files: DataFrame) -> DataFrame | None:
+    """The files, each in a partition of its own; None without files.
+
+    The list is numbered in one task: it has one short row per file to fetch.
+    """
+    n_files = files.count()
+    if n_files == 0:
+        return None
+    numbered = files.withColumn("_task", F.row_number().over(Window.orderBy("url")) - 1)
+    return numbered.repartitionById(n_files, F.col("_task")).drop("_task")
+
+
 def fetch_trip_files(files: DataFrame, taxi_type: str, run_ts: dt.datetime,
                      attempts: int = 3, timeout: float = 300.0, missing_ok: bool = True
                      ) -> DataFrame:
     """Download and decode the files of one taxi type into its landed schema.
 
     ``files`` has ``file_name`` and ``url`` columns (see :func:`file_urls`).
-    Each file becomes its own task: the file list is hash-spread over as many
-    partitions as there are files (a file list is small; its count is one
-    cheap aggregate). A missing file yields no rows unless ``missing_ok`` is
-    False.
+    Each file becomes its own task. A missing file yields no rows unless
+    ``missing_ok`` is False; one that cannot be read ends the fetch.
     """
     schema = LANDED_SCHEMAS[taxi_type]
-    wanted = files.where(F.lower(F.trim("taxi_type")) == taxi_type).select("file_name", "url")
-    n_files = wanted.count()
-    if n_files == 0:
+    spread = _one_file_per_task(
+        files.where(F.lower(F.trim("taxi_type")) == taxi_type).select("file_name", "url"))
+    if spread is None:
         return files.sparkSession.createDataFrame([], schema)
-    spread = wanted.repartition(n_files, "url")
     return spread.mapInArrow(_decoder(schema, run_ts, attempts, timeout, missing_ok), schema)
 
 
+def fetch_files(files: DataFrame, taxi_type: str, run_ts: dt.datetime,
+                attempts: int = 3, timeout: float = 300.0) -> DataFrame:
+    """Download the files of one taxi type; rows of sound files and a row on each file.
+
+    ``files`` also has a ``file_id``, which every row carries. In the row on a file,
+    ``status`` is set: ``missing``, ``unreadable`` (also when its server keeps failing),
+    ``bad_value`` (a value does not fit its column), ``empty`` or ``loaded``, with the
+    number of rows in ``rows_loaded``. In trip rows both are NULL.
+    """
+    schema = LANDED_SCHEMAS[taxi_type]
+    spread = _one_file_per_task(
+        files.where(F.lower(F.trim("taxi_type")) == taxi_type).select("file_id", "file_name", "url"))
+    if spread is None:
+        return files.sparkSession.createDataFrame([], _examined(schema))
+    return spread.mapInArrow(_examiner(schema, run_ts, attempts, timeout), _examined(schema))
+
+
 def fetch_raw_trips(files: DataFrame, run_ts: dt.datetime,
                     taxi_types: Sequence[str] = ("yellow", "green"), **options) -> DataFrame:
     """Fetched rows of every type, conformed to the raw schema and stacked."""

@@ -138,3 +138,17 @@ def test_fetched_files_have_a_status_and_faulty_ones_add_nothing(spark, tmp_path
     rows = wh.read(RAW_TRIPS).collect()
     assert sorted((r.vendor_id, r.tpep_pickup_datetime.day) for r in rows) == [(1, 1), (1, 2)]
     assert wh.read(FETCH_STATUS).count() == 2 * len(names)
+
+
+def test_a_rebuild_keeps_months_that_would_lose_trips(spark):
+    wh = _warehouse(spark)
+    january, february = [_trip("2025-01-03"), _trip("2025-01-04")], [_trip("2025-02-03")]
+    outcome = lambda df: {f"{r.pickup_month:%m}": tuple(r)[1:] for r in df.collect()}
+    first = refresh.rebuild_guarded(wh, _raw(spark, "a", *january, *february), *WINDOW)
+    assert outcome(first) == {"01": (0, 2, True, 2, 20.0), "02": (0, 1, True, 1, 10.0)}
+    for _ in range(2):
+        again = refresh.rebuild_guarded(wh, _raw(spark, "a", january[0], _trip("2025-02-05", amount=7.0)), *WINDOW)
+        assert outcome(again) == {"01": (2, 1, False, 2, 20.0), "02": (1, 1, True, 1, 7.0)}
+        assert _totals(wh) == {("01", "North", 2, 20.0), ("02", "North", 1, 7.0)}
+    nothing = refresh.rebuild_guarded(wh, _raw(spark, "a"), *WINDOW)
+    assert outcome(nothing) == {"01": (2, 0, False, 2, 20.0), "02": (1, 0, False, 1, 7.0)}

@@ -14,11 +14,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions.time import to_datetime
-from tripwright.operators.quality import check_metrics, results_from_counts, staged_trip_checks
+from tripwright.functions.measures import exact_sum
+from tripwright.functions.time import days_touched, month_start, to_datetime
+from tripwright.operators.quality import check_metrics, require_passed, results_from_counts, run_checks, staged_trip_checks
 from tripwright.operators.report import monthly_zone_report
 from tripwright.operators.stage import stage_trips
-from tripwright.plans.jobs import store_check_results
+from tripwright.plans.jobs import store_check_results, store_file_status
 from tripwright.sinks.tables import (
     PAYMENT_LOOKUP,
     RAW_TRIPS,
@@ -62,3 +63,47 @@ def refresh_loads(wh: Warehouse, rows: DataFrame, loads: Sequence[str], refresh_
         wh.append(REFRESH_DAYS, wh.spark.createDataFrame([(refresh_id, day) for day in sorted(old)], REFRESH_DAYS.schema))
     wh.replace_loads(RAW_TRIPS, rows, loads)
     restage_days(wh, known | old | {day for day, _ in wh.load_days(RAW_TRIPS, loads)}, start, end)
+
+
+def rebuild_guarded(wh: Warehouse, raw: DataFrame, start, end, unfetched: DataFrame | None = None) -> DataFrame:
+    """Rebuild staged trips and the report of [start, end) from ``raw``; keep months that would lose trips.
+
+    A rebuilt pickup month is published to both tables if it has at least as many trips as
+    are stored. The staging checks run first: a failing one raises and changes nothing,
+    except for vendors outside the accepted list, which are only recorded. ``unfetched``
+    lists source files that could not be read (``file_name``, ``taxi_type``,
+    ``file_month``); they are noted in the file status. The window must cover whole months.
+
+    Returns a row per month that is stored or rebuilt, with its trips before, in the
+    rebuild and afterwards, and whether the rebuild was published.
+    """
+    if not TRIP_REPORT.covers_whole_partitions(start, end):
+        raise ValueError("a guarded rebuild needs a window of whole months")
+    if unfetched is not None:
+        store_file_status(wh, unfetched.select("file_name", "taxi_type", "file_month", F.lit("missing").alias("status"),
+                                               F.lit(None).alias("rows_read"), F.lit(None).alias("rows_kept")))
+    month = month_start("pickup_datetime").alias("pickup_month")
+
+    def trips(staged: DataFrame, name: str) -> DataFrame:
+        return staged.groupBy(month).agg(F.count("*").alias(name))
+
+    staged = stage_trips(raw, wh.read(ZONE_LOOKUP), wh.read(PAYMENT_LOOKUP), start, end)
+    with wh.scratch(staged) as rebuilt:
+        results = store_check_results(wh, run_checks(rebuilt, staged_trip_checks()))
+        require_passed(results.where("check_name <> 'accepted_values'"))
+        counts = (trips(wh.read_window(STAGED_TRIPS, start, end), "trips_before")
+                  .join(trips(rebuilt, "trips_rebuilt"), "pickup_month", "full").na.fill(0).collect())  # one row a month
+        good = [r.pickup_month.date() for r in counts if r.trips_rebuilt >= r.trips_before]
+        if good:
+            days = [day for day in days_touched(to_datetime(start), to_datetime(end)) if day.replace(day=1) in good]
+            month_of = lambda column: F.trunc(F.to_date(column), "MM")
+            wh.replace_partitions(STAGED_TRIPS, rebuilt.where(month_of("pickup_datetime").isin(good)), days,
+                                  reads_target=False)
+            published = wh.read_window(STAGED_TRIPS, start, end).where(month_of("pickup_datetime").isin(good))
+            wh.replace_partitions(TRIP_REPORT, monthly_zone_report(published, ordered=False), good, reads_target=False)
+    outcome = wh.spark.createDataFrame(
+        [(*r, r.pickup_month.date() in good) for r in counts],
+        "pickup_month timestamp_ntz, trips_before long, trips_rebuilt long, published boolean")
+    after = wh.read_window(STAGED_TRIPS, start, end).groupBy(month).agg(
+        F.count("*").alias("trips_after"), exact_sum("total_amount").alias("total_amount_after"))
+    return outcome.join(after, "pickup_month", "left")

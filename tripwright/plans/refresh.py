@@ -42,11 +42,11 @@ def restage_days(wh: Warehouse, days: Iterable[dt.date], start, end) -> None:
         return
     checks = staged_trip_checks()
     staged = stage_trips(wh.read_partitions(RAW_TRIPS, days), wh.read(ZONE_LOOKUP), wh.read(PAYMENT_LOOKUP), start, end)
-    counts = wh.replace_partitions(STAGED_TRIPS, staged, days, reads_target=False, metrics=check_metrics(checks))
+    counts = wh.replace_partitions(STAGED_TRIPS, staged, days, metrics=check_metrics(checks))
     store_check_results(wh, results_from_counts(wh.spark, checks, counts))
     months = sorted({day.replace(day=1) for day in days})
     trips = wh.read(STAGED_TRIPS).where(F.trunc(F.to_date("pickup_datetime"), "MM").isin(months))
-    wh.replace_partitions(TRIP_REPORT, monthly_zone_report(trips, ordered=False), months, reads_target=False)
+    wh.replace_partitions(TRIP_REPORT, monthly_zone_report(trips, ordered=False), months)
 
 
 def refresh_loads(wh: Warehouse, rows: DataFrame, loads: Sequence[str], refresh_id: str, start, end) -> None:
@@ -97,10 +97,9 @@ def rebuild_guarded(wh: Warehouse, raw: DataFrame, start, end, unfetched: DataFr
         if good:
             days = [day for day in days_touched(to_datetime(start), to_datetime(end)) if day.replace(day=1) in good]
             month_of = lambda column: F.trunc(F.to_date(column), "MM")
-            wh.replace_partitions(STAGED_TRIPS, rebuilt.where(month_of("pickup_datetime").isin(good)), days,
-                                  reads_target=False)
+            wh.replace_partitions(STAGED_TRIPS, rebuilt.where(month_of("pickup_datetime").isin(good)), days)
             published = wh.read_window(STAGED_TRIPS, start, end).where(month_of("pickup_datetime").isin(good))
-            wh.replace_partitions(TRIP_REPORT, monthly_zone_report(published, ordered=False), good, reads_target=False)
+            wh.replace_partitions(TRIP_REPORT, monthly_zone_report(published, ordered=False), good)
     outcome = wh.spark.createDataFrame(
         [(*r, r.pickup_month.date() in good) for r in counts],
         "pickup_month timestamp_ntz, trips_before long, trips_rebuilt long, published boolean")

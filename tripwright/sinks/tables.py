@@ -12,17 +12,15 @@ Plain Parquet has no ``DELETE`` or ``MERGE``, so window replacement and
 upserts are expressed as partition rewrites:
 
 - A window that covers whole partitions (a day, a month, a run of either)
-  keeps no stored row of them, so the incoming rows are written straight
-  into those partitions by dynamic overwrite in one pass, with every row's
-  key checked inside the write (an outside row aborts the job before its
-  commit) and the partitions it filled observed during the same job;
-  covered partitions left without rows are dropped.
+  keeps no stored row of them, so only the incoming rows are written.
 - Otherwise (a window that cuts partitions, an upsert by key) the surviving
-  rows of the touched partitions are unioned with the incoming rows, that
-  union is written once to a scratch folder (which cuts the lineage between
-  reading and overwriting the same table and lets the incoming rows be
-  validated before the target changes), and the touched partitions are
-  overwritten from the scratch copy.
+  rows of the touched partitions are read and written with the incoming ones.
+
+Either way the partitions are written once, by dynamic overwrite: new files
+stay apart from the table until the job commits, so a job may read what it
+replaces. Every incoming row's key is checked inside the write (an outside row
+aborts the job before its commit) and the partitions it filled are observed
+during the same job; touched partitions left without rows are dropped.
 
 Every partitioned write is range-clustered by partition and event time, so
 each task writes one or two partitions and file counts stay low.
@@ -460,10 +458,6 @@ class Warehouse:
                          metrics=metrics)
         return dict(observed.get) if observed is not None else None
 
-    def _present_partitions(self, copy: DataFrame, spec: TableSpec) -> set:
-        # One small column of the scratch copy: the partitions that got rows.
-        return {r[0] for r in copy.select(spec.partition_column).distinct().collect()}
-
     def _drop_partitions(self, spec: TableSpec, values: Sequence) -> None:
         # Many partitions per statement: a long backfill can leave thousands
         # of days to drop, and each statement is one catalog round trip.
@@ -485,43 +479,28 @@ class Warehouse:
             cond = cond | col.isNull()
         return cond
 
-    def _overwrite(self, spec: TableSpec, survivors: DataFrame, incoming: DataFrame,
-                   touched: Sequence, incoming_ok: Column | None, what: str) -> None:
-        union = (
-            spec.storage_frame(survivors).withColumn("_incoming", F.lit(False))
-            .unionByName(spec.storage_frame(incoming).withColumn("_incoming", F.lit(True)))
-        )
-        with self.scratch(union) as copy:
-            if incoming_ok is not None and copy.where(
-                F.col("_incoming") & ~F.coalesce(incoming_ok, F.lit(False))
-            ).limit(1).count():
-                raise WindowViolation(f"incoming rows of {self.name(spec)} fall outside {what}")
-            rows = copy.drop("_incoming")
-            present = self._present_partitions(rows, spec)
-            self._insert(spec, rows, overwrite=True, mode="dynamic")
-        self._drop_partitions(spec, [v for v in touched if v is not None and v not in present])
-
-    def _overwrite_whole_partitions(self, spec: TableSpec, incoming: DataFrame,
-                                    touched: Sequence, inside: Column, what: str,
-                                    metrics: Sequence[Column] = ()) -> dict:
-        """Replace partitions the window covers entirely, in one pass over ``incoming``.
-
-        No stored row of a covered partition survives, so nothing is read
-        from the target and no scratch copy is needed. Each incoming row's
-        key is guarded in the write itself: a row outside the window raises
-        inside the tasks, which aborts the write job before its commit and
-        leaves the table as it was. The partitions the write actually filled
-        are observed during the same job; covered partitions it did not fill
-        still hold old rows of the window and are dropped.
+    def _overwrite(self, spec: TableSpec, incoming: DataFrame, touched: Sequence, inside: Column | None,
+                   what: str, survivors: DataFrame | None = None, metrics: Sequence[Column] = ()) -> dict:
+        """Replace the ``touched`` partitions with ``survivors`` and ``incoming``, written once.
+
+        Both may read the table itself: new files stay apart until the write commits,
+        and only then take the place of the old partitions. Each incoming row's key is
+        guarded in the write: a row outside raises inside the tasks, which aborts the job
+        before its commit and leaves the table as it was. The partitions that got rows are
+        observed during the same job; touched ones without rows are dropped.
         """
         token = f"window-violation-{uuid.uuid4().hex}"
-        src = spec.partition_source
-        guarded = incoming.withColumn(
-            src, F.when(F.coalesce(inside, F.lit(False)), F.col(src))
-            .otherwise(F.raise_error(F.lit(token))))
+        if inside is not None:
+            src = spec.partition_source
+            incoming = incoming.withColumn(
+                src, F.when(F.coalesce(inside, F.lit(False)), F.col(src))
+                .otherwise(F.raise_error(F.lit(token))))
+        rows = spec.storage_frame(incoming)
+        if survivors is not None:
+            rows = spec.storage_frame(survivors).unionByName(rows)
         observed = Observation(f"written-{uuid.uuid4().hex[:8]}")
         try:
-            self._insert(spec, guarded, overwrite=True, mode="dynamic", observed=observed,
+            self._insert(spec, rows, overwrite=True, mode="dynamic", observed=observed,
                          metrics=metrics)
         except Exception as exc:
             if token in str(exc):
@@ -529,8 +508,8 @@ class Warehouse:
                     f"incoming rows of {self.name(spec)} fall outside {what}") from None
             raise
         seen = dict(observed.get)
-        written = set(seen.pop("parts", None) or [])
-        self._drop_partitions(spec, [v for v in touched if v not in written])
+        written = set(seen.pop("parts", None) or [])  # never holds the NULL partition
+        self._drop_partitions(spec, [v for v in touched if v is not None and v not in written])
         return seen
 
     def replace_window(self, spec: TableSpec, incoming: DataFrame, start, end,
@@ -553,22 +532,20 @@ class Warehouse:
         key = F.col(spec.partition_source)
         inside = (key >= ts_literal(start)) & (key < ts_literal(end))
         if spec.covers_whole_partitions(start, end):
-            return self._overwrite_whole_partitions(spec, incoming, touched, inside,
-                                                    f"[{start}, {end})", metrics)
+            return self._overwrite(spec, incoming, touched, inside, f"[{start}, {end})", metrics=metrics)
         survivors = self.spark.table(self.ensure(spec)).where(
             self._partition_filter(spec, touched)
         ).where(~F.coalesce(inside, F.lit(False)))
-        self._overwrite(spec, survivors, incoming, touched, inside, f"[{start}, {end})")
+        self._overwrite(spec, incoming, touched, inside, f"[{start}, {end})", survivors)
+        return None
 
     def replace_partitions(self, spec: TableSpec, incoming: DataFrame, values: Sequence,
-                           reads_target: bool = True, metrics: Sequence[Column] = ()) -> dict | None:
+                           metrics: Sequence[Column] = ()) -> dict | None:
         """Replace every stored row of the partitions ``values`` with ``incoming``.
 
         Incoming rows must fall in those partitions (else
         :class:`WindowViolation`); partitions left without rows are dropped.
-        Rows that are not computed from the table itself are written in one pass
-        when ``reads_target`` is False; ``metrics`` are then counted and returned
-        as by :meth:`replace_window`.
+        ``metrics`` are counted and returned as by :meth:`replace_window`.
         """
         if spec.by_load:
             raise ValueError(f"rows of {spec.name} are replaced by load")
@@ -576,11 +553,8 @@ class Warehouse:
         values = list(values)
         if not values:
             return None
-        if not reads_target:
-            return self._overwrite_whole_partitions(spec, incoming, values, _partition_check(spec, values),
-                                                    f"partitions {values}", metrics)
-        self._overwrite(spec, self.spark.createDataFrame([], spec.schema), incoming, values,
-                        _partition_check(spec, values), f"partitions {values}")
+        return self._overwrite(spec, incoming, values, _partition_check(spec, values), f"partitions {values}",
+                               metrics=metrics)
 
     def _rewrite_partitions_by_keys(self, spec: TableSpec, incoming: DataFrame,
                                     keys: Sequence[str]) -> None:
@@ -599,7 +573,7 @@ class Warehouse:
             return
         stored = self.spark.table(self.ensure(spec)).where(self._partition_filter(spec, touched))
         survivors = stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
-        self._overwrite(spec, survivors, incoming, touched, None, "")
+        self._overwrite(spec, incoming, touched, None, "", survivors)
 
     def merge(self, spec: TableSpec, incoming: DataFrame, keys: Sequence[str]) -> None:
         """Upsert: stored rows matching an incoming key are replaced, others inserted.

@@ -11,125 +11,134 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.storage import written
+from tripwright.llm.suffixes import SuffixOrder, ranges
 from tripwright.llm.words import BYTE_VALUES, LOWER, _powers, buffer_of, mix, text_parts
 
 REPEAT_BYTES = 200
-#: A cover sample stands for this many bytes; every repeated string contains one.
-SAMPLE_BYTES = 100
-#: Strings fall into buckets by their first bytes.
-PREFIX_BYTES = 64
-BLOCK_BYTES, BUCKET_SUFFIXES = 2 << 20, 1 << 21
+#: An anchor stands for this many bytes; every repeated string contains one.
+ANCHOR_BYTES = 100
+BLOCK_BYTES, BUCKET_BYTES = 2 << 20, 1 << 21
 
 #: A value per byte, upper case apart from lower.
 VALUES = np.where(LOWER == np.arange(256), BYTE_VALUES, mix(BYTE_VALUES))
 
 
-class Suffixes:
-    """Names of the strings that start at each byte of a few texts."""
+class Anchors:
+    """The anchor of each string of ``REPEAT_BYTES`` in a few texts.
+
+    It is the place with the smallest hash among those whose bytes lie in the string,
+    the first of equals. So equal strings have equal anchors, wherever they stand, and
+    neighbours mostly share theirs.
+    """
 
     def __init__(self, texts: pa.Array):
         self.buf, self.bounds = buffer_of(texts)
         n = len(self.buf)
-        up, self.down = _powers(n + 1)
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(VALUES[self.buf] * up[:n], out=self.sums[1:])
-
-    def names(self, size: int, at: np.ndarray | None = None) -> np.ndarray:
-        """Equal for equal strings of ``size`` bytes; at all places or those given."""
-        if at is None:
-            n = max(0, len(self.buf) - size + 1)
-            return mix((self.sums[size:size + n] - self.sums[:n]) * self.down[:n])
-        return mix((self.sums[at + size] - self.sums[at]) * self.down[at])
-
-    def starts(self) -> np.ndarray:
-        """Places where a whole string of ``REPEAT_BYTES`` lies inside one text."""
+        up, down = _powers(n + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(VALUES[self.buf] * up[:n], out=sums[1:])
+        size = max(0, n - ANCHOR_BYTES + 1)
+        self.hashes = mix((sums[ANCHOR_BYTES:ANCHOR_BYTES + size] - sums[:size]) * down[:size])
+        self.starts = self._starts()
+        self.places = self._places() if len(self.starts) else self.starts
+
+    def _starts(self) -> np.ndarray:
+        """Places where a whole string lies inside one text."""
         inside = np.zeros(len(self.buf) + 1, np.int32)
         ends = np.maximum(self.bounds[:-1], self.bounds[1:] - REPEAT_BYTES + 1)
         np.add.at(inside, self.bounds[:-1], 1)
         np.add.at(inside, ends, -1)
         return np.flatnonzero(np.cumsum(inside))
 
-    def cover(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """String starts, the cover sample inside each, and the name of every place.
-
-        The sample is the place with the smallest name among those whose bytes lie in
-        the string, the first of equals. So equal strings have equal samples, wherever
-        they stand, and neighbours mostly share theirs.
-        """
-        starts, names = self.starts(), self.names(SAMPLE_BYTES)
-        if not len(starts):
-            return starts, starts, names
-        span = REPEAT_BYTES - SAMPLE_BYTES + 1
+    def _places(self) -> np.ndarray:
+        hashes, starts = self.hashes, self.starts
+        span = REPEAT_BYTES - ANCHOR_BYTES + 1
         low = np.uint64((1 << 24) - 1)
-        keys = np.full(-(-len(names) // span) * span, ~np.uint64(0))
-        keys[:len(names)] = names & ~low | np.arange(len(names), dtype=np.uint64) & low
+        keys = np.full(-(-len(hashes) // span) * span, ~np.uint64(0))
+        keys[:len(hashes)] = hashes & ~low | np.arange(len(hashes), dtype=np.uint64) & low
         rows = keys.reshape(-1, span)
         ahead = np.minimum.accumulate(rows, 1).ravel()
         behind = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
         least = np.minimum(behind[starts], ahead[starts + span - 1])
-        return starts, starts + ((least - starts.astype(np.uint64)) & low).astype(np.int64), names
+        return starts + ((least - starts.astype(np.uint64)) & low).astype(np.int64)
 
 
-def _sampler(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_parts(batches, size=BLOCK_BYTES):
-        suffixes = Suffixes(batch.column("text"))
-        _, samples, names = suffixes.cover()
-        samples = samples[np.flatnonzero(np.diff(samples, prepend=-1))]
-        at = np.searchsorted(samples, suffixes.bounds).astype(np.int32)
+        anchors = Anchors(batch.column("text"))
+        places = anchors.places[np.flatnonzero(np.diff(anchors.places, prepend=-1))]
+        at = np.searchsorted(places, anchors.bounds).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("sha"), pa.array(np.diff(suffixes.bounds)),
-             pa.ListArray.from_arrays(at, pa.array(names[samples].view(np.int64)))],
-            names=["id", "sha", "n_bytes", "samples"])
-
+            [batch.column("id"), batch.column("sha"), pa.array(np.diff(anchors.bounds)),
+             pa.ListArray.from_arrays(at, pa.array(anchors.hashes[places].view(np.int64)))],
+            names=["id", "sha", "n_bytes", "anchors"])
 
-def _candidates(table: pa.Table):
-    """The block's strings whose cover sample has a twin: places and distinct names.
 
-    Names are ordered by bucket and then by value, ``back`` leads from places to them.
-    """
-    suffixes = Suffixes(table["text"].combine_chunks())
-    starts, samples, names = suffixes.cover()
-    shared = np.unique(pa.compute.list_flatten(table["samples"]).to_numpy()).view(np.uint64)
-    starts = starts[np.isin(names[samples], shared)]
-    found, first, back, times = np.unique(suffixes.names(REPEAT_BYTES, starts), return_index=True,
-                                          return_inverse=True, return_counts=True)
-    return suffixes, starts, found, suffixes.names(PREFIX_BYTES, starts[first]), back, times
+def _distinct(data: np.ndarray, sizes: np.ndarray):
+    """Number the different runs in order of appearance: first of each, number of each, copies."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    runs = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    numbers = runs.dictionary_encode().indices.to_numpy()
+    return np.unique(numbers, return_index=True)[1], numbers, np.bincount(numbers)
 
 
-def _bucketed(prefixes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    own = (prefixes % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(own, kind="stable")
-    return order, np.searchsorted(own[order], np.arange(buckets + 1))
+class Runs:
+    """Neighbouring strings of a block that share an anchor found elsewhere too.
 
+    A run holds the bytes of all its strings once. Equal runs are kept once, and each
+    goes to the bucket of its anchor, where all strings equal to its own must arrive.
+    """
 
-def _suffix_sender(buckets: int):
+    def __init__(self, table: pa.Table, buckets: int):
+        anchors = Anchors(table["text"].combine_chunks())
+        shared = np.unique(pa.compute.list_flatten(table["anchors"]).to_numpy()).view(np.uint64)
+        chosen = np.isin(anchors.hashes[anchors.places], shared)
+        self.buf, self.bounds, self.starts = anchors.buf, anchors.bounds, anchors.starts[chosen]
+        places = anchors.places[chosen]
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        self.strings = np.diff(first, append=len(places))
+        sizes = self.strings + REPEAT_BYTES - 1
+        one, self.numbers, self.copies = _distinct(self.buf[ranges(self.starts[first], sizes)], sizes)
+        self.first, self.sizes = self.starts[first][one], sizes[one]
+        bucket = (anchors.hashes[places[first][one]] % np.uint64(buckets)).astype(np.int64)
+        self.order = np.argsort(bucket, kind="stable")
+        self.cuts = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
+
+    def of(self, bucket: int) -> np.ndarray:
+        return self.order[self.cuts[bucket]:self.cuts[bucket + 1]]
+
+
+def _run_sender(buckets: int):
     def send(table: pa.Table) -> pa.Table:
-        table = table.sort_by("sha")
-        _, _, found, prefixes, _, times = _candidates(table)
-        order, cuts = _bucketed(prefixes, buckets)
-        found, twice = found[order], times[order] > 1
-        filled = np.flatnonzero(np.diff(cuts))
+        runs = Runs(table.sort_by("sha"), buckets)
+        filled = np.flatnonzero(np.diff(runs.cuts))
+        own = [runs.of(k) for k in filled]
         return pa.table({
             "block": pa.array(np.full(len(filled), table["block"][0].as_py()), pa.int64()),
             "bucket": pa.array(filled, pa.int64()),
-            "names": pa.array([found[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary()),
-            "twice": pa.array([np.packbits(twice[cuts[k]:cuts[k + 1]]).tobytes() for k in filled],
-                              pa.binary())})
+            "runs": pa.array([runs.buf[ranges(runs.first[k], runs.sizes[k])].tobytes() for k in own], pa.binary()),
+            "sizes": pa.array([runs.sizes[k].astype(np.uint16).tobytes() for k in own], pa.binary()),
+            "twice": pa.array([np.packbits(runs.copies[k] > 1).tobytes() for k in own], pa.binary())})
     return send
 
 
 def _sort_bucket(table: pa.Table) -> pa.Table:
-    """Sort one bucket's names; tell each block which of its own occur elsewhere or twice."""
-    parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["names"]]
-    names = np.concatenate(parts)
-    order = np.argsort(names)
-    same = np.flatnonzero(np.diff(names[order]) == 0)
-    repeated = np.zeros(len(names), bool)
-    repeated[order[same]] = repeated[order[same + 1]] = True
-    bits, at = [], 0
-    for own, twice in zip(parts, table["twice"], strict=True):
-        known = np.unpackbits(np.frombuffer(twice.as_buffer(), np.uint8), count=len(own)).astype(bool)
-        bits.append(np.packbits(known | repeated[at:at + len(own)]).tobytes())
+    """Sort the suffixes of one bucket's runs; tell each block which of its strings occur again."""
+    parts = [np.frombuffer(x.as_buffer(), np.uint16).astype(np.int64) for x in table["sizes"]]
+    sizes = np.concatenate(parts)
+    data = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["runs"]])
+    twice = np.concatenate([np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(own))
+                            for x, own in zip(table["twice"], parts, strict=True)])
+    one, numbers, copies = _distinct(data, sizes)
+    copies = copies + np.bincount(numbers, twice)
+    data, sizes = data[ranges((np.cumsum(sizes) - sizes)[one], sizes[one])], sizes[one]
+    strings = sizes - REPEAT_BYTES + 1
+    order = SuffixOrder(data, sizes)
+    repeated = order.repeated(ranges(order.first, strings), REPEAT_BYTES) | np.repeat(copies > 1, strings)
+    first, bits, at = np.cumsum(strings) - strings, [], 0
+    for own in parts:
+        mine = numbers[at:at + len(own)]
+        bits.append(np.packbits(repeated[ranges(first[mine], strings[mine])]).tobytes())
         at += len(own)
     return pa.table({"block": table["block"], "bucket": table["bucket"], "bits": pa.array(bits, pa.binary())})
 
@@ -137,26 +146,28 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
 def _remover(buckets: int):
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = table.sort_by("sha")
-        suffixes, starts, found, prefixes, back, _ = _candidates(table)
-        order, cuts = _bucketed(prefixes, buckets)
-        repeated = np.zeros(len(found), bool)
+        runs = Runs(table, buckets)
+        strings = runs.sizes - REPEAT_BYTES + 1
+        first = np.cumsum(strings) - strings
+        repeated = np.zeros(int(strings.sum()), bool)
         for bucket, bits in zip(answers["bucket"].to_pylist(), answers["bits"], strict=True):
-            own = order[cuts[bucket]:cuts[bucket + 1]]
+            own = runs.of(bucket)
+            own = ranges(first[own], strings[own])
             repeated[own] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=len(own))
-        starts = starts[repeated[back]]
-        change = np.zeros(len(suffixes.buf) + 1, np.int32)
+        starts = runs.starts[repeated[ranges(first[runs.numbers], runs.strings)]]
+        change = np.zeros(len(runs.buf) + 1, np.int32)
         change[starts] += 1
         change[starts + REPEAT_BYTES] -= 1
         gone = np.cumsum(change[:-1]) > 0
-        letter = np.cumsum((suffixes.buf & 0xC0) != 0x80)
+        letter = np.cumsum((runs.buf & 0xC0) != 0x80)
         broken = np.zeros(len(gone) + 1, bool)
         broken[letter[gone]] = True
         whole = ~broken[letter]
         rows = []
-        for start, end in zip(suffixes.bounds[:-1], suffixes.bounds[1:], strict=True):
+        for start, end in zip(runs.bounds[:-1], runs.bounds[1:], strict=True):
             edges = np.flatnonzero(np.diff(gone[start:end], prepend=False, append=False))
-            kept = suffixes.buf[start:end][~gone[start:end]].tobytes()
-            text = suffixes.buf[start:end][whole[start:end]].tobytes()
+            kept = runs.buf[start:end][~gone[start:end]].tobytes()
+            text = runs.buf[start:end][whole[start:end]].tobytes()
             rows.append((edges.reshape(-1, 2).tolist(), text, hashlib.sha256(kept).hexdigest()))
         return pa.table({"sha": table["sha"], "spans": pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int64()))),
                          "kept_text": pa.array([r[1].decode() for r in rows], pa.string()),
@@ -172,30 +183,30 @@ def _repeats(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Da
     """The rows' ids and text checksums, and what is repeated in each different text.
 
     Equal texts of that length repeat as a whole and are looked at once. Of each other
-    text, the names of a thin cover sample are counted first: a string repeats only if
-    the sample inside it does. The remaining strings go to buckets by their first
-    bytes, and each bucket is sorted on its own by the names of the whole strings.
+    text, thinly spread anchors are counted first: a string repeats only if the anchor
+    inside it does. The remaining strings go to buckets by their anchors, and the
+    suffixes of each bucket are sorted on their own.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), _sha(text_col).alias("sha"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    rows = written(docs.mapInArrow(_sampler, "id long, sha string, n_bytes long, samples array<long>"),
-                   "samples")
+    rows = written(docs.mapInArrow(_anchored, "id long, sha string, n_bytes long, anchors array<long>"),
+                   "anchors")
     texts = rows.groupBy("sha").agg(F.count("*").alias("copies"), F.first("n_bytes").alias("n_bytes"))
-    sampled = rows.where(F.size("samples") > 0).select("sha", "samples").dropDuplicates(["sha"])
-    places = written(sampled.select(F.xxhash64("sha").alias("key"), F.explode("samples").alias("sample")),
+    anchored = rows.where(F.size("anchors") > 0).select("sha", "anchors").dropDuplicates(["sha"])
+    places = written(anchored.select(F.xxhash64("sha").alias("key"), F.explode("anchors").alias("anchor")),
                      "places")
-    # Written, so that the join reads plain shuffles, whose hot samples Spark splits.
-    shared = written(places.groupBy("sample").count().where("count > 1").select("sample"), "shared")
-    chosen = written(places.join(shared, "sample").groupBy("key")
-                     .agg(F.collect_set("sample").alias("samples")), "chosen")
+    # Written, so that the join reads plain shuffles, whose hot anchors Spark splits.
+    shared = written(places.groupBy("anchor").count().where("count > 1").select("anchor"), "shared")
+    chosen = written(places.join(shared, "anchor").groupBy("key")
+                     .agg(F.collect_set("anchor").alias("anchors")), "chosen")
     size = (texts.join(chosen, F.xxhash64("sha") == F.col("key"), "left_semi")
             .agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0])
-    blocks, buckets = -(-size // BLOCK_BYTES) or 1, -(-size // BUCKET_SUFFIXES) or 1
+    blocks, buckets = -(-size // BLOCK_BYTES) or 1, -(-size // BUCKET_BYTES) or 1
     near = written(docs.withColumn("key", F.xxhash64("sha")).join(chosen, "key")
                    .dropDuplicates(["sha"])
-                   .select(F.pmod("key", F.lit(blocks)).alias("block"), "sha", "text", "samples"), "near")
+                   .select(F.pmod("key", F.lit(blocks)).alias("block"), "sha", "text", "anchors"), "near")
     answers = written(near.groupBy("block").applyInArrow(
-        _suffix_sender(buckets), "block long, bucket long, names binary, twice binary")
+        _run_sender(buckets), "block long, bucket long, runs binary, sizes binary, twice binary")
         .groupBy("bucket").applyInArrow(_sort_bucket, "block long, bucket long, bits binary"), "answers")
     found = near.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _remover(buckets), "sha string, spans array<array<bigint>>, kept_text string, kept_sha256 string")

@@ -100,6 +100,15 @@ def test_stream_loads_each_row_once_across_restarts(spark, small):
     assert got.exceptAll(landed).count() == 0 and landed.exceptAll(got).count() == 0
 
 
+def test_stream_reads_tables_written_as_folders_of_parts(spark, small, tmp_path):
+    for taxi_type in ("yellow", "green"):
+        spark.read.parquet(f"{small}/{taxi_type}_trips.parquet").repartition(3).write.parquet(
+            f"{tmp_path}/{taxi_type}_trips.parquet")
+    got, landed = tasks.stream_ingest_trips(spark, str(tmp_path)), tasks.all_raw_trips(spark, small)
+    assert got.count() == landed.count()
+    assert got.exceptAll(landed).count() == 0
+
+
 def test_streamed_staging_equals_batch_staging(spark, small, staged):
     assert same_rows(tasks.stream_stage_trips(spark, small).collect(), staged)
 

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over a folder where trip files land.
 
 Each taxi type's files are picked out of the landing folder by a glob and
-read with the declared landed schema. Progress lives in a checkpoint, so a
+read with the declared landed schema; a table that was written as a folder
+of parts counts as one, too. Progress lives in a checkpoint, so a
 stopped query resumes where it left off and a run with nothing new writes
 nothing.
 
@@ -48,8 +49,7 @@ def landed_stream(spark: SparkSession, folder: str,
     for t in taxi_types:
         stream = (
             spark.readStream.schema(LANDED_SCHEMAS[t])
-            .option("pathGlobFilter", file_glob.format(type=t))
-            .parquet(folder)
+            .parquet(f"{folder.rstrip('/')}/{file_glob.format(type=t)}")
         )
         conformed = conform_raw(stream, t)
         out = conformed if out is None else out.unionByName(conformed)

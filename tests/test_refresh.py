@@ -71,6 +71,18 @@ def test_a_republished_file_takes_its_old_trips_with_it(spark):
     assert _totals(wh) == {("02", "South", 1, 10.0)}
 
 
+def test_stored_folders_do_not_grow_with_the_number_of_files(spark):
+    wh = _warehouse(spark)
+    names = [f"file {n}" for n in range(12)]
+    rows = _raw(spark, "x", _trip("2025-02-01"), _trip("2025-02-02")).drop(LOAD_COLUMN).crossJoin(
+        spark.createDataFrame([(n,) for n in names], f"{LOAD_COLUMN} string"))
+    assert wh.replace_loads(RAW_TRIPS, rows, names) == {dt.date(2025, 2, 1), dt.date(2025, 2, 2)}
+    assert spark.sql(f"SHOW PARTITIONS {wh.storage_name(RAW_TRIPS)}").count() == 2
+    # One file comes again with a single trip; the others keep theirs.
+    wh.replace_loads(RAW_TRIPS, _raw(spark, "file 3", _trip("2025-02-02")), ["file 3"])
+    assert wh.read(RAW_TRIPS).count() == 2 * 11 + 1
+
+
 def test_a_refresh_stopped_after_storing_raw_rows_is_made_up_for(spark, monkeypatch):
     wh = _warehouse(spark)
     refresh.refresh_loads(wh, _raw(spark, "a", _trip("2025-01-31"), _trip("2025-02-01")), ["a"], "first", *WINDOW)

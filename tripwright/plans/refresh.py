@@ -58,11 +58,10 @@ def refresh_loads(wh: Warehouse, rows: DataFrame, loads: Sequence[str], refresh_
     """
     noted = wh.read(REFRESH_DAYS).where(F.col("refresh_id") == refresh_id)
     known = {r.day for r in noted.select("day").distinct().collect()}
-    old = {day for day, _ in wh.load_days(RAW_TRIPS, loads) if day is not None} - known
+    old = {day for day, _ in wh.load_partitions(RAW_TRIPS, loads) if day is not None} - known
     if old:
         wh.append(REFRESH_DAYS, wh.spark.createDataFrame([(refresh_id, day) for day in sorted(old)], REFRESH_DAYS.schema))
-    wh.replace_loads(RAW_TRIPS, rows, loads)
-    restage_days(wh, known | old | {day for day, _ in wh.load_days(RAW_TRIPS, loads)}, start, end)
+    restage_days(wh, known | old | wh.replace_loads(RAW_TRIPS, rows, loads), start, end)
 
 
 def rebuild_guarded(wh: Warehouse, raw: DataFrame, start, end, unfetched: DataFrame | None = None) -> DataFrame:

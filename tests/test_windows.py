@@ -15,7 +15,7 @@ from tripwright.functions.time import elapsed, parse_iso_date
 from tripwright.operators.report import monthly_zone_report
 from tripwright.plans import jobs, statements, tasks
 from tripwright.plans.jobs import Sources
-from tripwright.sinks.tables import STAGED_TRIPS, TRIP_REPORT, Warehouse, session_conf
+from tripwright.sinks.tables import RAW_TRIPS, STAGED_TRIPS, TRIP_REPORT, Warehouse, session_conf
 
 T = dt.datetime
 
@@ -90,3 +90,16 @@ def test_replayed_requests_equal_runs_one_after_another(spark, small):
 def test_backfill_equals_the_report_statement(spark, small):
     want = duck(small).execute(statements.MONTHLY_ZONE_REPORT_SQL).fetchall()
     assert same_rows(tasks.backfill_range(spark, small).collect(), want)
+
+
+def test_raw_rows_of_many_requests_are_stored_once(spark, small):
+    wh = tasks._warehouse(spark, small, "requests")
+    request = "SELECT {0}L run_id, timestamp_ntz'2025-02-0{0} 00:00:00' requested_at, true is_valid, false full_refresh, " \
+              "date'2025-01-10' start_date, date'2025-01-20' end_date, array('yellow') taxi_types"
+    jobs.replay_requests(wh, jobs.Sources.in_folder(small), spark.sql(" UNION ALL ".join(request.format(n) for n in range(1, 6))))
+    landed = tasks.all_raw_trips(spark, small, ["yellow"]).where(
+        "tpep_pickup_datetime >= '2025-01-10' AND tpep_pickup_datetime < '2025-01-20'")
+    assert spark.table(wh.storage_name(RAW_TRIPS)).count() == landed.count() > 0
+    for raw in (wh.read(RAW_TRIPS), spark.table(wh.name(RAW_TRIPS))):
+        assert raw.count() == 5 * landed.count()
+        assert same_rows(raw.distinct().collect(), landed.distinct().collect())

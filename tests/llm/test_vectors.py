@@ -1,5 +1,7 @@
 """Linked vectors against the cosine of every two."""
 
+import os
+
 import numpy as np
 
 from tests.llm.samples import components
@@ -43,3 +45,15 @@ def test_odd_tables(spark):
     rows = [(1, [1.0, 0.0], "a", 1), (1, [1.0, 0.0], "a", 1), (None, [1.0, 0.0], "a", 1), (2, [1.0, 0.1], "a", 1)]
     got = similar_vectors(spark.createDataFrame(rows, SCHEMA + ", unit int")).collect()
     assert sorted((r.vec_id or 0, r.component_id or 0) for r in got) == [(0, 0), (1, 1), (1, 1), (2, 1)]
+
+
+def test_vectors_are_not_stored_once_per_cell(spark, monkeypatch, tmp_path):
+    # In random directions every vector is near the border of every cell.
+    draw = np.random.default_rng(2)
+    rows = [(i, draw.normal(size=64).tolist(), "a") for i in range(1000)]
+    monkeypatch.setattr(vectors, "CELL_ROWS", 50)
+    monkeypatch.setattr("tripwright.llm.storage.shared_folder", lambda _, label: str(tmp_path / label))
+    monkeypatch.setattr(vectors, "connected_components", lambda links: links.selectExpr("a node", "b component"))
+    similar_vectors(spark.createDataFrame(rows, SCHEMA))
+    stored = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(tmp_path) for f in files)
+    assert stored < 4 * 1000 * 64 * 4

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows
@@ -75,3 +78,17 @@ def test_revisions_equal_two_separate_reports(spark, small):
     assert same_rows(got.values(), [(first[k].total_trips if k in first else 0, r.total_trips,
                                      first[k].total_total_amount if k in first else None, r.total_total_amount)
                                     for k, r in final.items()]) and got.keys() == final.keys()
+
+
+def test_staged_trips_are_shuffled_once(spark, odd, monkeypatch):
+    raw, zones, payments = _inputs(spark, odd)
+    plans, write = {}, DataFrameWriter.insertInto
+
+    def insert(writer, table, overwrite=None):
+        plans[table] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, table, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", insert)
+    wh = Warehouse.fresh(spark, "shuffles")
+    stage_and_quarantine(wh, raw, zones, payments, START, END)
+    assert len(re.findall(r"\bExchange (range|hash)partitioning", plans[wh.storage_name(STAGED_TRIPS)])) == 1

@@ -35,15 +35,21 @@ NULL_KEY = ("null_key", " and ".join(f"{c} is not null" for c in RAW_TRIP_KEY))
 
 def stage_and_quarantine(wh: Warehouse, raw: DataFrame, zones: DataFrame, payments: DataFrame,
                          start, end, further: Rules = ()) -> None:
-    """Replace the window's staged trips, and its quarantined ones with their first failed rule."""
+    """Replace the window's staged trips, and its quarantined ones with their first failed rule.
+
+    Valid trips are dealt out by ranges of their key, pickup time first. That brings copies
+    together and days, too, so one shuffle serves both deduplication and the write.
+    """
     known = zones.select(F.col("locationid").alias("_zone_id")).distinct()
     judged = (filter_time_window(raw, "tpep_pickup_datetime", start, end)
               .join(known, F.col("pu_location_id") == F.col("_zone_id"), "left")
               .withColumn("zone_is_known", F.col("_zone_id").isNotNull())
               .withColumn("reject_reason", reject_reason(
                   start, end, further=[(name, F.expr(sql)) for name, sql in further])))
-    unique = dedup_earliest(judged.where("reject_reason is null").select(*raw.columns), RAW_TRIP_KEY)
-    wh.replace_window(STAGED_TRIPS, to_staged_columns(label_trips(unique, zones, payments)), start, end)
+    by_time = sorted(RAW_TRIP_KEY, key=lambda column: column != "tpep_pickup_datetime")
+    valid = judged.where("reject_reason is null").select(*raw.columns).repartitionByRange(*by_time)
+    staged = to_staged_columns(label_trips(dedup_earliest(valid, RAW_TRIP_KEY), zones, payments))
+    wh.replace_window(STAGED_TRIPS, staged, start, end, by_time=True)
     wh.replace_window(QUARANTINED_TRIPS, judged.where("reject_reason is not null"), start, end)
 
 

@@ -3,13 +3,13 @@
 The public trip records are published as one Parquet file per taxi type and
 month under a common base URL. Instead of downloading them on one machine,
 the list of files to fetch is a DataFrame (one row per file, built from the
-landed-file manifest); it is spread so each file is its own task, and each
-task downloads its file into memory and decodes it with Arrow in bounded
+landed-file manifest); it is spread evenly over tasks, a few per core, and each
+task downloads one file at a time into memory and decodes it with Arrow in bounded
 record batches that go to Spark as Arrow, never through pandas (so NaN stays
-NaN and NULL stays NULL). A lost executor only refetches its own files.
+NaN and NULL stays NULL). A lost executor only refetches the files of its tasks.
 
 :func:`fetch_files` tells in the same pass what became of each file. A file is decoded
-once to check it before its first row is given out, so a faulty one adds no row.
+whole to check it before its first row is given out, so a faulty one adds no row.
 
 The decoded rows carry the declared landed schema of their taxi type:
 columns a file lacks are NULL, ``source_file`` is the file name and
@@ -23,7 +23,7 @@ import io
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ from tripwright.schemas import LANDED_SCHEMAS
 
 # Rows handed back to Spark per Arrow batch while decoding one file.
 DECODE_BATCH_ROWS = 65536
+# Bytes of checked rows that are held until the whole file is known to be sound. A file
+# with more is decoded again.
+HELD_BYTES = 64 << 20
+# Tasks per core that files are spread over; starting one costs more than a small file.
+TASKS_PER_CORE = 4
 
 
 class FetchError(RuntimeError):
@@ -87,45 +92,61 @@ def _as_type(values, wanted):
     return values.cast(wanted)
 
 
+def _conformed(batch, name: str, target, run_ts: dt.datetime):
+    """A file's record batch in the landed schema ``target``."""
+    import pyarrow as pa
+
+    stored = {n.lower(): n for n in batch.schema.names}
+    columns = []
+    for field in target:
+        if field.name == "source_file":
+            columns.append(pa.array([name] * batch.num_rows, field.type))
+        elif field.name.lower() in stored:
+            columns.append(_as_type(batch.column(stored[field.name.lower()]), field.type))
+        elif field.name == "extracted_at":
+            columns.append(pa.array([run_ts] * batch.num_rows, field.type))
+        else:
+            columns.append(pa.nulls(batch.num_rows, field.type))
+    return pa.RecordBatch.from_arrays(columns, schema=target)
+
+
 def _decoded(payload: bytes, name: str, target, run_ts: dt.datetime) -> Iterator:
     """Record batches of one file in the landed schema ``target``."""
-    import pyarrow as pa
     import pyarrow.parquet as pq
 
     reader = pq.ParquetFile(io.BytesIO(payload))
     stored = {n.lower(): n for n in reader.schema_arrow.names}
-    present = {f.name: stored[f.name.lower()] for f in target if f.name.lower() in stored}
-    for batch in reader.iter_batches(batch_size=DECODE_BATCH_ROWS, columns=list(present.values())):
-        columns = []
-        for field in target:
-            if field.name == "source_file":
-                columns.append(pa.array([name] * batch.num_rows, field.type))
-            elif field.name in present:
-                columns.append(_as_type(batch.column(present[field.name]), field.type))
-            elif field.name == "extracted_at":
-                columns.append(pa.array([run_ts] * batch.num_rows, field.type))
-            else:
-                columns.append(pa.nulls(batch.num_rows, field.type))
-        yield pa.RecordBatch.from_arrays(columns, schema=target)
-
-
-def _inspect(payload: bytes | None, target, run_ts: dt.datetime) -> tuple[str, int]:
-    """What a file's bytes are worth, and their number of rows if all of them fit."""
+    present = [stored[f.name.lower()] for f in target if f.name.lower() in stored]
+    for batch in reader.iter_batches(batch_size=DECODE_BATCH_ROWS, columns=present):
+        yield _conformed(batch, name, target, run_ts)
+
+
+def _inspect(payload: bytes | None, name: str, target, run_ts: dt.datetime) -> tuple[str, int, Iterable]:
+    """What a file's bytes are worth, and if all of them fit, its number of rows and the rows."""
     import pyarrow as pa
     import pyarrow.parquet as pq
 
     if payload is None:
-        return "missing", 0
+        return "missing", 0, ()
+    fits, rows, size, held = True, 0, 0, []
     try:
-        for _ in pq.ParquetFile(io.BytesIO(payload)).iter_batches(batch_size=DECODE_BATCH_ROWS):
-            pass
+        for batch in pq.ParquetFile(io.BytesIO(payload)).iter_batches(batch_size=DECODE_BATCH_ROWS):
+            if not fits:
+                continue  # the rest may still be unreadable
+            try:
+                batch = _conformed(batch, name, target, run_ts)
+            except pa.ArrowException:
+                fits = False
+                continue
+            rows, size = rows + batch.num_rows, size + batch.nbytes
+            held = [*held, batch] if size <= HELD_BYTES else []
     except (pa.ArrowException, OSError):
-        return "unreadable", 0
-    try:
-        rows = sum(batch.num_rows for batch in _decoded(payload, "", target, run_ts))
-    except pa.ArrowException:
-        return "bad_value", 0
-    return ("loaded" if rows else "empty"), rows
+        return "unreadable", 0, ()
+    if not fits:
+        return "bad_value", 0, ()
+    if not rows:
+        return "empty", 0, ()
+    return "loaded", rows, held if size <= HELD_BYTES else _decoded(payload, name, target, run_ts)
 
 
 def _decoder(schema: StructType, run_ts: dt.datetime, attempts: int, timeout: float,
@@ -158,19 +179,18 @@ def _examiner(schema: StructType, run_ts: dt.datetime, attempts: int, timeout: f
                 try:
                     payload = _download(url, attempts, timeout)
                 except FetchError:
-                    status, rows = "unreadable", 0
+                    status, rows, decoded = "unreadable", 0, ()
                 else:
-                    status, rows = _inspect(payload, landed, run_ts)
+                    status, rows, decoded = _inspect(payload, name, landed, run_ts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.nulls(1, f.type) for f in landed]
                     + [pa.array([v], f.type) for v, f in zip((number, status, rows), list(target)[len(landed):])],
                     schema=target)
-                if status == "loaded":
-                    for batch in _decoded(payload, name, landed, run_ts):
-                        n = batch.num_rows
-                        columns = [*batch.columns, pa.array([number] * n, pa.int64()), pa.nulls(n, pa.string()),
-                                   pa.nulls(n, pa.int64())]
-                        yield pa.RecordBatch.from_arrays(columns, schema=target)
+                for batch in decoded:
+                    n = batch.num_rows
+                    columns = [*batch.columns, pa.array([number] * n, pa.int64()), pa.nulls(n, pa.string()),
+                               pa.nulls(n, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, schema=target)
 
     return decode
 
@@ -180,16 +200,17 @@ def _examined(schema: StructType) -> StructType:
                        StructField("rows_loaded", LongType())])
 
 
-def _one_file_per_task(files: DataFrame) -> DataFrame | None:
-    """The files, each in a partition of its own; None without files.
+def _spread(files: DataFrame) -> DataFrame | None:
+    """The files, dealt evenly to a few tasks per core; None without files.
 
     The list is numbered in one task: it has one short row per file to fetch.
     """
     n_files = files.count()
     if n_files == 0:
         return None
-    numbered = files.withColumn("_task", F.row_number().over(Window.orderBy("url")) - 1)
-    return numbered.repartitionById(n_files, F.col("_task")).drop("_task")
+    n_tasks = min(n_files, TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
+    numbered = files.withColumn("_task", F.row_number().over(Window.orderBy("url")) % n_tasks)
+    return numbered.repartitionById(n_tasks, F.col("_task")).drop("_task")
 
 
 def fetch_trip_files(files: DataFrame, taxi_type: str, run_ts: dt.datetime,
@@ -198,11 +219,11 @@ def fetch_trip_files(files: DataFrame, taxi_type: str, run_ts: dt.datetime,
     """Download and decode the files of one taxi type into its landed schema.
 
     ``files`` has ``file_name`` and ``url`` columns (see :func:`file_urls`).
-    Each file becomes its own task. A missing file yields no rows unless
+    The files are fetched by a few tasks per core. A missing file yields no rows unless
     ``missing_ok`` is False; one that cannot be read ends the fetch.
     """
     schema = LANDED_SCHEMAS[taxi_type]
-    spread = _one_file_per_task(
+    spread = _spread(
         files.where(F.lower(F.trim("taxi_type")) == taxi_type).select("file_name", "url"))
     if spread is None:
         return files.sparkSession.createDataFrame([], schema)
@@ -219,7 +240,7 @@ def fetch_files(files: DataFrame, taxi_type: str, run_ts: dt.datetime,
     number of rows in ``rows_loaded``. In trip rows both are NULL.
     """
     schema = LANDED_SCHEMAS[taxi_type]
-    spread = _one_file_per_task(
+    spread = _spread(
         files.where(F.lower(F.trim("taxi_type")) == taxi_type).select("file_id", "file_name", "url"))
     if spread is None:
         return files.sparkSession.createDataFrame([], _examined(schema))

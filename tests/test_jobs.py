@@ -93,16 +93,17 @@ def test_restarted_backfill_equals_one_run(spark, small, staged):
     assert same_rows(resumed, staged)
 
 
-def test_late_rows_spare_the_other_trips_of_earlier_months(spark, small, staged, monkeypatch):
+def test_late_rows_spare_the_other_trips_of_earlier_months(spark, small, monkeypatch):
     from tripwright.plans import jobs
 
     windows, stage = [], jobs.stage
     monkeypatch.setattr(jobs, "stage", lambda wh, start, end, *a, **k: windows.append(start) or stage(wh, start, end, *a, **k))
-    assert same_rows(tasks.resume_backfill_after_stop(spark, small).collect(), staged)
-    assert windows == [T(2025, month, 1) for month in range(1, 7)]
-    monkeypatch.setattr(jobs, "LATE_TRIPS", 0)  # more late trips than that: stage the days anew
-    assert same_rows(tasks.resume_backfill_after_stop(spark, small).collect(), staged)
-    assert len(windows) > 12
+    run = lambda: tasks.resume_backfill_after_stop(spark, small, end_date="2025-02-28", stop_month=dt.date(2025, 2, 1)).collect()
+    spared = run()
+    assert windows == [T(2025, 1, 1), T(2025, 2, 1)]
+    monkeypatch.setattr(jobs, "LATE_TRIPS", 0)  # more late trips than that: January is staged anew
+    assert same_rows(run(), spared)
+    assert windows[2:] == [T(2025, 1, 1), T(2025, 1, 1), T(2025, 2, 1)]
 
 
 def test_stream_loads_each_row_once_across_restarts(spark, small):

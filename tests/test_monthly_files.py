@@ -9,6 +9,7 @@ import pytest
 from tripwright.plans.jobs import ingest_monthly_files
 from tripwright.sinks.tables import RAW_TRIPS, Warehouse
 from tripwright.sources.landed import IngestError
+from tripwright.sources.monthly import MonthlyFile, monthly_rows, open_files
 
 
 def _publish(spark, folder):
@@ -48,3 +49,16 @@ def test_values_of_the_wrong_kind_spoil_only_their_own_file(spark, tmp_path):
     assert {r.file_month.month: (r.status, r.rows_kept) for r in got} == {
         1: ("loaded", 1), 2: ("unreadable", None), 3: ("loaded", 1), 4: ("unreadable", None), 5: ("unreadable", None)}
     assert [(r.vendor_id, r.fare_amount) for r in wh.read(RAW_TRIPS).collect()] == [(7, 2.5)] * 2
+
+
+def test_files_with_the_same_columns_are_read_together(spark, tmp_path):
+    # Made-up files, each with a vendor of its own: twelve alike, one drifted, one with a name that addresses escape.
+    names = [f"yellow_tripdata_2025-{month:02d}.parquet" for month in range(1, 13)]
+    names += ["yellow_tripdata_2026-01.parquet", "yellow_tripdata_2026-02 again.parquet"]
+    for vendor, name in enumerate(names):
+        column = "vendorid" if "2026-01" in name else "VendorID"
+        spark.sql(f"SELECT {vendor}L {column}").toPandas().to_parquet(tmp_path / name, index=False)
+    files = open_files(spark, [(f"{tmp_path}/{name}", MonthlyFile(name, "yellow", dt.date(2025, 1, 1), "missing")) for name in names])
+    rows = monthly_rows(spark, files)
+    assert {r.file_name: r.vendor_id for r in rows.collect()} == {name: vendor for vendor, name in enumerate(names)}
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3

@@ -14,7 +14,7 @@ from tripwright.operators.report import monthly_zone_report
 from tripwright.operators.stage import to_staged_columns
 from tripwright.operators.validity import REJECT_REASONS, filter_time_window, reject_reason
 from tripwright.plans.jobs import replace_zone_lookup
-from tripwright.schemas import RAW_TRIP_KEY, STAGED_TRIP_KEY
+from tripwright.schemas import RAW_TRIP_KEY, RAW_TRIP_KEY_BY_TIME, STAGED_TRIP_KEY
 from tripwright.sinks.tables import (
     MOVED_TRIPS,
     PAYMENT_LOOKUP,
@@ -46,9 +46,8 @@ def stage_and_quarantine(wh: Warehouse, raw: DataFrame, zones: DataFrame, paymen
               .withColumn("zone_is_known", F.col("_zone_id").isNotNull())
               .withColumn("reject_reason", reject_reason(
                   start, end, further=[(name, F.expr(sql)) for name, sql in further])))
-    by_time = sorted(RAW_TRIP_KEY, key=lambda column: column != "tpep_pickup_datetime")
-    valid = judged.where("reject_reason is null").select(*raw.columns).repartitionByRange(*by_time)
-    staged = to_staged_columns(label_trips(dedup_earliest(valid, RAW_TRIP_KEY), zones, payments))
+    valid = judged.where("reject_reason is null").select(*raw.columns).repartitionByRange(*RAW_TRIP_KEY_BY_TIME)
+    staged = to_staged_columns(label_trips(dedup_earliest(valid, RAW_TRIP_KEY_BY_TIME), zones, payments))
     wh.replace_window(STAGED_TRIPS, staged, start, end, by_time=True)
     wh.replace_window(QUARANTINED_TRIPS, judged.where("reject_reason is not null"), start, end)
 

@@ -8,14 +8,17 @@ be read or holds values of the wrong kind is reported and does not affect the ot
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripwright.functions.time import months_between_dates, to_date, to_datetime, ts_literal
 from tripwright.operators.conform import ColumnNameCollision, conform_raw, empty_raw, misfit_values
@@ -25,15 +28,26 @@ from tripwright.sources.landed import normalize_taxi_types
 UNREADABLE = "FAILED_READ_FILE"
 
 
+#: Footers that are read at the same time; each is a short Spark job of one task.
+FOOTERS_AT_ONCE = 16
+
+#: Names that look the same in the address of a file.
+PLAIN_NAME = re.compile(r"[\w.=/-]+", re.ASCII)
+
+
 @dataclass(frozen=True)
 class MonthlyFile:
-    """An expected file; ``rows`` is None unless ``status`` is ``readable``."""
+    """An expected file; where and how it landed is set if ``status`` is ``readable``."""
 
     name: str
     taxi_type: str
     month: dt.date
     status: str
-    rows: DataFrame | None = None
+    path: str = ""
+    columns: StructType | None = None
+    loaded_at: dt.datetime | None = None
+    #: Whether the rows of this file can be told apart when others are read with it.
+    told_apart: bool = False
 
 
 def open_monthly_files(spark: SparkSession, folder: str, start_date, end_date,
@@ -41,8 +55,7 @@ def open_monthly_files(spark: SparkSession, folder: str, start_date, end_date,
                        run_ts: dt.datetime | None = None) -> list[MonthlyFile]:
     """The file of each type and each month that the inclusive date range touches.
 
-    ``rows`` are conformed to the raw schema. ``run_ts`` is the load time of files that
-    store none. Only footers are read of files whose column types fit. Files with other
+    ``run_ts`` is the load time of files that store none. Only footers are read of files whose column types fit. Files with other
     types, such as text where numbers belong, are searched for values that do not convert;
     one such value makes the file ``unreadable``, as do two columns of one name.
     """
@@ -51,63 +64,98 @@ def open_monthly_files(spark: SparkSession, folder: str, start_date, end_date,
         for month in months_between_dates(to_date(start_date), to_date(end_date)):
             name = f"{taxi_type}_tripdata_{month:%Y-%m}.parquet"
             files.append((f"{folder.rstrip('/')}/{name}", MonthlyFile(name, taxi_type, month, "missing")))
-    return open_files(spark, files, run_ts)
+    return open_files(spark, files, run_ts, folders=True)
 
 
 def open_files(spark: SparkSession, files: Sequence[tuple[str, MonthlyFile]],
-               run_ts: dt.datetime | None = None) -> list[MonthlyFile]:
-    """The given files with the rows and status found at their paths."""
+               run_ts: dt.datetime | None = None, folders: bool = False) -> list[MonthlyFile]:
+    """The given files with the columns and status found at their paths.
+
+    ``folders`` says that a path may be a folder of parts.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    opened, doubtful = [], {}
-    for number, (path, file) in enumerate(files):
-        status, rows = "unreadable", None
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = list(pool.map(lambda file: _footer(spark, file[0]), files))
+    opened = [replace(file, status=status, path=path, columns=columns, loaded_at=run_ts,
+                      told_apart=not folders and path.endswith(f"/{file.name}") and bool(PLAIN_NAME.fullmatch(file.name)))
+              for (path, file), (status, columns) in zip(files, found, strict=True)]
+    unfit, doubtful = set(), []
+    for group in _alike(opened):
         try:
-            landed = spark.read.parquet(path)
-            stamped = "extracted_at" in map(str.lower, landed.columns)
-            rows = conform_raw(landed, file.taxi_type, None if stamped else run_ts)
-            misfit = misfit_values(landed, file.taxi_type)
-            status = "readable"
-            if misfit is not None:
-                doubtful[number] = landed.where(misfit).limit(1).select(F.lit(number).alias("number"))
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                status = "missing"
-        except ColumnNameCollision:
-            pass
-        except Py4JJavaError as error:
-            if UNREADABLE not in str(error.java_exception):
-                raise
-        opened.append(replace(file, status=status, rows=rows))
-    # At most one row per file is collected.
-    return _without(opened, _spoiled(doubtful, lambda found: {r.number for r in found.collect()}))
-
-
-def _without(files: Sequence[MonthlyFile], bad: set[int]) -> list[MonthlyFile]:
-    return [replace(f, status="unreadable", rows=None) if n in bad else f for n, f in enumerate(files)]
-
-
-def _spoiled(frames: dict[int, DataFrame], search: Callable[[DataFrame], set[int]]) -> set[int]:
-    """Numbers that ``search`` finds in the stacked frames, and those of frames with damaged pages.
-
-    All frames are searched at once; only when that fails are they halved to find the damage.
+            _group_rows(spark, group)
+            if misfit_values(spark.createDataFrame([], group[0].columns), group[0].taxi_type) is not None:
+                doubtful += group
+        except (AnalysisException, ColumnNameCollision):
+            unfit |= {file.path for file in group}
+    return _without(opened, unfit | _spoiled(doubtful, lambda some: _misfits(spark, some)))
+
+
+def _footer(spark: SparkSession, path: str) -> tuple[str, StructType | None]:
+    """Status and columns of the file at ``path``."""
+    try:
+        return "readable", spark.read.parquet(path).schema
+    except AnalysisException as error:
+        return "missing" if error.getCondition() == "PATH_NOT_FOUND" else "unreadable", None
+    except Py4JJavaError as error:
+        if UNREADABLE not in str(error.java_exception):
+            raise
+        return "unreadable", None
+
+
+def _alike(files: Sequence[MonthlyFile]) -> list[list[MonthlyFile]]:
+    """The readable files in groups that can be read at once, by taxi type and columns."""
+    groups: dict[tuple, list[MonthlyFile]] = {}
+    for file in files:
+        if file.status == "readable":
+            alone = "" if file.told_apart else file.path
+            groups.setdefault((file.taxi_type, file.columns.json(), file.name.count("/"), alone), []).append(file)
+    return list(groups.values())
+
+
+def _landed(spark: SparkSession, group: Sequence[MonthlyFile]) -> tuple[DataFrame, Column]:
+    """The landed rows of files that are alike, and the name of each row's file."""
+    first = group[0]
+    name = F.substring_index("_metadata.file_path", "/", -1 - first.name.count("/")) if first.told_apart else F.lit(first.name)
+    return spark.read.schema(first.columns).parquet(*(file.path for file in group)), name
+
+
+def _group_rows(spark: SparkSession, group: Sequence[MonthlyFile]) -> DataFrame:
+    landed, name = _landed(spark, group)
+    stamped = "extracted_at" in map(str.lower, landed.columns)
+    return conform_raw(landed, group[0].taxi_type, None if stamped else group[0].loaded_at, keep={"file_name": name})
+
+
+def _misfits(spark: SparkSession, files: Sequence[MonthlyFile]) -> set[str]:
+    """Paths of the files with a value that does not convert."""
+    found = []
+    for group in _alike(files):
+        landed, name = _landed(spark, group)
+        found.append(landed.select(name.alias("file_name"), misfit_values(landed, group[0].taxi_type).alias("misfit"))
+                     .where("misfit").select("file_name").distinct())
+    names = {r.file_name for r in reduce(DataFrame.union, found).collect()}  # at most one row per file
+    return {file.path for file in files if file.name in names}
+
+
+def _without(files: Sequence[MonthlyFile], bad: set[str]) -> list[MonthlyFile]:
+    return [replace(f, status="unreadable") if f.path in bad else f for f in files]
+
+
+def _spoiled(files: Sequence[MonthlyFile], search: Callable[[Sequence[MonthlyFile]], set[str]]) -> set[str]:
+    """Paths that ``search`` finds among the files, and those of files with damaged pages.
+
+    All files are searched at once; only when that fails are they halved to find the damage.
     """
-    if not frames:
+    if not files:
         return set()
     try:
-        return search(reduce(DataFrame.union, frames.values()))
+        return search(files)
     except (Py4JJavaError, PySparkException) as error:
         if UNREADABLE not in str(error):
             raise
-    numbers = list(frames)
-    if len(numbers) == 1:
-        return set(numbers)
-    half = len(numbers) // 2
-    return set().union(*(_spoiled({n: frames[n] for n in part}, search) for part in (numbers[:half], numbers[half:])))
-
-
-def _scan(rows: DataFrame) -> set[int]:
-    rows.write.format("noop").mode("overwrite").save()
-    return set()
+    if len(files) == 1:
+        return {files[0].path}
+    half = len(files) // 2
+    return _spoiled(files[:half], search) | _spoiled(files[half:], search)
 
 
 def store_sound_files(spark: SparkSession, files: Sequence[MonthlyFile],
@@ -124,18 +172,23 @@ def store_sound_files(spark: SparkSession, files: Sequence[MonthlyFile],
     except (Py4JJavaError, PySparkException) as error:
         if UNREADABLE not in str(error):
             raise
-    sound = _without(files, _spoiled({n: f.rows for n, f in enumerate(files) if f.rows is not None}, _scan))
+
+    def scan(some: Sequence[MonthlyFile]) -> set[str]:
+        monthly_rows(spark, some).write.format("noop").mode("overwrite").save()
+        return set()
+
+    sound = _without(files, _spoiled([f for f in files if f.status == "readable"], scan))
     store(monthly_rows(spark, sound))
     return sound
 
 
 def monthly_rows(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
-    """All rows of the readable files, with their ``file_name``."""
+    """All rows of the readable files, conformed to the raw schema, with their ``file_name``.
+
+    Files with the same columns are read together, so the plan does not grow with their number.
+    """
     out = empty_raw(spark).withColumn("file_name", F.lit(""))
-    for file in files:
-        if file.rows is not None:
-            out = out.unionByName(file.rows.withColumn("file_name", F.lit(file.name)))
-    return out
+    return reduce(DataFrame.unionByName, (_group_rows(spark, group) for group in _alike(files)), out)
 
 
 def in_days(start_date, end_date):
